@@ -1,16 +1,18 @@
 """Fill missing values in ordered series of any length.
 
 A window over a whole series would put it in one task. Here each series is cut into blocks that
-are searched independently. Only one summary row per block, holding its size and its first and
+are searched independently. Only one summary row per block, holding its length and its first and
 last known values, is passed along the series, which bridges gaps of any length exactly.
+
+A known value travels as a point: a struct of where it is (``at``) and what it is (``value``).
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from metermill.functions.statistics import between
+from metermill.operators.frames import where_known
 from metermill.operators.ordering import SortKeys
 
 
@@ -27,11 +29,14 @@ def fill_missing(
 ) -> DataFrame:
     """Replace nulls using the nearest known values before and after them in their series.
 
+    At the ends of a series the nearest known value is taken. A column that is never known in a
+    series stays null.
+
     Args:
-        rows: The table to fill; no row is added or removed.
-        series: Non-null columns that identify a series.
-        block: A non-null column that rises with ``order`` and cuts a series into pieces that
-            fit a task, such as the day.
+        rows: The table to fill. Rows without a series or a block are left out.
+        series: The columns that identify a series.
+        block: A column that rises with ``order`` and cuts a series into pieces that fit a task,
+            such as the day.
         order: The order of rows within a block.
         linear: Columns filled on the straight line between the two known values.
         carried: Columns that take the previous known value.
@@ -39,71 +44,58 @@ def fill_missing(
             filled as the first of them would be.
         axis: A numeric column, such as elapsed time, along which to interpolate. By default
             rows are one step apart.
-
-    At the ends of a series both kinds take the nearest known value. A column that is never known
-    in a series stays null.
     """
     columns = [*linear, *carried]
-    in_block = Window.partitionBy(*series, block)
-    forward = _up_to(in_block.orderBy(*order), Window.currentRow)
-    backward = _up_to(in_block.orderBy(F.desc("_seen")), Window.currentRow)
+    keys = [*series, block]
+    in_block = Window.partitionBy(*keys).orderBy(*order)
     size = F.col(copies) if copies else F.lit(1)
-    start = F.col(axis) if axis else F.col("_seen") - size + 1
-    end = F.col(axis) if axis else F.col("_seen")
-    arriving = {name: _point(start, F.col(name)) for name in columns}
-    leaving = {name: _point(end, F.col(name)) for name in columns}
-
-    placed = rows.withColumn("_seen", F.sum(size).over(forward))
-    summaries = placed.groupBy(*series, block).agg(
-        (F.lit(0) if axis else F.max("_seen")).alias("_length"),
-        *(F.min(point).alias(f"_first_{name}") for name, point in arriving.items()),
-        *(F.max(point).alias(f"_last_{name}") for name, point in leaving.items()),
+    seen = F.sum(size).over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    start, end = (F.col(axis), F.col(axis)) if axis else (seen - size + 1, seen)
+    placed = where_known(rows, keys).withColumns({"_start": start, "_end": end})
+
+    edges, nearest = [(F.lit(0) if axis else F.max("_end")).alias("_length")], {}
+    for no, name in enumerate(columns):
+        arriving, leaving = _point("_start", f"`{name}`"), _point("_end", f"`{name}`")
+        edges += [F.expr(f"min({arriving}) AS _first_{no}"), F.expr(f"max({leaving}) AS _last_{no}")]
+        nearest[f"_previous_{no}"] = F.expr(f"lag({leaving}) IGNORE NULLS").over(in_block)
+        nearest[f"_next_{no}"] = F.expr(f"lead({arriving}) IGNORE NULLS").over(in_block)
+
+    beyond = _nearest_beyond(placed.groupBy(*keys).agg(*edges), series, block, len(columns))
+    filled = {name: _filled(name, no, name in linear) for no, name in enumerate(columns)}
+    return (
+        placed.withColumns(nearest)
+        .join(beyond, keys, "left")
+        .select(*(filled.get(name, name) for name in rows.columns))
     )
-    searched = placed.select(
-        "*",
-        *(F.last(leaving[name], True).over(forward).alias(f"_previous_{name}") for name in columns),
-        *(F.last(arriving[name], True).over(backward).alias(f"_next_{name}") for name in columns),
-    ).join(_neighbours(summaries, series, block, columns), [*series, block])
-
-    def filled(name: str) -> Column:
-        before = F.coalesce(f"_previous_{name}", f"_earlier_{name}")
-        after = F.coalesce(f"_next_{name}", f"_later_{name}")
-        guesses = [before["value"], after["value"]]
-        if name in linear:
-            share = F.try_divide(start - before["at"], after["at"] - before["at"])
-            guesses.insert(0, between(*guesses, share))
-        return F.coalesce(name, *guesses).alias(name)
-
-    return searched.select(*(filled(name) if name in columns else name for name in rows.columns))
-
-
-def _neighbours(
-    summaries: DataFrame, series: Sequence[str], block: str, columns: Sequence[str]
-) -> DataFrame:
-    """For each block, the nearest known points outside it, placed relative to its own start."""
-    along = Window.partitionBy(*series)
-    earlier = _up_to(along.orderBy(block), -1)
-    later = _up_to(along.orderBy(F.desc(block)), -1)
-    offset = F.col("_offset")
-
-    def nearest(edge: str, blocks: WindowSpec) -> Column:
-        in_series = _point(F.col(edge)["at"] + offset, F.col(edge)["value"])
-        found = F.last(in_series, True).over(blocks)
-        return _point(found["at"] - offset, found["value"])
-
-    return summaries.withColumn(
-        "_offset", F.coalesce(F.sum("_length").over(earlier), F.lit(0))
-    ).select(
-        *series,
-        block,
-        *(nearest(f"_last_{name}", earlier).alias(f"_earlier_{name}") for name in columns),
-        *(nearest(f"_first_{name}", later).alias(f"_later_{name}") for name in columns),
+
+
+def _nearest_beyond(edges: DataFrame, series: Sequence[str], block: str, columns: int) -> DataFrame:
+    """Each block's ``_offset`` in its series, and the nearest known points outside the block."""
+    along = Window.partitionBy(*series).orderBy(block)
+    nearest = {}
+    for no in range(columns):
+        last = _point(f"_offset + _last_{no}.at", f"_last_{no}.value")
+        first = _point(f"_offset + _first_{no}.at", f"_first_{no}.value")
+        nearest[f"_earlier_{no}"] = F.expr(f"lag({last}) IGNORE NULLS").over(along)
+        nearest[f"_later_{no}"] = F.expr(f"lead({first}) IGNORE NULLS").over(along)
+    return (
+        edges.withColumn("_offset", F.sum("_length").over(along) - F.col("_length"))
+        .withColumns(nearest)
+        .select(*series, block, "_offset", *nearest)
     )
 
 
-def _point(at: Column, value: Column) -> Column:
-    return F.when(value.isNotNull(), F.struct(at.alias("at"), value.alias("value")))
+def _filled(name: str, no: int, linear: bool) -> Column:
+    before = f"coalesce(_previous_{no}.value, _earlier_{no}.value)"
+    after = f"coalesce(_next_{no}.value, _later_{no}.value)"
+    guesses = [before, after]
+    if linear:
+        at_before = f"coalesce(_previous_{no}.at, _earlier_{no}.at - _offset)"
+        at_after = f"coalesce(_next_{no}.at, _later_{no}.at - _offset)"
+        share = f"try_divide(_start - {at_before}, {at_after} - {at_before})"
+        guesses.insert(0, f"{before} + ({after} - {before}) * {share}")
+    return F.expr(f"coalesce(`{name}`, {', '.join(guesses)}) AS `{name}`")
 
 
-def _up_to(window: WindowSpec, last_row: int) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, last_row)
+def _point(at: str, value: str) -> str:
+    return f"if({value} IS NULL, NULL, named_struct('at', {at}, 'value', {value}))"

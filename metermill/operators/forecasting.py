@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from metermill.functions.exact import CONSUMPTION
 from metermill.functions.measures import heating_degrees
-from metermill.operators.frames import trailing_start, where_known
+from metermill.operators.frames import where_known
+from metermill.operators.periods import latest_date, months_before
 from metermill.sources.scratch import staged
 
 METER = ["building_id", "energy"]
@@ -80,7 +81,7 @@ def _training_frame(enriched: DataFrame, held_out_months: int) -> DataFrame:
         .withColumns({"weekday": F.weekday(date), "month": F.month(date)}),
         "meter-days",
     )
-    in_training = date < trailing_start(days, held_out_months)
+    in_training = date < months_before(latest_date(days), held_out_months)
     days = days.withColumn("known_use", F.when(in_training, F.col("actual")))
     training = where_known(days, ["known_use"])
     baselines = training.groupBy(*METER).agg(

@@ -1,7 +1,6 @@
 """Small building blocks for shaping DataFrames."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from datetime import date
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -46,30 +45,3 @@ def tagged_union(frames: Mapping[object, DataFrame], tag: str) -> DataFrame:
 def where_known(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows with no null in ``columns``. Unlike ``dropna``, this filter reaches the scan."""
     return rows.where(reduce(Column.__and__, (F.col(name).isNotNull() for name in columns)))
-
-
-def on_days_of(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """The part of a stored table that has a ``reading_date`` found in ``rows``.
-
-    The days, of which the calendar allows only so many, are fetched and stated as constants. The
-    scan can then skip folders and row groups even when ``rows`` is too large to broadcast.
-    """
-    days = [row.reading_date for row in rows.select("reading_date").distinct().collect()]
-    if "month_start" in stored.columns:
-        stored = stored.where(F.col("month_start").isin({day.replace(day=1) for day in days}))
-    return stored.where(F.col("reading_date").isin(days))
-
-
-def trailing_start(rows: DataFrame, months: int = 6, as_of: date | None = None) -> Column:
-    """The day ``months`` calendar months before ``as_of``, by default the last ``reading_date``."""
-    latest = F.lit(as_of) if as_of else rows.agg(F.max("reading_date")).scalar()
-    return F.add_months(latest, -months)
-
-
-def trailing_months(rows: DataFrame, months: int = 6, as_of: date | None = None) -> DataFrame:
-    """The rows from ``trailing_start`` on, up to ``as_of`` if it is given.
-
-    Giving ``as_of`` saves the search for the last date and lets stored tables skip files.
-    """
-    recent = rows.where(F.col("reading_date") >= trailing_start(rows, months, as_of))
-    return recent.where(F.col("reading_date") <= F.lit(as_of)) if as_of else recent

@@ -28,20 +28,28 @@ def usable_observations(raw: DataFrame, date_order: DateOrder = DateOrder.DAY_FI
 
 
 def clean_weather(
-    raw: DataFrame, *, date_order: DateOrder = DateOrder.DAY_FIRST, by_time: bool = False
+    raw: DataFrame,
+    *,
+    date_order: DateOrder = DateOrder.DAY_FIRST,
+    by_time: bool = False,
+    resample: bool = False,
 ) -> DataFrame:
     """Each town's first report of every hour, with missing values filled and calendar fields.
 
     Smooth measures are interpolated over the town's ordered reports, repeats included: by their
-    position, or by elapsed time if ``by_time``. Rainfall takes the previous known value. No hours
-    are added. Exact repeats are counted instead of shuffled, and the work is split by town and day.
+    position, or by elapsed time if ``by_time``. Rainfall takes the previous known value. With
+    ``resample`` an hour's reports are first merged as in ``resample_weather``. No hours are added.
+    Exact repeats are counted instead of shuffled, and the work is split by town and day.
     """
+    if resample:
+        reports = resample_weather(raw, date_order).withColumnRenamed("ts_hour", "ts")
+    else:
+        reports = usable_observations(raw, date_order)
     order = ["ts", *(F.asc_nulls_last(name) for name in WEATHER_MEASURES)]
     ts = F.col("ts")
     previous_hour = F.lag("ts_hour").over(Window.partitionBy("town", "obs_date").orderBy(*order))
     reports = (
-        usable_observations(raw, date_order)
-        .groupBy("town", "ts", *WEATHER_MEASURES)
+        reports.groupBy("town", "ts", *WEATHER_MEASURES)
         .agg(F.count("*").alias("copies"))
         .withColumns(
             {
@@ -78,10 +86,10 @@ def add_calendar(rows: DataFrame) -> DataFrame:
     )
 
 
-def resample_weather(raw: DataFrame) -> DataFrame:
+def resample_weather(raw: DataFrame, date_order: DateOrder = DateOrder.DAY_FIRST) -> DataFrame:
     """Hourly means and hourly rainfall from reports of any frequency; nothing is filled."""
     return (
-        usable_observations(raw)
+        usable_observations(raw, date_order)
         .groupBy("town", calendar.floor_hour(F.col("ts")).alias("ts_hour"))
         .agg(
             F.count("*").alias("report_count"),

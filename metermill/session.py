@@ -4,23 +4,31 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on these; they only make the jobs faster or steadier.
-DEFAULT_SETTINGS = {
+# Results do not depend on any of these settings; they only make the jobs faster or steadier.
+_AT_START = {
+    # Recording the Python call site of every expression doubles the time to build a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The jobs share their costliest stages, whose compiled code should stay cached between them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+_UNLESS_CONFIGURED = {
     # Split a hot join key even where that costs a later step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Raw rows compress well and are costly to parse, so small files deserve more than one task.
     "spark.sql.files.openCostInBytes": str(1024 * 1024),
+    # Equal stages then generate equal code wherever they stand in a plan.
+    "spark.sql.codegen.useIdInClassName": "false",
 }
 
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """The running session or a new one; what the cluster or ``settings`` set takes precedence."""
-    builder = SparkSession.builder.appName("metermill").config(map=dict(settings or {}))
+    """The running session or a new one. ``settings`` take precedence over the library's."""
+    builder = SparkSession.builder.appName("metermill").config(map=_AT_START | dict(settings or {}))
     spark = (builder.master(master) if master else builder).getOrCreate()
     configured = spark.sparkContext.getConf()
-    for key, value in DEFAULT_SETTINGS.items():
+    for key, value in _UNLESS_CONFIGURED.items():
         if not configured.contains(key):
             spark.conf.set(key, value)
     return spark

@@ -18,17 +18,16 @@ class Inputs:
         self.spark = spark
         self.folder = Location(spark, str(data_dir))
 
-    def locate(self, name: str) -> Location:
-        """Where a table lies; Parquet is preferred if both forms are there."""
-        for suffix in ("parquet", "csv"):
-            candidate = self.folder / f"{name}.{suffix}"
-            if candidate.exists():
-                return candidate
-        raise FileNotFoundError(f"{self.folder.path} has neither {name}.parquet nor {name}.csv")
+    def find(self, name: str) -> Location | None:
+        """Where a table lies, if it is there; Parquet is preferred to CSV."""
+        candidates = (self.folder / f"{name}.{suffix}" for suffix in ("parquet", "csv"))
+        return next((candidate for candidate in candidates if candidate.exists()), None)
 
     def table(self, name: str) -> DataFrame:
         """A table under its declared schema."""
-        source = self.locate(name)
+        source = self.find(name)
+        if source is None:
+            raise FileNotFoundError(f"{self.folder.path} has neither {name}.parquet nor {name}.csv")
         if source.path.endswith(".csv"):
             return read_csv(source, INPUT_TABLES[name], strict=name in _TYPED_TABLES)
         return read_parquet(source, INPUT_TABLES[name])
