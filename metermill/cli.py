@@ -102,35 +102,37 @@ def _inspect(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a streaming job on the files that arrive in an inbox."""
-    job = _streaming_job(spark, options)
-    job.start(options.every).awaitTermination()
+    job = _streaming_job(options.name, Location(spark, options.out), Estate(spark, options.data))
+    tables = ["meter_readings"]
+    if isinstance(job, GasWeatherMatch):
+        tables.append("weather_observations")
+    inbox = Location(spark, options.inbox)
+    streams = (
+        watch_folder(inbox / table, schemas.INPUT_TABLES[table], file_format=options.format)
+        for table in tables
+    )
+    job.start(*streams, every=options.every).awaitTermination()
     return job.result()
 
 
-def _streaming_job(spark: SparkSession, options: argparse.Namespace) -> StreamingJob:
-    estate, folder = Estate(spark, options.data), Location(spark, options.out) / options.name
-
-    def arriving(table: str) -> DataFrame:
-        inbox = Location(spark, options.inbox) / table
-        return watch_folder(inbox, schemas.INPUT_TABLES[table], file_format=options.format)
-
-    raw = arriving("meter_readings")
-    match options.name:
+def _streaming_job(name: str, out: Location, estate: Estate) -> StreamingJob:
+    folder = out / "streams" / name
+    match name:
         case "hourly_means":
-            return HourlyMeans(folder, raw)
+            return HourlyMeans(folder)
         case "meter_faults":
-            return MeterFaults(folder, raw)
+            return MeterFaults(folder)
         case "town_monthly_cost":
-            return TownMonthlyCost(folder, raw, estate.buildings(), estate.tariffs())
+            return TownMonthlyCost(folder, estate.buildings(), estate.tariffs())
         case "gas_weather":
-            reports = arriving("weather_observations")
-            return GasWeatherMatch(folder, raw, reports, estate.buildings())
-        case _:
+            return GasWeatherMatch(folder, estate.buildings())
+        case "threshold_alerts":
             # The limits are set once, so that a restart judges readings as the first run did.
             limits = folder / "limits"
             if not limits.is_complete():
                 write_parquet(anomalies.alert_limits(estate.clean_readings()), limits)
-            return ThresholdAlerts(folder, raw, read_parquet(limits))
+            return ThresholdAlerts(folder, read_parquet(limits))
+    raise ValueError(f"There is no streaming job called {name}")
 
 
 def _outputs(spark: SparkSession, options: argparse.Namespace) -> Outputs:

@@ -21,7 +21,7 @@ from metermill.operators import (
     summaries,
 )
 from metermill.operators.enrichment import building_hour_features
-from metermill.operators.frames import constant_rows, tagged_union
+from metermill.operators.frames import small_table, tagged_union
 from metermill.sources.csv_files import write_csv
 from metermill.sources.parquet_files import write_parquet
 from metermill.sources.scratch import staged
@@ -105,13 +105,8 @@ def chart_exports(enriched: DataFrame, outputs: Outputs) -> DataFrame:
         return write_parquet(operator(source), outputs.charts / f"{name}.parquet").count()
 
     actions = {name: partial(export, name, *details) for name, details in tables.items()}
-    return constant_rows(
-        spark,
-        (
-            {"table_name": name, "row_count": F.lit(count).cast("long")}
-            for name, count in side_by_side(spark, actions).items()
-        ),
-    )
+    row_counts = side_by_side(spark, actions)
+    return small_table(spark, row_counts.items(), "table_name string, row_count bigint")
 
 
 def executive_dashboard(enriched: DataFrame, outputs: Outputs) -> DataFrame:

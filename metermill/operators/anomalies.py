@@ -10,11 +10,11 @@ from metermill.functions.moments import Moments
 from metermill.functions.statistics import varies
 from metermill.operators import quantiles
 from metermill.operators.enrichment import add_rating_gap
+from metermill.operators.lookups import attach
 from metermill.operators.profiling import QUANTILE_SKETCH_ACCURACY
 from metermill.operators.quantiles import Distribution
-from metermill.operators.readings import HOURLY_KEY
+from metermill.operators.readings import HOURLY_KEY, METER
 from metermill.operators.runs import hour_runs
-from metermill.sources.scratch import staged
 
 # Standard deviations beyond which an hour is a spike, is worth logging, or is suspiciously low.
 SPIKE_Z = 3.0
@@ -24,7 +24,6 @@ LOW_Z = -2.0
 TOLERATED_GAP = 50.0
 
 ENRICHED_KEY = ("building_id", "energy", "unit", "ts_hour", "valid_from")
-METER = ("building_id", "energy")
 
 
 def add_zscore(enriched: DataFrame, by: Sequence[str] = ("building_id",)) -> DataFrame:
@@ -36,7 +35,7 @@ def add_zscore(enriched: DataFrame, by: Sequence[str] = ("building_id",)) -> Dat
     moments = enriched.groupBy(*by).agg(Moments.of(CONSUMPTION).alias("moments"))
     usual = Moments(F.col("moments"), CONSUMPTION)
     scores = {"building_mean": usual.mean, "building_stddev": usual.stddev, "zscore": usual.zscore}
-    return enriched.join(moments, list(by)).withColumns(scores).drop("moments")
+    return enriched.join(moments, list(by), "left").withColumns(scores).drop("moments")
 
 
 def consumption_spikes(enriched: DataFrame, z: float = SPIKE_Z) -> DataFrame:
@@ -91,14 +90,14 @@ def peer_medians(intensities: DataFrame, *, exact: bool = True) -> DataFrame:
 def above_peer_median(intensities: DataFrame, factor: float = 3.0) -> DataFrame:
     """Hours whose intensity is more than ``factor`` times the median of their building type.
 
-    ``intensities`` is read twice. The medians are stored, so that the join sees how few they are.
+    ``intensities`` is read twice, first for the medians.
     """
-    medians = staged(peer_medians(intensities), "medians")
+    figures = ("consumption", "intensity", "median_intensity")
     limit = factor * F.rint(F.col("median_intensity") * INTENSITY.scale)
     return (
-        intensities.join(medians, "building_type")
+        attach(intensities, peer_medians(intensities), ["building_type"])
         .where(INTENSITY.units() > limit)
-        .select(*HOURLY_KEY, "building_type", "town", "consumption", "intensity", "median_intensity")
+        .select(*HOURLY_KEY, "building_type", "town", *figures)
     )
 
 

@@ -1,7 +1,8 @@
 """Join hourly use to buildings, tariffs and weather, and derive cost and ratios.
 
-The register and the weather grow with the estate, so no join here forces a broadcast. Spark
-broadcasts a side while its measured size allows it, and otherwise shuffles and splits hot keys.
+The register and the weather grow with the estate, so their joins force no broadcast. Neither has
+a hot key to fear: hourly rows are bounded per building by the calendar, and a large town's rows
+are spread over its hours.
 """
 
 from collections.abc import Sequence
@@ -20,6 +21,7 @@ from metermill.domain import (
 from metermill.functions.calendar import at_hour
 from metermill.functions.exact import CONSUMPTION, PER_M2
 from metermill.functions.measures import rating_value
+from metermill.operators.lookups import attach, broadcast_if_small
 
 # The columns of the enriched table, in order, with their meaning.
 ENRICHED_COLUMNS = {
@@ -65,7 +67,7 @@ def join_buildings(
 
 def join_tariffs(rows: DataFrame, tariffs: DataFrame, how: str = "inner") -> DataFrame:
     """Pair each row with every tariff of its energy that covers its date, both ends included."""
-    periods = tariffs.withColumnRenamed("energy", "tariff_energy")
+    periods = broadcast_if_small(tariffs).withColumnRenamed("energy", "tariff_energy")
     same_energy = F.col("energy") == F.col("tariff_energy")
     covered = F.col("reading_date").between(F.col("valid_from"), F.col("valid_to"))
     return rows.join(periods, same_energy & covered, how).drop("tariff_energy")
@@ -100,19 +102,14 @@ def enrich(
 ) -> DataFrame:
     """The table that all analyses read, with the columns of ``ENRICHED_COLUMNS``.
 
-    The mean of each building type is attached to the register, not to the hourly rows, which are
-    thus never shuffled by a key with a handful of values. ``hourly`` is read twice.
+    ``hourly`` is read twice, first for the mean of each building type.
     """
-    type_means = (
-        price_readings(hourly, buildings, tariffs)
-        .groupBy("building_type")
-        .agg(CONSUMPTION.rounded_mean(3).alias("type_mean"))
-    )
-    priced = price_readings(hourly, buildings.join(type_means, "building_type"), tariffs)
+    priced = price_readings(hourly, buildings, tariffs)
+    type_means = priced.groupBy("building_type").agg(CONSUMPTION.rounded_mean(3).alias("type_mean"))
     # Consumption is an even number of thousandths, so rounding the mean first changes no tie.
     deviation = F.rint((F.col("consumption") - F.col("type_mean")) * 1000) / 1000
     return (
-        join_weather(priced, weather)
+        join_weather(attach(priced, type_means, ["building_type"]), weather)
         .withColumn("type_deviation", deviation)
         .select(*ENRICHED_COLUMNS)
     )

@@ -3,13 +3,11 @@
 A window over a whole series would put it in one task. Here each series is cut into blocks that
 are searched independently. Only one summary row per block, holding its length and its first and
 last known values, is passed along the series, which bridges gaps of any length exactly.
-
-A known value travels as a point: a struct of where it is (``at``) and what it is (``value``).
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from metermill.operators.frames import where_known
@@ -45,57 +43,73 @@ def fill_missing(
         axis: A numeric column, such as elapsed time, along which to interpolate. By default
             rows are one step apart.
     """
-    columns = [*linear, *carried]
     keys = [*series, block]
-    in_block = Window.partitionBy(*keys).orderBy(*order)
-    size = F.col(copies) if copies else F.lit(1)
-    seen = F.sum(size).over(in_block.rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    start, end = (F.col(axis), F.col(axis)) if axis else (seen - size + 1, seen)
-    placed = where_known(rows, keys).withColumns({"_start": start, "_end": end})
-
-    edges, nearest = [(F.lit(0) if axis else F.max("_end")).alias("_length")], {}
-    for no, name in enumerate(columns):
-        arriving, leaving = _point("_start", f"`{name}`"), _point("_end", f"`{name}`")
-        edges += [F.expr(f"min({arriving}) AS _first_{no}"), F.expr(f"max({leaving}) AS _last_{no}")]
-        nearest[f"_previous_{no}"] = F.expr(f"lag({leaving}) IGNORE NULLS").over(in_block)
-        nearest[f"_next_{no}"] = F.expr(f"lead({arriving}) IGNORE NULLS").over(in_block)
-
-    beyond = _nearest_beyond(placed.groupBy(*keys).agg(*edges), series, block, len(columns))
-    filled = {name: _filled(name, no, name in linear) for no, name in enumerate(columns)}
+    in_block, in_series = Window.partitionBy(*keys), Window.partitionBy(*series)
+    rows_before = _preceding(in_block.orderBy(*order))
+    rows_after = _preceding(in_block.orderBy(F.desc("_place")))
+    blocks_before = _preceding(in_series.orderBy(block))
+    blocks_after = _preceding(in_series.orderBy(F.desc(block)))
+
+    # A row reaches from _start to _end, measured from the _offset of its block in the series.
+    size, place = F.col(copies) if copies else F.lit(1), F.col("_place")
+    start, end = (F.col(axis), F.col(axis)) if axis else (place, place + size - 1)
+    placed = (
+        where_known(rows, keys)
+        .withColumn("_place", F.zeroifnull(F.sum(size).over(rows_before)))
+        .withColumns({"_start": start, "_end": end})
+    )
+
+    summary = [(F.lit(0) if axis else F.sum(size)).alias("_length")]
+    within, beyond, filled = {}, {}, {}
+    for no, name in enumerate([*linear, *carried]):
+        value = f"`{name}`"
+        rank, arrives, leaves = (
+            f"if({value} IS NULL, NULL, {at})" for at in ("_place", "_start", "_end")
+        )
+        summary += [
+            F.expr(f"min({arrives}) AS _first{no}_at"),
+            F.expr(f"min_by({value}, {rank}) AS _first{no}"),
+            F.expr(f"max({leaves}) AS _last{no}_at"),
+            F.expr(f"max_by({value}, {rank}) AS _last{no}"),
+        ]
+        within |= _nearest(f"_previous{no}", value, leaves, rows_before)
+        within |= _nearest(f"_next{no}", value, arrives, rows_after)
+        beyond |= _nearest(f"_earlier{no}", f"_last{no}", f"_offset + _last{no}_at", blocks_before)
+        beyond |= _nearest(f"_later{no}", f"_first{no}", f"_offset + _first{no}_at", blocks_after)
+        filled[name] = _filled(value, no, on_line=name in linear)
+
+    surroundings = (
+        placed.groupBy(*keys)
+        .agg(*summary)
+        .withColumn("_offset", F.zeroifnull(F.sum("_length").over(blocks_before)))
+        .withColumns(beyond)
+        .select(*keys, "_offset", *beyond)
+    )
     return (
-        placed.withColumns(nearest)
-        .join(beyond, keys, "left")
+        placed.withColumns(within)
+        .join(surroundings, keys, "left")
         .select(*(filled.get(name, name) for name in rows.columns))
     )
 
 
-def _nearest_beyond(edges: DataFrame, series: Sequence[str], block: str, columns: int) -> DataFrame:
-    """Each block's ``_offset`` in its series, and the nearest known points outside the block."""
-    along = Window.partitionBy(*series).orderBy(block)
-    nearest = {}
-    for no in range(columns):
-        last = _point(f"_offset + _last_{no}.at", f"_last_{no}.value")
-        first = _point(f"_offset + _first_{no}.at", f"_first_{no}.value")
-        nearest[f"_earlier_{no}"] = F.expr(f"lag({last}) IGNORE NULLS").over(along)
-        nearest[f"_later_{no}"] = F.expr(f"lead({first}) IGNORE NULLS").over(along)
-    return (
-        edges.withColumn("_offset", F.sum("_length").over(along) - F.col("_length"))
-        .withColumns(nearest)
-        .select(*series, block, "_offset", *nearest)
-    )
+def _preceding(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, -1)
 
 
-def _filled(name: str, no: int, linear: bool) -> Column:
-    before = f"coalesce(_previous_{no}.value, _earlier_{no}.value)"
-    after = f"coalesce(_next_{no}.value, _later_{no}.value)"
-    guesses = [before, after]
-    if linear:
-        at_before = f"coalesce(_previous_{no}.at, _earlier_{no}.at - _offset)"
-        at_after = f"coalesce(_next_{no}.at, _later_{no}.at - _offset)"
-        share = f"try_divide(_start - {at_before}, {at_after} - {at_before})"
-        guesses.insert(0, f"{before} + ({after} - {before}) * {share}")
-    return F.expr(f"coalesce(`{name}`, {', '.join(guesses)}) AS `{name}`")
+def _nearest(name: str, value: str, at: str, window: WindowSpec) -> dict[str, Column]:
+    """Columns for the last known ``value`` in a window and for where it is."""
+    return {
+        name: F.expr(f"last({value}, true)").over(window),
+        f"{name}_at": F.expr(f"last({at}, true)").over(window),
+    }
 
 
-def _point(at: str, value: str) -> str:
-    return f"if({value} IS NULL, NULL, named_struct('at', {at}, 'value', {value}))"
+def _filled(value: str, no: int, *, on_line: bool) -> Column:
+    before, after = f"coalesce(_previous{no}, _earlier{no})", f"coalesce(_next{no}, _later{no})"
+    choices = [value, before, after]
+    if on_line:
+        before_at = f"coalesce(_previous{no}_at, _earlier{no}_at - _offset)"
+        after_at = f"coalesce(_next{no}_at, _later{no}_at - _offset)"
+        share = f"try_divide(_start - {before_at}, {after_at} - {before_at})"
+        choices.insert(1, f"{before} + ({after} - {before}) * {share}")
+    return F.expr(f"coalesce({', '.join(choices)}) AS {value}")

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from metermill.functions.exact import CONSUMPTION
 from metermill.functions.measures import heating_degrees
 from metermill.operators.frames import where_known
+from metermill.operators.lookups import attach
 from metermill.operators.periods import latest_date, months_before
+from metermill.operators.readings import METER
 from metermill.sources.scratch import staged
 
-METER = ["building_id", "energy"]
-
 # The columns that each factor depends on, in the order of fitting.
 FACTORS = {
     "weather": ("energy", "cold_band"),
@@ -44,10 +44,10 @@ def forecast_daily_use(enriched: DataFrame, held_out_months: int = 6) -> DataFra
     Held-out consumption is hidden from the model before anything is fitted.
     """
     days = _training_frame(enriched, held_out_months).withColumn("predicted", F.col("baseline"))
-    for name, keys in FACTORS.items():
-        factors = staged(_fit_factor(days, keys), f"{name}-factors")
-        adjusted = F.col("predicted") * F.coalesce("factor", F.lit(1.0))
-        days = days.join(factors, list(keys), "left").withColumn("predicted", adjusted).drop("factor")
+    adjusted = F.col("predicted") * F.coalesce("factor", F.lit(1.0))
+    for keys in FACTORS.values():
+        days = attach(days, _fit_factor(days, keys), keys)
+        days = days.withColumn("predicted", adjusted).drop("factor")
     return days.where(F.col("known_use").isNull()).select(
         *METER, "reading_date", "actual", "baseline", "predicted"
     )
@@ -88,15 +88,18 @@ def _training_frame(enriched: DataFrame, held_out_months: int) -> DataFrame:
         F.avg(F.col("known_use").cast("decimal(25,18)")).cast("double").alias("baseline")
     )
     # A day without weather takes that day's weather elsewhere, or else what its month usually has.
-    elsewhere = days.groupBy("reading_date").agg(F.avg("cold").alias("cold_elsewhere"))
-    usual = training.groupBy("month").agg(F.avg("cold").alias("usual_cold"))
-    best_guess = F.coalesce("cold", "cold_elsewhere", "usual_cold")
+    stand_ins = (
+        days.groupBy("reading_date", "month")
+        .agg(F.avg("cold").alias("elsewhere"))
+        .join(training.groupBy("month").agg(F.avg("cold").alias("usual")), "month", "left")
+        .select("reading_date", F.coalesce("elsewhere", "usual").alias("stand_in"))
+    )
+    cold_band = F.ceil(F.coalesce("cold", "stand_in") / (100 * _DEGREES_PER_BAND))
     return staged(
-        days.join(baselines, METER)
-        .join(elsewhere, "reading_date")
-        .join(usual, "month", "left")
-        .withColumn("cold_band", F.ceil(best_guess / (100 * _DEGREES_PER_BAND)))
-        .drop("cold", "cold_elsewhere", "usual_cold", "month"),
+        attach(days, stand_ins, ["reading_date"])
+        .withColumn("cold_band", cold_band)
+        .drop("cold", "stand_in", "month")
+        .join(baselines, list(METER)),
         "forecast-features",
     )
 

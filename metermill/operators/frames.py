@@ -3,8 +3,11 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 
 def computed_once(columns: Mapping[str, Column]) -> Column:
@@ -27,9 +30,14 @@ def as_rows(records: Iterable[Mapping[str, object]]) -> Column:
     return F.inline(F.array(*map(named_struct, records)))
 
 
-def constant_rows(spark: SparkSession, records: Iterable[Mapping[str, object]]) -> DataFrame:
-    """A few fixed rows, such as the labels that a report must always show."""
-    return spark.range(1, numPartitions=1).select(as_rows(records))
+def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few given rows, such as the labels that a report must always show.
+
+    They are handed over through Arrow, so their size is known and no Python worker is started.
+    """
+    declared = StructType.fromDDL(schema)
+    records = [dict(zip(declared.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(declared)), declared)
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
@@ -45,3 +53,9 @@ def tagged_union(frames: Mapping[object, DataFrame], tag: str) -> DataFrame:
 def where_known(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The rows with no null in ``columns``. Unlike ``dropna``, this filter reaches the scan."""
     return rows.where(reduce(Column.__and__, (F.col(name).isNotNull() for name in columns)))
+
+
+def duplicate_keys(rows: DataFrame, keys: Sequence[str], *figures: Column) -> DataFrame:
+    """The keys that occur more than once, with their number of ``copies`` and any other figures."""
+    counted = rows.groupBy(*keys).agg(F.count("*").alias("copies"), *figures)
+    return counted.where(F.col("copies") > 1)

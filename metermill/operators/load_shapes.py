@@ -65,7 +65,7 @@ def _label(shapes: DataFrame, k: int, starts: int) -> DataFrame:
     if k < 2:
         return shapes.withColumn("label", F.lit(0))
 
-    # MLlib's seeding depends on how rows are laid out, so the layout is made a function of the data.
+    # MLlib's seeding depends on how rows are laid out, so the data alone decides the layout.
     points = (
         shapes.repartition(math.ceil(count / _SHAPES_PER_TASK), "building_id")
         .sortWithinPartitions("building_id")

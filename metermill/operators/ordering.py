@@ -48,7 +48,10 @@ def sorted_slices(rows: DataFrame, order: SortKeys) -> DataFrame:
     return staged(ranged.withColumn("slice_no", F.spark_partition_id()), "slices")
 
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: SortKeys) -> DataFrame:
-    """The first row of each key. Spark drops the others before it shuffles."""
-    place = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+def keep_first(
+    rows: DataFrame, keys: Sequence[str], order: SortKeys, *, with_ties: bool = False
+) -> DataFrame:
+    """The first row of each key, or all that tie for it. Spark drops the rest before shuffling."""
+    numbering = F.rank() if with_ties else F.row_number()
+    place = numbering.over(Window.partitionBy(*keys).orderBy(*order))
     return rows.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")

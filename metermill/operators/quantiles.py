@@ -36,7 +36,7 @@ class Distribution:
         self.counts = self._sliced.drop("slice_no")
 
     def ranked(self) -> DataFrame:
-        """``counts`` with the number of ``smaller`` values and the group's ``size`` and ``mean``."""
+        """``counts`` with how many values are ``smaller``, and the group's ``size`` and mean."""
         weight = F.col("weight")
         piece = [*self.by, "slice_no"]
         # A struct is used as the join key because it also matches groups whose key is null.
@@ -55,7 +55,7 @@ class Distribution:
         within_piece = F.sum(weight).over(Window.partitionBy("piece").orderBy("value")) - weight
         return (
             self._sliced.select(*self.by, "value", "weight", piece_key)
-            .join(offsets, "piece")
+            .join(offsets, "piece", "left")
             .withColumn("smaller", F.col("smaller") + within_piece)
             .drop("piece")
         )

@@ -7,15 +7,17 @@ from metermill.domain import VALID_CONSUMPTION
 from metermill.functions.calendar import month_start
 from metermill.functions.exact import mean_half_up
 from metermill.functions.parsing import DateOrder, parse_number, parse_time
-from metermill.operators.frames import computed_once, named_struct
+from metermill.functions.statistics import varies
+from metermill.operators.frames import computed_once, duplicate_keys, named_struct
 
 REJECT_REASONS = ("bad_timestamp", "non_numeric", "negative", "outlier")
 
 # The time comes first because sorting compares a prefix of the first key, and ids share theirs.
 READING_KEY = ("ts", "building_id", "energy")
 READING_COLUMNS = ("building_id", "ts", "energy", "consumption", "unit")
-METER_HOUR = ("building_id", "energy", "reading_date", "hour_of_day")
-HOURLY_KEY = ("building_id", "energy", "unit", "reading_date", "hour_of_day")
+METER = ("building_id", "energy")
+METER_HOUR = (*METER, "reading_date", "hour_of_day")
+HOURLY_KEY = (*METER, "unit", "reading_date", "hour_of_day")
 
 
 def parse_readings(raw: DataFrame, date_order: DateOrder = DateOrder.DAY_FIRST) -> DataFrame:
@@ -157,17 +159,13 @@ def cleaning_funnel(tally: DataFrame) -> DataFrame:
 
 def duplicate_reading_keys(raw: DataFrame) -> DataFrame:
     """Valid readings that were delivered more than once, and whether their copies disagree."""
-    return (
-        valid_readings(raw)
-        .groupBy("building_id", "ts", "energy")
-        .agg(
-            F.count("*").alias("copies"),
-            F.count_distinct("ts_text").alias("spellings"),
-            F.min("consumption").alias("min_consumption"),
-            F.max("consumption").alias("max_consumption"),
-        )
-        .where(F.col("copies") > 1)
-        .withColumn("conflicting", F.col("min_consumption") < F.col("max_consumption"))
+    return duplicate_keys(
+        valid_readings(raw),
+        ["building_id", "ts", "energy"],
+        F.count_distinct("ts_text").alias("spellings"),
+        F.min("consumption").alias("min_consumption"),
+        F.max("consumption").alias("max_consumption"),
+        varies(F.col("consumption")).alias("conflicting"),
     )
 
 
@@ -208,7 +206,7 @@ def meter_faults(raw: DataFrame) -> DataFrame:
     reason = F.col("reject_reason")
     return (
         parse_readings(raw)
-        .groupBy("building_id", "energy")
+        .groupBy(*METER)
         .agg(
             F.count("*").alias("row_count"),
             *(F.count_if(reason == name).alias(f"{name}_rows") for name in REJECT_REASONS),

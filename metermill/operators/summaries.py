@@ -8,7 +8,7 @@ from metermill.functions.calendar import month_start
 from metermill.functions.exact import CONSUMPTION, COST, PER_M2, FixedPoint
 from metermill.functions.measures import rating_value
 from metermill.operators.enrichment import join_buildings
-from metermill.operators.frames import constant_rows, tagged_union, where_known
+from metermill.operators.frames import small_table, tagged_union, where_known
 from metermill.operators.ordering import number_few, top
 
 _TOTAL = FixedPoint("total_consumption", CONSUMPTION.places)
@@ -80,7 +80,8 @@ def top_towns_monthly(enriched: DataFrame, k: int = 6) -> DataFrame:
     monthly = town_monthly(enriched)
     overall = monthly.groupBy("town").agg(_TOTAL.sum().alias("overall"))
     leaders = top(overall, k, [F.desc("overall"), "town"], "town_position")
-    return monthly.join(leaders, "town").select("town", "month_start", "town_position", _TOTAL.name)
+    series = monthly.join(F.broadcast(leaders), "town")
+    return series.select("town", "month_start", "town_position", _TOTAL.name)
 
 
 def daily_by_energy(enriched: DataFrame) -> DataFrame:
@@ -127,8 +128,11 @@ def rating_comparison(enriched: DataFrame) -> DataFrame:
 
 def rating_profile(enriched: DataFrame) -> DataFrame:
     """Mean and spread of use per square metre for all of A to G, with or without rows."""
-    profile = _per_m2_moments(enriched, "rating")
-    return all_ratings(enriched.sparkSession).join(profile, "rating", "left").fillna({"row_count": 0})
+    return (
+        all_ratings(enriched.sparkSession)
+        .join(_per_m2_moments(enriched, "rating"), "rating", "left")
+        .fillna({"row_count": 0})
+    )
 
 
 def rating_type_intervals(enriched: DataFrame) -> DataFrame:
@@ -144,7 +148,7 @@ def rating_type_intervals(enriched: DataFrame) -> DataFrame:
 
 def all_ratings(spark: SparkSession) -> DataFrame:
     """One row per ``rating`` of the scale, for reports that must show them all."""
-    return constant_rows(spark, ({"rating": letter} for letter in RATING_SCALE))
+    return small_table(spark, zip(RATING_SCALE), "rating string")
 
 
 def _per_m2_moments(enriched: DataFrame, *keys: str) -> DataFrame:

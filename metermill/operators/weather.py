@@ -51,13 +51,9 @@ def clean_weather(
     reports = (
         reports.groupBy("town", "ts", *WEATHER_MEASURES)
         .agg(F.count("*").alias("copies"))
-        .withColumns(
-            {
-                "obs_date": ts.cast("date"),
-                "ts_hour": calendar.floor_hour(ts),
-                "second": calendar.second_number(ts),
-            }
-        )
+        .withColumn("obs_date", ts.cast("date"))
+        .repartition("town", "obs_date")
+        .withColumns({"ts_hour": calendar.floor_hour(ts), "second": calendar.second_number(ts)})
         .withColumn("opens_hour", ~previous_hour.eqNullSafe(F.col("ts_hour")))
     )
     filled = fill_missing(

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from metermill.jobs import analysis
 from metermill.operators import distributions, enrichment, regression, summaries
 from metermill.plans.estate import Estate
+from metermill.sources.scratch import staged
 
 
 def daily_by_energy(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,7 +40,8 @@ def rating_type_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def season_pair_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of building hours per season, for the pair plot."""
-    return distributions.season_pair_sample(Estate(spark, data_dir).features())
+    hours = distributions.complete_hours(Estate(spark, data_dir).features())
+    return distributions.season_pair_sample(staged(hours, "complete-hours"))
 
 
 def season_pair_densities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,7 +6,6 @@ from metermill.jobs import preparation
 from metermill.jobs.hourly_store import HourlyStore
 from metermill.operators import quality, readings, runs
 from metermill.plans.estate import Estate
-from metermill.sources import deliveries
 
 
 def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -70,9 +69,7 @@ def unknown_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_reading_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every delivered line with its status; sound records are stored, the rest quarantined."""
     estate = Estate(spark, data_dir)
-    lines = estate.late_lines()
-    preparation.ingest_delivery(lines, estate.scratch_outputs())
-    return deliveries.parse_lines(lines).drop("line_text")
+    return preparation.ingest_delivery(estate.late_lines(), estate.scratch_outputs())
 
 
 def merge_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:

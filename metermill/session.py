@@ -16,6 +16,8 @@ _UNLESS_CONFIGURED = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Raw rows compress well and are costly to parse, so small files deserve more than one task.
     "spark.sql.files.openCostInBytes": str(1024 * 1024),
+    # The hourly store has a folder per day; listing it does not need a task for each.
+    "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Equal stages then generate equal code wherever they stand in a plan.
     "spark.sql.codegen.useIdInClassName": "false",
 }

@@ -1,6 +1,6 @@
 """Streaming jobs that keep results current while readings and weather arrive.
 
 Readings come late by months and none may be dropped, so no watermark could bound the history that
-these jobs must remember. Spark's state store therefore holds only what stays small (a row per
-meter or per alert), and history that grows with the readings is kept in Parquet.
+these jobs must remember. Spark's state store therefore holds only what stays small, a row per
+meter, and history that grows with the readings is kept in Parquet.
 """

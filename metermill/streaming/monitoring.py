@@ -4,52 +4,65 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from metermill.operators.readings import meter_faults, valid_readings
-from metermill.sources.parquet_files import read_parquet
+from metermill.operators.periods import days_of, on_days
+from metermill.operators.readings import METER, meter_faults, valid_readings
+from metermill.sources.parquet_files import write_parquet
 from metermill.sources.storage import Location
-from metermill.streaming.batch_log import BatchLog, latest
+from metermill.streaming.batch_log import BatchLog
 from metermill.streaming.job import StreamingJob
 
-_METER = ["building_id", "energy"]
-_ALERT_KEY = [*_METER, "ts", "consumption"]
+_FAULTS = """
+    building_id string, energy string, row_count bigint, bad_timestamp_rows bigint,
+    non_numeric_rows bigint, negative_rows bigint, outlier_rows bigint, fault_share double,
+    last_valid_ts timestamp_ntz
+"""
+_ALERT_KEY = [*METER, "ts", "consumption"]
+_ALERTS = """
+    building_id string, energy string, ts timestamp_ntz, consumption double, alert_limit double,
+    reading_date date
+"""
 
 
 class MeterFaults(StreamingJob):
     """Keeps running counts of each meter's rejected rows; a batch stores the meters it changes."""
 
-    def __init__(self, folder: Location, raw: DataFrame):
+    def __init__(self, folder: Location):
         super().__init__(folder)
-        self._counts = meter_faults(raw)
-        self._log = BatchLog(folder / "faults", self._counts.schema.toNullable().toDDL())
+        self._log = BatchLog(folder / "faults", _FAULTS, cluster_by="building_id", revises=METER)
 
-    def writer(self) -> DataStreamWriter:
-        return self._counts.writeStream.outputMode("update").foreachBatch(self._log.write)
+    def writer(self, raw: DataFrame) -> DataStreamWriter:
+        return meter_faults(raw).writeStream.outputMode("update").foreachBatch(self._log.write)
 
     def result(self) -> DataFrame:
-        return latest(self._log.read(), _METER)
+        return self._log.current()
 
 
 class ThresholdAlerts(StreamingJob):
     """Appends one alert for each distinct reading above its meter's ``alert_limit``."""
 
-    def __init__(self, folder: Location, raw: DataFrame, limits: DataFrame):
+    def __init__(self, folder: Location, limits: DataFrame):
         super().__init__(folder)
-        self._table = folder / "alerts"
-        # A stream cannot drop repeats before its shuffle. Dropping them per source task first
-        # spreads a flood of one reading over the cluster instead of sending it to one task.
-        self._alerts = (
-            valid_readings(raw)
-            .withColumn("salt", F.spark_partition_id())
-            .join(limits, _METER)
-            .where(F.col("consumption") > F.col("alert_limit"))
-            .select(*_ALERT_KEY, "alert_limit", "salt")
-            .dropDuplicates([*_ALERT_KEY, "salt"])
-            .drop("salt")
-            .dropDuplicates(_ALERT_KEY)
-        )
+        self._limits = limits
+        self._alerts = BatchLog(folder / "alerts", _ALERTS, cluster_by="reading_date")
 
-    def writer(self) -> DataStreamWriter:
-        return self._alerts.writeStream.format("parquet").option("path", self._table.path)
+    def writer(self, raw: DataFrame) -> DataStreamWriter:
+        return valid_readings(raw).select(_ALERT_KEY).writeStream.foreachBatch(self.absorb)
 
     def result(self) -> DataFrame:
-        return read_parquet(self._table, self._alerts.schema)
+        return self._alerts.current().drop("reading_date")
+
+    def absorb(self, valid: DataFrame, batch_id: int) -> None:
+        """Store the alerts that one batch of valid readings is the first to show.
+
+        As a batch step this collapses repeats before the shuffle and lets Spark split the join
+        key of a busy meter, neither of which a streaming ``dropDuplicates`` allows.
+        """
+        excessive = write_parquet(
+            valid.distinct()
+            .join(self._limits, list(METER))
+            .where(F.col("consumption") > F.col("alert_limit"))
+            .withColumn("reading_date", F.col("ts").cast("date")),
+            self.folder / "last_batch",
+        )
+        raised = on_days(self._alerts.history(before=batch_id), days_of(excessive))
+        self._alerts.write(excessive.join(raised, _ALERT_KEY, "left_anti"), batch_id)

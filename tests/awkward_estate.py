@@ -13,6 +13,8 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 
+from metermill.domain import WEATHER_MEASURES
+
 DAYS = [
     date(2023, 1, 14),
     date(2023, 3, 25),
@@ -27,7 +29,7 @@ DAYS = [
 ]
 SPELLINGS = ("%Y-%m-%d %H:%M:%S", "%Y-%m-%dT%H:%M:%S", "%d/%m/%Y %H:%M", "%m/%d/%Y %H:%M:%S")
 JUNK = (None, "", "NA", "N/A", "null", "ERR", "NaN", "inf", "4f", "1 204,50", "1e999", 'say "hi"')
-BAD_TIMES = (None, "", "2023-01-14", "2023-01-14 24:00:00", "31/02/2023 10:00", "2023-01-14T10:00:00Z")
+BAD_TIMES = (None, "", "2023-01-14", "2023-1-14 24:00:00", "31/2/2023 10:00", "2023-1-14T10:00:00Z")
 
 BUILDINGS = [
     ("B01", 'École "Nord", aile\nouest', "ecole", "Brévan-l'Étang", 1200, 1965, "F", 200),
@@ -89,20 +91,18 @@ def tables() -> dict[str, pa.Table]:
     """The five raw tables."""
     rng = random.Random(7)
     text, whole, day = pa.string(), pa.int32(), pa.date32()
-    measures = ("temperature_c", "humidity_pct", "radiation_wm2", "wind_kmh", "precipitation_mm")
+    reading = ("building_id", "ts", "energy", "consumption", "unit")
+    report = ("town", "ts", *WEATHER_MEASURES)
+    tariff = {"valid_from": day, "valid_to": day, "energy": text, "unit_price": pa.float64()}
     return {
-        "meter_readings": _table(
-            _readings(rng), dict.fromkeys(("building_id", "ts", "energy", "consumption", "unit"), text)
-        ),
-        "weather_observations": _table(_reports(rng), dict.fromkeys(("town", "ts", *measures), text)),
+        "meter_readings": _table(_readings(rng), dict.fromkeys(reading, text)),
+        "weather_observations": _table(_reports(rng), dict.fromkeys(report, text)),
         "buildings": _table(
             BUILDINGS,
             dict.fromkeys(("building_id", "building_name", "building_type", "town"), text)
             | {"area_m2": whole, "year_built": whole, "rating": text, "occupants": whole},
         ),
-        "tariffs": _table(
-            TARIFFS, {"valid_from": day, "valid_to": day, "energy": text, "unit_price": pa.float64()}
-        ),
+        "tariffs": _table(TARIFFS, tariff),
         "late_csv_lines": _table(
             [("late.csv", number, line) for number, line in enumerate(LATE_LINES, start=1)],
             {"file_name": text, "line_no": pa.int64(), "line_text": text},
@@ -134,7 +134,7 @@ def _readings(rng: random.Random) -> list[tuple]:
     for hour in _hours():
         stamp = hour.isoformat(" ")
         closed = datetime(2023, 12, 31, 21) <= hour <= datetime(2024, 1, 1, 3) or hour.hour == 2
-        rows.append(("B11", stamp, "electricite", "0" if closed else f"{90 + hour.hour % 3}", "kWh"))
+        rows.append(("B11", stamp, "electricite", str(0 if closed else 90 + hour.hour % 3), "kWh"))
         rows.append(("B09", stamp, "electricite", "0.7", "kWh"))
         rows.append(("B09", stamp, "gaz", "0.7", "kWh"))
         twin_use = f"{rng.uniform(300, 900):.2f}"
@@ -159,7 +159,8 @@ def _deliveries(rng: random.Random, building: str, time: datetime, energy: str,
         factor = rng.choices((1, 12, -1, 4000), (95, 3, 1, 1))[0]
         value = f"{level * factor * rng.uniform(0.8, 1.2):.{rng.choice((2, 2, 2, 3))}f}"
         value = rng.choices((value, value.replace(".", ","), rng.choice(JUNK)), (86, 12, 2))[0]
-        stamp = rng.choices((time.strftime(rng.choice(SPELLINGS)), rng.choice(BAD_TIMES)), (99, 1))[0]
+        stamp = time.strftime(rng.choice(SPELLINGS))
+        stamp = rng.choices((stamp, rng.choice(BAD_TIMES)), (99, 1))[0]
         yield building, stamp, energy, value, "m3" if energy == "eau" else "kWh"
 
 

@@ -7,17 +7,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from metermill.operators.frames import small_table
 from metermill.sources import schemas
 
 
-def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A DataFrame of literal rows, sent through Arrow so that no Python worker is needed."""
-    empty = spark.read.schema(schema).parquet()
-    layout = empty.toArrow()
-    records = [dict(zip(empty.columns, row, strict=True)) for row in rows]
-    return spark.createDataFrame(layout.from_pylist(records, layout.schema), empty.schema)
-
-
 def from_arrow(spark: SparkSession, table: pa.Table) -> DataFrame:
     """A DataFrame of an Arrow table, whose zoneless times stay zoneless."""
     return spark.createDataFrame(table, from_arrow_schema(table.schema, prefer_timestamp_ntz=True))
@@ -25,12 +18,12 @@ def from_arrow(spark: SparkSession, table: pa.Table) -> DataFrame:
 
 def raw_readings(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     """A meter export of (building_id, ts, energy, consumption, unit) rows."""
-    return frame(spark, rows, schemas.METER_READINGS)
+    return small_table(spark, rows, schemas.METER_READINGS)
 
 
 def evaluate(spark: SparkSession, function: Callable[[Column], Column], values, kind: str) -> list:
     """A column function applied to each of the values."""
-    inputs = frame(spark, enumerate(values), f"place int, value {kind}")
+    inputs = small_table(spark, enumerate(values), f"place int, value {kind}")
     results = inputs.select("place", function(F.col("value"))).collect()
     return [result for _, result in sorted(results, key=lambda row: row[0])]
 

@@ -68,7 +68,8 @@ def test_a_run_stops_at_the_failed_job_and_resumes_there(interrupted_run, expect
     jobs = list(batch.JOBS)
     assert started == jobs[:5] + jobs[4:]
     recorded = json.loads((outputs.folder / "progress.json").read_text())["row_counts"]
-    assert recorded == {r["job_name"]: r["row_count"] for r in expected["full_batch_run"].to_pylist()}
+    stated = expected["full_batch_run"].to_pylist()
+    assert recorded == {job["job_name"]: job["row_count"] for job in stated}
 
 
 def test_the_stored_tables_hold_their_stated_results(outputs, expected):
@@ -131,7 +132,8 @@ def test_stored_tables_can_be_queried_in_sql(spark, outputs, expected, capsys):
 
 def test_a_named_question_can_be_saved(spark, csv_dir, folder, expected):
     target = folder / "trend"
-    assert cli.main(["query", "monthly_trend", "--data", csv_dir, "--save", target.path], spark) == 0
+    command = ["query", "monthly_trend", "--data", csv_dir, "--save", target.path]
+    assert cli.main(command, spark) == 0
     assert_same_rows(read_parquet(target), expected["monthly_trend"])
 
 

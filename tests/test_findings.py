@@ -6,9 +6,10 @@ import pytest
 
 from metermill.domain import HOURS_PER_YEAR, DataQualityError
 from metermill.operators import actions, anomalies, audits, dashboard, enrichment
+from metermill.operators.frames import small_table
 from metermill.plans import enriched as enriched_plans
 from metermill.sources import schemas
-from tests.helpers import frame, rows_of
+from tests.helpers import rows_of
 
 HOURLY = """
     building_id string, energy string, unit string, reading_date date, hour_of_day int,
@@ -18,8 +19,10 @@ MONDAY = datetime(2024, 1, 1)
 
 
 def register(spark, **buildings: tuple[int, str]):
-    rows = [(key, key, "ecole", "T", area, 1990, rating, 1) for key, (area, rating) in buildings.items()]
-    return frame(spark, rows, schemas.BUILDINGS)
+    rows = [
+        (key, key, "ecole", "T", area, 1990, rating, 1) for key, (area, rating) in buildings.items()
+    ]
+    return small_table(spark, rows, schemas.BUILDINGS)
 
 
 def hours(spark, **uses: list[float]):
@@ -30,13 +33,13 @@ def hours(spark, **uses: list[float]):
         for key, values in uses.items()
         if number < len(values)
     ]
-    return frame(spark, rows, HOURLY)
+    return small_table(spark, rows, HOURLY)
 
 
 def priced(spark, buildings=None, **uses: list[float]):
     """Consecutive gas hours per building at 0.1 a unit, by default on 100 m2 rated C."""
     buildings = register(spark, **(buildings or dict.fromkeys(uses, (100, "C"))))
-    tariffs = frame(spark, [(date(2024, 1, 1), date(2024, 12, 31), "gaz", 0.1)], schemas.TARIFFS)
+    tariffs = small_table(spark, [(date.min, date.max, "gaz", 0.1)], schemas.TARIFFS)
     return enrichment.price_readings(hours(spark, **uses), buildings, tariffs)
 
 
@@ -61,7 +64,8 @@ def test_exactly_three_medians_is_not_above_the_peers(spark):
 def test_clipping_uncovers_masked_spikes_until_the_passes_run_out(spark):
     ladder = [0.0] * 12 + [0.01 * 3**step for step in range(13)]
     rows = hours(spark, masked=[1, 2] * 20 + [50, 5000], ladder=ladder, flat=[0.1] * 9, single=[5])
-    assert rows_of(anomalies.clipped_baselines(rows), "building_id", "kept_rows", "rounds_used") == [
+    baselines = anomalies.clipped_baselines(rows)
+    assert rows_of(baselines, "building_id", "kept_rows", "rounds_used") == [
         ("flat", 9, 0),
         ("ladder", 15, 10),
         ("masked", 40, 2),
@@ -93,7 +97,7 @@ def test_the_recent_period_can_end_at_any_date(spark):
 def test_the_action_plan_puts_urgent_and_costly_buildings_first(spark):
     week = [1.0 if hour // 24 < 5 and 6 <= hour % 24 <= 22 else 0.2 for hour in range(168)]
     spiky = [400.0 if hour in range(10, 16) else 4 * use for hour, use in enumerate(week)]
-    buildings = {"sound": (100, "B"), "always_on": (1000, "F"), "spiky": (100, "A"), "token": (1, "C")}
+    buildings = dict(sound=(100, "B"), always_on=(1000, "F"), spiky=(100, "A"), token=(1, "C"))
     rows = priced(spark, buildings, sound=week, always_on=[50] * 168, spiky=spiky, token=week)
     plan = actions.action_plan(rows)
     assert rows_of(plan, "sort_position", "building_id", "priority", "horizon", "action") == [

@@ -14,7 +14,8 @@ from metermill.functions import calendar, measures
 from metermill.functions.exact import CONSUMPTION, COST, mean_half_up, percent
 from metermill.functions.moments import Moments
 from metermill.functions.statistics import pearson, slope
-from tests.helpers import evaluate, frame, rows_of
+from metermill.operators.frames import small_table
+from tests.helpers import evaluate, rows_of
 
 
 def exact(number: float) -> Fraction:
@@ -31,7 +32,8 @@ def half_up(value: Fraction, places: int) -> float:
 
 def per_group(spark, groups: list[list[float]], name: str, *aggregates) -> list[tuple]:
     rows = [(number, value) for number, group in enumerate(groups) for value in group]
-    grouped = frame(spark, rows, f"number int, {name} double").repartition(5).groupBy("number")
+    table = small_table(spark, rows, f"number int, {name} double")
+    grouped = table.repartition(5).groupBy("number")
     return [tuple(row[1:]) for row in grouped.agg(*aggregates).orderBy("number").collect()]
 
 
@@ -68,7 +70,7 @@ def test_products_and_quotients_round_exact_ties_as_asked(spark):
         (n, rng.randint(0, 10**6) / 100, rng.choice(prices), rng.choice((4, 20, -8, 7, 1200)))
         for n in range(2000)
     ]
-    results = frame(spark, cases, "n int, consumption double, price double, area int").select(
+    results = small_table(spark, cases, "n int, consumption double, price double, area int").select(
         "n",
         CONSUMPTION.times(F.col("price"), 3).alias("cost"),
         CONSUMPTION.per(F.col("area"), 3).alias("even"),
@@ -105,7 +107,7 @@ def test_moments_keep_a_small_spread_on_a_high_level(spark):
 
 
 def test_constant_columns_have_no_correlation_and_raise_nothing(spark):
-    rows = frame(spark, [(0.1, float(y)) for y in range(21)], "x double, y double").repartition(7)
+    rows = spark.range(21, numPartitions=7).selectExpr("0.1D AS x", "id AS y")
     x, y = F.col("x"), F.col("y")
     assert tuple(rows.agg(pearson(x, y), pearson(y, x), slope(x, y)).first()) == (None, None, None)
 

@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from metermill.domain import SMOOTH_MEASURES
 from metermill.operators import forecasting, load_shapes, regression
+from metermill.operators.frames import small_table
 from metermill.plans import models
-from tests.helpers import frame, from_arrow, rows_of
+from tests.helpers import from_arrow, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -75,7 +76,7 @@ def shapes_with_peaks(spark, peaks: list[int]):
     rows += [("idle", "electricite", hour, 0.0) for hour in range(24)]
     rows += [("partial", "electricite", hour, 1.0) for hour in range(23)]
     schema = "building_id string, energy string, hour_of_day int, consumption double"
-    return load_shapes.load_shapes(frame(spark, rows, schema))
+    return load_shapes.load_shapes(small_table(spark, rows, schema))
 
 
 @pytest.mark.parametrize("peaks", [[3, 3], [0, 1, 0, 2], [0] * 200 + [1, 2, 3, 4]])
@@ -89,7 +90,7 @@ def test_up_to_five_distinct_shapes_get_a_cluster_each(spark, peaks):
 def test_clusters_do_not_depend_on_partitioning(spark):
     shapes = shapes_with_peaks(spark, [number % 11 for number in range(40)])
     whole, split = (load_shapes.cluster_shapes(shapes.repartition(n)) for n in (1, 7))
-    assert rows_of(whole, "building_id", "cluster_no") == rows_of(split, "building_id", "cluster_no")
+    assert rows_of(whole.drop("distance")) == rows_of(split.drop("distance"))
 
 
 def test_the_forecast_covers_every_held_out_day_and_beats_the_baseline(forecast, medium_sql):

@@ -10,15 +10,16 @@ from pyspark.sql import functions as F
 
 from metermill.functions.exact import CONSUMPTION
 from metermill.operators import distributions, ordering, quantiles, runs
-from tests.helpers import frame, rows_of
+from metermill.operators.frames import small_table
+from tests.helpers import rows_of
 
 pytestmark = pytest.mark.usefixtures("spread_out")
 
 
 def test_rows_are_numbered_across_slices_even_if_a_third_tie(spark):
-    rows = [(key, None if key % 50 == 0 else 7 if key % 3 == 0 else key % 97) for key in range(2000)]
+    rows = [(n, None if n % 50 == 0 else 7 if n % 3 == 0 else n % 97) for n in range(2000)]
     numbered = ordering.number_rows(
-        frame(spark, rows, "key int, score int"), [F.desc_nulls_last("score"), "key"]
+        small_table(spark, rows, "key int, score int"), [F.desc_nulls_last("score"), "key"]
     )
     expected = sorted(rows, key=lambda row: (row[1] is None, -(row[1] or 0), row[0]))
     assert rows_of(numbered, "sort_position", "key") == [
@@ -35,8 +36,8 @@ def test_quantiles_are_exact_for_hot_single_and_null_groups(spark):
         None: [4.0],
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]]
-    values = quantiles.Distribution(frame(spark, rows, "name string, x double"), F.col("x"), ["name"])
-    summary = values.summarise(
+    table = small_table(spark, rows, "name string, x double")
+    summary = quantiles.Distribution(table, F.col("x"), ["name"]).summarise(
         {
             "size": quantiles.size(),
             **quantiles.quartiles(),
@@ -56,7 +57,8 @@ def test_quantiles_are_exact_for_hot_single_and_null_groups(spark):
 def test_a_value_exactly_on_a_fence_is_inside_the_box_plot(spark):
     rows = [("on", use) for use in (0.0, 0.1, 0.2, 0.3, 0.6)]
     rows += [("beyond", use) for use in (0.0, 0.1, 0.2, 0.3, 0.61)]
-    boxes = distributions.box_stats(frame(spark, rows, "building_type string, consumption double"))
+    hours = small_table(spark, rows, "building_type string, consumption double")
+    boxes = distributions.box_stats(hours)
     assert rows_of(boxes, "building_type", "whisker_high") == [("beyond", 0.3), ("on", 0.6)]
 
 
@@ -68,7 +70,7 @@ def test_a_value_exactly_on_a_fence_is_inside_the_box_plot(spark):
     ],
 )
 def test_histogram_edges_belong_to_the_upper_bin(spark, values, bins):
-    rows = frame(spark, zip(values), "consumption double")
+    rows = small_table(spark, zip(values), "consumption double")
     histogram = distributions.histograms(rows, [CONSUMPTION])
     assert rows_of(histogram, "bin_low", "bin_high", "row_count") == bins
 
@@ -81,7 +83,7 @@ def test_runs_cross_midnights_and_count_repeated_hours_once(spark):
         return datetime(2023, 3, 20) + timedelta(hours=number)
 
     rows = [("B", at(n).date(), at(n).hour, float(n + copy)) for n in numbers for copy in (0, 1)]
-    hours = frame(spark, rows, "key string, reading_date date, hour_of_day int, score double")
+    hours = small_table(spark, rows, "key string, reading_date date, hour_of_day int, score double")
     expected = []
     for _, run in itertools.groupby(enumerate(numbers), lambda pair: pair[1] - pair[0]):
         members = [number for _, number in run]

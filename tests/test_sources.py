@@ -4,22 +4,23 @@ from datetime import date, datetime
 from pathlib import Path
 
 import pytest
-from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
+from metermill.operators.frames import small_table
 from metermill.sources import deliveries, schemas
 from metermill.sources.csv_files import read_csv, write_csv
 from metermill.sources.inputs import Inputs
 from metermill.sources.parquet_files import read_parquet, write_partitioned
 from metermill.sources.scratch import CHECKPOINT_SETTING, staged
 from tests.compare import assert_same_rows
-from tests.helpers import frame, rows_of
+from tests.helpers import rows_of
 
 
 def test_csv_round_trip_changes_nothing(spark, folder):
     texts = [None, "", " a ", '"', '""', 'a,"b"', "a\\", '\\"', "a\nb", "a\r\nb", "\r", "#é", "\t"]
     time = datetime(2023, 3, 26, 2)
-    rows = frame(
+    rows = small_table(
         spark,
         [(text, number / 3, time, date(1, 1, 1)) for number, text in enumerate(texts)],
         "text string, number double, time timestamp_ntz, day date",
@@ -72,7 +73,7 @@ def test_lines_keep_their_numbers_when_files_are_split(folder, settings):
     for name, lines in files.items():
         Path(folder.path, name).write_text("\r\n".join(lines) + "\r\n")
     assert rows_of(deliveries.read_lines(folder)) == sorted(
-        (name, number, line) for name, lines in files.items() for number, line in enumerate(lines, 1)
+        (name, no, line) for name, lines in files.items() for no, line in enumerate(lines, start=1)
     )
 
 
@@ -91,6 +92,6 @@ def test_lines_are_judged_strictly(spark):
         " ": ("malformed", *nothing),
     }
     lines = [("f", n, text) for n, text in enumerate([*cases, "", deliveries.HEADER])]
-    parsed = deliveries.parse_lines(frame(spark, lines, schemas.DELIVERED_LINES))
+    parsed = deliveries.parse_lines(small_table(spark, lines, schemas.DELIVERED_LINES))
     found = rows_of(parsed, "line_no", "line_status", *deliveries.FIELDS)
     assert [row[1:] for row in found] == list(cases.values())

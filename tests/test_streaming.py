@@ -19,17 +19,15 @@ from tests.compare import assert_same_rows
 from tests.helpers import raw_readings, rows_of
 
 JOBS = {
-    "stream_hourly_means": lambda folder, raw, reports, estate: HourlyMeans(folder, raw),
-    "stream_meter_faults": lambda folder, raw, reports, estate: MeterFaults(folder, raw),
-    "stream_threshold_alerts": lambda folder, raw, reports, estate: ThresholdAlerts(
-        folder, raw, staged(alert_limits(estate.clean_readings()))
+    "stream_hourly_means": lambda folder, estate: HourlyMeans(folder),
+    "stream_meter_faults": lambda folder, estate: MeterFaults(folder),
+    "stream_threshold_alerts": lambda folder, estate: ThresholdAlerts(
+        folder, staged(alert_limits(estate.clean_readings()))
     ),
-    "stream_town_monthly_cost": lambda folder, raw, reports, estate: TownMonthlyCost(
-        folder, raw, estate.buildings(), estate.tariffs()
-    ),
-    "stream_gas_weather_match": lambda folder, raw, reports, estate: GasWeatherMatch(
-        folder, raw, reports, estate.buildings()
+    "stream_town_monthly_cost": lambda folder, estate: TownMonthlyCost(
+        folder, estate.buildings(), estate.tariffs()
     ),
+    "stream_gas_weather_match": lambda folder, estate: GasWeatherMatch(folder, estate.buildings()),
 }
 
 
@@ -52,22 +50,21 @@ def test_a_job_killed_after_a_batch_ends_with_the_batch_result(
         part = table[int(start * len(table)) : int(end * len(table))]
         pq.write_table(part, inbox / f"{start}.parquet")
 
-    def job():
-        raw = watch_folder(folder / "meter_readings", schemas.METER_READINGS)
-        reports = watch_folder(folder / "weather_observations", schemas.WEATHER_OBSERVATIONS)
-        return JOBS[name](folder / "job", raw, reports, Estate(spark, awkward_dir))
+    job = JOBS[name](folder / "job", Estate(spark, awkward_dir))
+
+    def catch_up():
+        streams = [watch_folder(folder / "meter_readings", schemas.METER_READINGS)]
+        if isinstance(job, GasWeatherMatch):
+            inbox = folder / "weather_observations"
+            streams.append(watch_folder(inbox, schemas.WEATHER_OBSERVATIONS))
+        return job.catch_up(*streams)
 
-    deliver("meter_readings", 0.3, 1)
-    deliver("weather_observations", 0, 0.3)
-    first_run = job()
-    first_run.catch_up()
-    forget_last_commit(first_run)
-    deliver("meter_readings", 0, 0.3)
-    deliver("weather_observations", 0.3, 1)
-    second_run = job()
-    second_run.catch_up()
-    forget_last_commit(second_run)
-    assert_same_rows(job().catch_up(), awkward_sql[name])
+    for readings, reports in [((0.3, 1), (0, 0.3)), ((0, 0.3), (0.3, 1))]:
+        deliver("meter_readings", *readings)
+        deliver("weather_observations", *reports)
+        catch_up()
+        forget_last_commit(job)
+    assert_same_rows(catch_up(), awkward_sql[name])
 
 
 def test_the_hourly_table_is_current_after_every_batch(spark, folder):
@@ -80,26 +77,39 @@ def test_the_hourly_table_is_current_after_every_batch(spark, folder):
     ]
     for reading, table in steps:
         raw_readings(spark, [reading]).write.parquet(inbox.path, mode="append")
-        job = HourlyMeans(folder / "job", watch_folder(inbox, schemas.METER_READINGS))
-        assert rows_of(job.catch_up(), "unit", "consumption", "reading_count") == table
+        stored = HourlyMeans(folder / "job").catch_up(watch_folder(inbox, schemas.METER_READINGS))
+        assert rows_of(stored, "unit", "consumption", "reading_count") == table
 
 
 def test_a_replay_takes_several_batches(spark, folder, awkward_dir):
     readings = Estate(spark, awkward_dir).readings()
-    query = MeterFaults(folder, replay(readings, batches=4)).start()
+    query = MeterFaults(folder).start(replay(readings, batches=4))
     query.awaitTermination()
     sizes = [progress["numInputRows"] for progress in query.recentProgress]
     assert len(sizes) == 4 and sum(sizes) == readings.count()
 
 
 def test_a_half_written_batch_is_invisible(spark, folder):
-    log = BatchLog(folder, "id bigint")
+    log = BatchLog(folder, "id bigint", cluster_by="id")
     log.write(spark.range(1), 0)
-    (folder / "batch_id=1" / "part-00000.parquet").write_text("half a file")
-    assert rows_of(log.read()) == [(0, 0)]
+    (folder / "batches-1-1" / "part-00000.parquet").write_text("half a file")
+    assert rows_of(log.history()) == [(0, 0)]
     log.write(spark.range(5, 6), 1)
-    assert rows_of(log.read()) == [(0, 0), (5, 1)]
-    assert rows_of(log.read(before=1)) == [(0, 0)]
+    assert rows_of(log.history()) == [(0, 0), (5, 1)]
+    assert rows_of(log.history(before=1)) == [(0, 0)]
+
+
+def test_compaction_keeps_the_table_and_leaves_few_folders_to_read(spark, folder):
+    log = BatchLog(folder, "id bigint, value int", cluster_by="id", revises=["id"], fan_in=2)
+    table = {}
+    for batch_id in (0, 1, 2, 3, 4, 4, 5, 6):
+        ids = range(batch_id % 3, batch_id + 2)
+        rows = spark.range(ids.start, ids.stop).selectExpr("id", f"{batch_id} AS value")
+        log.write(rows, batch_id)
+        table |= dict.fromkeys(ids, batch_id)
+        assert rows_of(log.current()) == sorted(table.items())
+    read = {Path(file).parent.name for file in log.current().inputFiles()}
+    assert read == {"batches-0-3", "batches-4-5", "batches-6-6"}
 
 
 def test_the_command_line_streams_an_inbox_of_csv_files(spark, folder, capsys):

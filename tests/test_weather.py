@@ -9,8 +9,9 @@ import pytest
 
 from metermill.operators import weather
 from metermill.operators.filling import fill_missing
+from metermill.operators.frames import small_table
 from metermill.sources import schemas
-from tests.helpers import frame, from_arrow, rows_of
+from tests.helpers import from_arrow, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -56,7 +57,7 @@ def reports(spark, temperatures: dict[float, str | None]):
         ("T", str(start + timedelta(hours=hour)), text, "120", "-3", None, "0,5")
         for hour, text in temperatures.items()
     ]
-    return frame(spark, rows, schemas.WEATHER_OBSERVATIONS)
+    return small_table(spark, rows, schemas.WEATHER_OBSERVATIONS)
 
 
 def temperatures(clean) -> list[float]:
