@@ -39,9 +39,10 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         return 0
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
+    spark = spark or create_session(options.master, dict(options.conf))
     try:
-        options.handler(spark or create_session(options.master), options).show(options.rows, False)
-    except (DataQualityError, FileNotFoundError) as error:
+        options.handler(spark, options).show(options.rows, truncate=False)
+    except (DataQualityError, FileExistsError, FileNotFoundError) as error:
         log.error("%s", error)
         return 1
     return 0
@@ -69,16 +70,19 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train and test the daily forecast on the stored enriched table."""
     outputs = _outputs(spark, options)
-    return analysis.daily_forecast(read_parquet(outputs.enriched), outputs)
+    return analysis.daily_forecast(read_parquet(outputs.enriched.completed()), outputs)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer one named question straight from the raw tables."""
-    result = PLANS[options.name](spark, options.data)
+    plan = PLANS[options.name]
     if not options.save:
-        return result
-    write = write_csv if options.save.endswith(".csv") else write_parquet
-    return write(result, Location(spark, options.save))
+        return plan(spark, options.data)
+    target = Location(spark, options.save)
+    if target.exists():
+        raise FileExistsError(f"{target.path} already exists")
+    write = write_csv if target.suffix == "csv" else write_parquet
+    return write(plan(spark, options.data), target)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -139,6 +143,11 @@ def _outputs(spark: SparkSession, options: argparse.Namespace) -> Outputs:
     return Outputs(Location(spark, options.out))
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, value = text.split("=", 1)
+    return key, value
+
+
 def _parser() -> argparse.ArgumentParser:
     shared = {
         "--data": {"required": True, "help": "folder of the raw tables, as NAME.parquet or .csv"},
@@ -153,6 +162,9 @@ def _parser() -> argparse.ArgumentParser:
     }
     parser = argparse.ArgumentParser(prog="metermill", description=__doc__)
     parser.add_argument("--master", help="Spark master, if the environment does not set one")
+    parser.add_argument(
+        "--conf", type=_setting, action="append", default=[], help="a Spark setting as KEY=VALUE"
+    )
     parser.add_argument("--rows", type=int, default=20, help="number of result rows to show")
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the questions that the query command answers.")
@@ -173,7 +185,7 @@ def _parser() -> argparse.ArgumentParser:
     command("forecast", _forecast, "--out")
     query = command("query", _query, "--data")
     query.add_argument("name", choices=PLANS, metavar="NAME", help="see the list command")
-    query.add_argument("--save", help="folder to replace with the result; CSV if it ends in .csv")
+    query.add_argument("--save", help="new folder for the result; CSV if it ends in .csv")
     command("sql", _sql, "--out").add_argument("statement")
     command("inspect", _inspect).add_argument("path")
     stream = command("stream", _stream, "--data", "--out")

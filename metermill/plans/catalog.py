@@ -20,8 +20,18 @@ from metermill.plans import (
 
 Plan = Callable[[SparkSession, str], DataFrame]
 
-_TOPICS = (raw_data, meters, stations, enriched, consumption)
-_TOPICS += (models, findings, charts, executive, streams)
+_TOPICS = (
+    raw_data,
+    meters,
+    stations,
+    enriched,
+    consumption,
+    models,
+    findings,
+    charts,
+    executive,
+    streams,
+)
 
 PLANS: dict[str, Plan] = {
     name: member

@@ -1,10 +1,11 @@
 """The raw tables of a data folder together with the tables that follow from them."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from metermill.jobs.concurrency import side_by_side
 from metermill.jobs.outputs import Outputs
 from metermill.operators import enrichment, readings, summaries, weather
+from metermill.session import with_defaults
 from metermill.sources.inputs import Inputs
 from metermill.sources.scratch import scratch_folder, staged
 
@@ -12,6 +13,9 @@ from metermill.sources.scratch import scratch_folder, staged
 class Estate(Inputs):
     """Lazy stages of the data, so that a plan pays only for the stage that it needs."""
 
+    def __init__(self, spark: SparkSession, data_dir: str):
+        super().__init__(with_defaults(spark), data_dir)
+
     def clean_readings(self) -> DataFrame:
         """Valid readings without repeats."""
         return readings.clean_readings(self.readings())

@@ -1,21 +1,22 @@
-"""A Spark session with the settings that the command line runs under."""
+"""Spark settings that make the jobs faster or steadier. No result depends on them."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Results do not depend on any of these settings; they only make the jobs faster or steadier.
 _AT_START = {
     # Recording the Python call site of every expression doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # The jobs share their costliest stages, whose compiled code should stay cached between them.
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
-_UNLESS_CONFIGURED = {
+_UNLESS_SET = {
     # Split a hot join key even where that costs a later step its partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spare the hourly rows a sort when each partition of the register or weather is this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Raw rows compress well and are costly to parse, so small files deserve more than one task.
-    "spark.sql.files.openCostInBytes": str(1024 * 1024),
+    "spark.sql.files.openCostInBytes": "1m",
     # The hourly store has a folder per day; listing it does not need a task for each.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Equal stages then generate equal code wherever they stand in a plan.
@@ -28,9 +29,12 @@ def create_session(
 ) -> SparkSession:
     """The running session or a new one. ``settings`` take precedence over the library's."""
     builder = SparkSession.builder.appName("metermill").config(map=_AT_START | dict(settings or {}))
-    spark = (builder.master(master) if master else builder).getOrCreate()
-    configured = spark.sparkContext.getConf()
-    for key, value in _UNLESS_CONFIGURED.items():
-        if not configured.contains(key):
+    return with_defaults((builder.master(master) if master else builder).getOrCreate())
+
+
+def with_defaults(spark: SparkSession) -> SparkSession:
+    """Apply the library's tuning to a session, leaving alone whatever its owner has set."""
+    for key, value in _UNLESS_SET.items():
+        if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from metermill.domain import MISSING_WORDS, WEATHER_MEASURES
 from metermill.functions.parsing import null_if_missing, parse_number
 from metermill.sources import schemas
-from metermill.sources.storage import Location
+from metermill.sources.storage import MARK_COMPLETION, Location
 
 _DIALECT = {
     "header": True,
@@ -47,7 +47,7 @@ def read_csv(
 
 def write_csv(rows: DataFrame, target: Location) -> DataFrame:
     """Write a folder of CSV files, replacing earlier ones, and return its rows as read back."""
-    rows.write.options(**_DIALECT).csv(target.path, mode="overwrite")
+    rows.write.options(**_DIALECT, **MARK_COMPLETION).csv(target.path, mode="overwrite")
     return read_csv(target, rows.schema, multiline=True, strict=True)
 
 

@@ -7,8 +7,9 @@ from metermill.sources.parquet_files import read_parquet
 from metermill.sources.schemas import INPUT_TABLES
 from metermill.sources.storage import Location
 
-# Tables whose CSV form must fit its types; the others are text and are checked by the jobs.
-_TYPED_TABLES = ("buildings", "tariffs", "late_csv_lines")
+# The two large exports are dirty text, one record per line, and the jobs judge their rows. The
+# other tables must fit their types and may have line breaks in their names.
+_EXPORTS = ("meter_readings", "weather_observations")
 
 
 class Inputs:
@@ -28,8 +29,9 @@ class Inputs:
         source = self.find(name)
         if source is None:
             raise FileNotFoundError(f"{self.folder.path} has neither {name}.parquet nor {name}.csv")
-        if source.path.endswith(".csv"):
-            return read_csv(source, INPUT_TABLES[name], strict=name in _TYPED_TABLES)
+        if source.suffix == "csv":
+            curated = name not in _EXPORTS
+            return read_csv(source, INPUT_TABLES[name], multiline=curated, strict=curated)
         return read_parquet(source, INPUT_TABLES[name])
 
     def readings(self) -> DataFrame:

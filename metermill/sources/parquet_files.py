@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from metermill.sources.storage import Location
+from metermill.sources.storage import MARK_COMPLETION, Location
 
 
 def read_parquet(source: Location, schema: StructType | str | None = None) -> DataFrame:
@@ -16,7 +16,7 @@ def read_parquet(source: Location, schema: StructType | str | None = None) -> Da
 
 def write_parquet(rows: DataFrame, target: Location) -> DataFrame:
     """Write a table, replacing an earlier one, and return its rows as read back."""
-    rows.write.parquet(target.path, mode="overwrite")
+    rows.write.options(**MARK_COMPLETION).parquet(target.path, mode="overwrite")
     return read_parquet(target, rows.schema)
 
 
@@ -37,6 +37,7 @@ def write_partitioned(
     (
         rows.repartitionByRange(tasks, *by, *sort_by)
         .sortWithinPartitions(*by, *sort_by)
-        .write.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
+        .write.options(**MARK_COMPLETION)
+        .option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
         .parquet(target.path, mode="overwrite", partitionBy=list(by))
     )

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from pathlib import PurePosixPath
 
 from pyspark.sql import SparkSession
 
+# Readers rely on the marker of a finished write, so it is asked for even where a cluster omits it.
+MARK_COMPLETION = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 @dataclass(frozen=True)
 class Location:
@@ -17,6 +21,11 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def suffix(self) -> str:
+        """What follows the last dot of the name, such as ``csv``."""
+        return PurePosixPath(self.path).suffix.removeprefix(".")
+
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
         file_system, path = self._resolve()
@@ -26,6 +35,12 @@ class Location:
         """Whether a Spark write to this folder ran to its end."""
         return (self / "_SUCCESS").exists()
 
+    def completed(self) -> Location:
+        """This folder; raises ``FileNotFoundError`` if it is missing or only half-written."""
+        if not self.is_complete():
+            raise FileNotFoundError(f"{self.path} is missing or unfinished; run its job first")
+        return self
+
     def names(self) -> list[str]:
         """Sorted names of the folder's entries; none if it does not exist."""
         if not self.exists():

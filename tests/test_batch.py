@@ -112,18 +112,28 @@ def test_changed_inputs_are_not_resumed(spark, folder):
         assert read_csv(Outputs(folder).raw_audit).first().total_rows == rows
 
 
-def test_a_delivery_folder_is_ingested_and_merged(spark, folder):
+def test_a_merged_delivery_reaches_the_analyses_on_resume(spark, folder):
     (folder / "meter_readings.csv").write_text("header\nB,2023-01-01 00:00:00,gaz,1,kWh\n")
+    (folder / "buildings.csv").write_text('header\nB,"Two\nlines",ecole,T,100,1990,C,10\n')
     (folder / "late" / "a.csv").write_text('B,1/1/2023 0:30,gaz,"2,5",kWh\n\nB,cut short\n')
     out = ["--out", folder.path]
-    assert cli.main(["run", "--data", folder.path, "--job", "hourly_store", *out], spark) == 0
+    run = ["run", "--data", folder.path, "--job", "hourly_store", "--job", "town_type_totals", *out]
+    assert cli.main(run, spark) == 0
     assert cli.main(["merge", "--delivery", (folder / "late").path, *out], spark) == 0
+    assert cli.main([*run, "--resume"], spark) == 0
     outputs = Outputs(folder)
-    assert HourlyStore(outputs.hourly_store).read().first().consumption == 1.75
+    assert read_parquet(outputs.town_type_totals).first().total_consumption == 1.75
     quarantined = read_parquet(outputs.quarantined_lines).collect()
     assert quarantined == [("a.csv", 3, "malformed", "B,cut short")]
 
 
+def test_a_job_refuses_a_half_written_input(spark, folder, caplog):
+    (Outputs(folder).enriched / "part-00000.parquet").write_text("half a file")
+    command = ["run", "--data", folder.path, "--out", folder.path, "--job", "anomaly_log"]
+    assert cli.main(command, spark) == 1
+    assert "unfinished" in caplog.text
+
+
 def test_stored_tables_can_be_queried_in_sql(spark, outputs, expected, capsys):
     statement = "SELECT 'rows: ' || count(*) FROM enriched"
     assert cli.main(["sql", "--out", outputs.folder.path, statement], spark) == 0
@@ -134,6 +144,7 @@ def test_a_named_question_can_be_saved(spark, csv_dir, folder, expected):
     target = folder / "trend"
     command = ["query", "monthly_trend", "--data", csv_dir, "--save", target.path]
     assert cli.main(command, spark) == 0
+    assert cli.main(command, spark) == 1, "an existing folder must not be replaced"
     assert_same_rows(read_parquet(target), expected["monthly_trend"])
 
 

@@ -9,6 +9,7 @@ from metermill import cli
 from metermill.operators.anomalies import alert_limits
 from metermill.plans.estate import Estate
 from metermill.sources import schemas
+from metermill.sources.csv_files import write_csv
 from metermill.sources.scratch import staged
 from metermill.streaming.batch_log import BatchLog
 from metermill.streaming.hourly import HourlyMeans, TownMonthlyCost
@@ -81,9 +82,12 @@ def test_the_hourly_table_is_current_after_every_batch(spark, folder):
         assert rows_of(stored, "unit", "consumption", "reading_count") == table
 
 
-def test_a_replay_takes_several_batches(spark, folder, awkward_dir):
+@pytest.mark.parametrize("files", [1, 8])
+def test_a_replay_takes_several_batches(spark, folder, awkward_dir, files):
     readings = Estate(spark, awkward_dir).readings()
-    query = MeterFaults(folder).start(replay(readings, batches=4))
+    write_csv(readings.repartition(files), folder / "meter_readings.csv")
+    raw = replay(Estate(spark, folder.path), "meter_readings", batches=4)
+    query = MeterFaults(folder / "job").start(raw)
     query.awaitTermination()
     sizes = [progress["numInputRows"] for progress in query.recentProgress]
     assert len(sizes) == 4 and sum(sizes) == readings.count()
