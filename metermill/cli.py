@@ -13,7 +13,7 @@ from metermill.jobs.hourly_store import HourlyStore
 from metermill.jobs.outputs import Outputs
 from metermill.operators import anomalies, quality
 from metermill.plans.catalog import PLANS
-from metermill.plans.estate import Estate
+from metermill.plans.estate import Estate, StoredEstate
 from metermill.session import create_session
 from metermill.sources import deliveries, schemas
 from metermill.sources.csv_files import read_csv, write_csv
@@ -74,15 +74,16 @@ def _forecast(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    """Answer one named question straight from the raw tables."""
+    """Answer one named question."""
     plan = PLANS[options.name]
+    data = StoredEstate(spark, options.data, options.stored) if options.stored else options.data
     if not options.save:
-        return plan(spark, options.data)
+        return plan(spark, data)
     target = Location(spark, options.save)
     if target.exists():
         raise FileExistsError(f"{target.path} already exists")
     write = write_csv if target.suffix == "csv" else write_parquet
-    return write(plan(spark, options.data), target)
+    return write(plan(spark, data), target)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -185,6 +186,7 @@ def _parser() -> argparse.ArgumentParser:
     command("forecast", _forecast, "--out")
     query = command("query", _query, "--data")
     query.add_argument("name", choices=PLANS, metavar="NAME", help="see the list command")
+    query.add_argument("--stored", help="output folder of a batch run, to start from its tables")
     query.add_argument("--save", help="new folder for the result; CSV if it ends in .csv")
     command("sql", _sql, "--out").add_argument("statement")
     command("inspect", _inspect).add_argument("path")

@@ -92,7 +92,7 @@ def null_if_missing(text: Column, words: tuple[str, ...] = MISSING_WORDS) -> Col
 
 
 def _slash_fields(text: Column) -> tuple[Column, Column]:
-    first = F.ltrim(F.substring_index(text, "/", 1), F.lit(_ASCII_SPACE))
+    first = F.btrim(F.substring_index(text, "/", 1), F.lit(_ASCII_SPACE))
     return first, F.substring_index(F.substring_index(text, "/", 2), "/", -1)
 
 

@@ -64,9 +64,9 @@ def descriptive_exports(enriched: DataFrame, outputs: Outputs) -> DataFrame:
     return tagged_union(side_by_side(enriched.sparkSession, actions), "export_name")
 
 
-def correlation_matrix(enriched: DataFrame, outputs: Outputs) -> DataFrame:
+def correlation_matrix(features: DataFrame, outputs: Outputs) -> DataFrame:
     """Export the correlation matrix as a square CSV table, and return it with a row per cell."""
-    matrix = staged(correlation.correlation_matrix(building_hour_features(enriched)), "matrix")
+    matrix = staged(correlation.correlation_matrix(features), "matrix")
     write_csv(correlation.as_square(matrix), outputs.correlation_matrix)
     return matrix
 

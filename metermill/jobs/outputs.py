@@ -1,5 +1,13 @@
 """Where each job's results lie within one output folder."""
 
+from functools import cached_property
+
+from pyspark.sql import DataFrame
+
+from metermill.jobs.hourly_store import HourlyStore
+from metermill.sources import schemas
+from metermill.sources.csv_files import read_csv
+from metermill.sources.parquet_files import read_parquet
 from metermill.sources.storage import Location
 
 
@@ -23,3 +31,26 @@ class Outputs:
         self.charts = folder / "charts"
         self.dashboard = folder / "dashboard.parquet"
         self.forecast = folder / "forecast.parquet"
+
+
+class StoredTables:
+    """The outputs that later jobs read. Each is listed once, on first use, and must be whole."""
+
+    def __init__(self, outputs: Outputs):
+        self._outputs = outputs
+
+    @cached_property
+    def hourly(self) -> DataFrame:
+        """The hourly table."""
+        return HourlyStore(self._outputs.hourly_store).read()
+
+    @cached_property
+    def weather(self) -> DataFrame:
+        """The clean weather."""
+        source = self._outputs.clean_weather.completed()
+        return read_csv(source, schemas.CLEAN_WEATHER, multiline=True, strict=True)
+
+    @cached_property
+    def enriched(self) -> DataFrame:
+        """The enriched table."""
+        return read_parquet(self._outputs.enriched.completed())

@@ -30,12 +30,12 @@ def add_zscore(enriched: DataFrame, by: Sequence[str] = ("building_id",)) -> Dat
     """Add each row's ``zscore``, with the ``building_mean`` and ``building_stddev`` behind it.
 
     By default a building's energies are pooled; put ``energy`` in ``by`` to score each meter on
-    its own. The moments are aggregated and joined back, so no group is ever buffered.
+    its own. ``enriched`` is read twice, first for the moments, so that no group is ever buffered.
     """
     moments = enriched.groupBy(*by).agg(Moments.of(CONSUMPTION).alias("moments"))
     usual = Moments(F.col("moments"), CONSUMPTION)
     scores = {"building_mean": usual.mean, "building_stddev": usual.stddev, "zscore": usual.zscore}
-    return enriched.join(moments, list(by), "left").withColumns(scores).drop("moments")
+    return attach(enriched, moments, by).withColumns(scores).drop("moments")
 
 
 def consumption_spikes(enriched: DataFrame, z: float = SPIKE_Z) -> DataFrame:
@@ -43,6 +43,15 @@ def consumption_spikes(enriched: DataFrame, z: float = SPIKE_Z) -> DataFrame:
     return _scored_hours(enriched).where(F.abs("zscore") > z)
 
 
+def meter_spikes(enriched: DataFrame, z: float = SPIKE_Z) -> DataFrame:
+    """Hours more than ``z`` standard deviations from their own meter's mean, up or down.
+
+    Pooling a building's energies hides a water leak behind gas figures a hundred times its size.
+    """
+    names = {"building_mean": "meter_mean", "building_stddev": "meter_stddev"}
+    return _scored_hours(enriched, METER).where(F.abs("zscore") > z).withColumnsRenamed(names)
+
+
 def under_consumption(enriched: DataFrame, z: float = LOW_Z) -> DataFrame:
     """Hours whose z-score within their building is below ``z``."""
     return _scored_hours(enriched).where(F.col("zscore") < z)
@@ -144,5 +153,5 @@ def clipped_baselines(hourly: DataFrame, z: float = SPIKE_Z, max_passes: int = 1
     )
 
 
-def _scored_hours(enriched: DataFrame) -> DataFrame:
-    return add_zscore(enriched.select(*ENRICHED_KEY, "consumption"))
+def _scored_hours(enriched: DataFrame, by: Sequence[str] = ("building_id",)) -> DataFrame:
+    return add_zscore(enriched.select(*ENRICHED_KEY, "consumption"), by)

@@ -134,17 +134,27 @@ def add_rating_gap(enriched: DataFrame, periods_per_year: int = 1) -> DataFrame:
     return enriched.withColumn("rating_gap", gap)
 
 
-def building_hour_features(enriched: DataFrame) -> DataFrame:
-    """One row per building and hour: the three energies side by side, weather and traits."""
-    context = (*SMOOTH_MEASURES, "season", "building_type", *BUILDING_TRAITS)
-    energies = (
+def pivot_energies(rows: DataFrame, index: Sequence[str]) -> DataFrame:
+    """One row per value of ``index`` with the mean consumption of each energy in its own column."""
+    means = (
         CONSUMPTION.mean(F.col("energy") == energy).alias(name)
         for name, energy in ENERGY_COLUMNS.items()
     )
+    return rows.groupBy(*index).agg(*means)
+
+
+def building_hour_features(rows: DataFrame, weather: DataFrame | None = None) -> DataFrame:
+    """One row per building and hour: the three energies side by side, weather and traits.
+
+    ``rows`` are enriched rows, or priced rows if ``weather`` is given. That is then joined after
+    the energies have been merged, to a third as many rows.
+    """
+    conditions, traits = (*SMOOTH_MEASURES, "season"), ("building_type", *BUILDING_TRAITS)
     # Town and date follow from building and hour. Naming them lets this step run without a
     # shuffle on rows that the hourly means or the weather join have already partitioned.
-    return (
-        enriched.groupBy("building_id", "ts_hour", "town", "reading_date", *context)
-        .agg(*energies)
-        .select("building_id", "ts_hour", *ENERGY_COLUMNS, *context)
-    )
+    index = ("building_id", "ts_hour", "town", "reading_date", *traits)
+    if weather is None:
+        hours = pivot_energies(rows, (*index, *conditions))
+    else:
+        hours = join_weather(pivot_energies(rows, index), weather)
+    return hours.select("building_id", "ts_hour", *ENERGY_COLUMNS, *conditions, *traits)

@@ -23,6 +23,7 @@ def load_shapes(hourly: DataFrame) -> DataFrame:
 
     Buildings that lack an hour, or use nothing, have no ``shape``.
     """
+    # The list is built from means per hour of the day, so it has at most 24 entries.
     by_hour = F.sort_array(F.collect_list(F.struct("hour_of_day", "use")))["use"]
     level = F.aggregate("uses", F.lit(0.0), lambda total, use: total + use) / len(HOURS)
     return (

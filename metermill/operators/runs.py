@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from metermill.functions.calendar import from_hour_number, hour_number
+from metermill.operators.readings import METER
 
 
 def hour_runs(rows: DataFrame, keys: Sequence[str], lowest: Sequence[str] = ()) -> DataFrame:
@@ -30,13 +31,12 @@ def hour_runs(rows: DataFrame, keys: Sequence[str], lowest: Sequence[str] = ())
 
 def meter_outages(hours: DataFrame) -> DataFrame:
     """The gaps between each meter's first and last hour with a row in ``hours``."""
-    meter = ["building_id", "energy"]
-    last_heard = F.lag("last").over(Window.partitionBy(*meter).orderBy("first"))
+    last_heard = F.lag("last").over(Window.partitionBy(*METER).orderBy("first"))
     return (
-        _runs_within_days(hours, meter)
+        _runs_within_days(hours, METER)
         .withColumn("last_heard", last_heard)
         .select(
-            *meter,
+            *METER,
             from_hour_number(F.col("last_heard") + 1).alias("first_missing_hour"),
             from_hour_number(F.col("first") - 1).alias("last_missing_hour"),
             (F.col("first") - F.col("last_heard") - 1).alias("missing_hours"),

@@ -1,6 +1,7 @@
-"""Named questions, each answered straight from a folder of raw tables.
+"""Named questions about an estate of buildings.
 
-A plan is a function of ``(spark, data_dir)`` that returns a DataFrame. Plans share nothing between
-calls. Those that run a job write its files to scratch space; use ``metermill.jobs`` or the command
-line to publish them to a folder of your own.
+A plan is a function of ``(spark, data)`` that returns a DataFrame. Given the path of a folder of
+raw tables it derives all that it needs from them; given a ``StoredEstate`` it starts from the
+tables that a batch run stored. Plans share nothing between calls. Those that run a job write its
+files to scratch space; ``metermill.jobs`` and the command line publish them to a folder of yours.
 """

@@ -17,8 +17,9 @@ from metermill.plans import (
     stations,
     streams,
 )
+from metermill.plans.estate import Data
 
-Plan = Callable[[SparkSession, str], DataFrame]
+Plan = Callable[[SparkSession, Data], DataFrame]
 
 _TOPICS = (
     raw_data,

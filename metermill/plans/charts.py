@@ -3,80 +3,78 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from metermill.jobs import analysis
-from metermill.operators import distributions, enrichment, regression, summaries
-from metermill.plans.estate import Estate
+from metermill.operators import distributions, regression, summaries
+from metermill.plans.estate import Data, Estate
 from metermill.sources.scratch import staged
 
 
-def daily_by_energy(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_by_energy(spark: SparkSession, data: Data) -> DataFrame:
     """Daily totals of electricity, gas and water, for the trend chart."""
-    return summaries.daily_by_energy(Estate(spark, data_dir).priced())
+    return summaries.daily_by_energy(Estate.of(spark, data).priced())
 
 
-def box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def box_stats(spark: SparkSession, data: Data) -> DataFrame:
     """Box-plot figures of hourly use per building type."""
-    return distributions.box_stats(Estate(spark, data_dir).priced())
+    return distributions.box_stats(Estate.of(spark, data).priced())
 
 
-def load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Mean use by hour and weekday, for the heat map."""
-    return summaries.load_profile(Estate(spark, data_dir).with_weather())
+    return summaries.load_profile(Estate.of(spark, data).with_weather())
 
 
-def heating_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def heating_fit(spark: SparkSession, data: Data) -> DataFrame:
     """The line of gas use on outdoor temperature, with points for drawing it."""
-    return regression.heating_fit(Estate(spark, data_dir).with_weather())
+    return regression.heating_fit(Estate.of(spark, data).with_weather())
 
 
-def rating_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Mean and spread of use per square metre for every rating."""
-    return summaries.rating_profile(Estate(spark, data_dir).priced())
+    return summaries.rating_profile(Estate.of(spark, data).priced())
 
 
-def rating_type_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_type_intervals(spark: SparkSession, data: Data) -> DataFrame:
     """Mean use per square metre by rating and building type, with a 95% interval."""
-    return summaries.rating_type_intervals(Estate(spark, data_dir).priced())
+    return summaries.rating_type_intervals(Estate.of(spark, data).priced())
 
 
-def season_pair_sample(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_pair_sample(spark: SparkSession, data: Data) -> DataFrame:
     """A repeatable sample of building hours per season, for the pair plot."""
-    hours = distributions.complete_hours(Estate(spark, data_dir).features())
+    hours = distributions.complete_hours(Estate.of(spark, data).features())
     return distributions.season_pair_sample(staged(hours, "complete-hours"))
 
 
-def season_pair_densities(spark: SparkSession, data_dir: str) -> DataFrame:
+def season_pair_densities(spark: SparkSession, data: Data) -> DataFrame:
     """Smoothed distributions of each energy per season, for the pair plot's diagonal."""
-    return distributions.season_pair_densities(Estate(spark, data_dir).features())
+    return distributions.season_pair_densities(Estate.of(spark, data).features())
 
 
-def electricity_density(spark: SparkSession, data_dir: str) -> DataFrame:
+def electricity_density(spark: SparkSession, data: Data) -> DataFrame:
     """Violin-plot figures of hourly electricity per building type."""
-    return distributions.electricity_density(Estate(spark, data_dir).features())
+    return distributions.electricity_density(Estate.of(spark, data).features())
 
 
-def top_towns_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_towns_monthly(spark: SparkSession, data: Data) -> DataFrame:
     """The monthly use of the six towns that use most."""
-    return summaries.top_towns_monthly(Estate(spark, data_dir).priced())
+    return summaries.top_towns_monthly(Estate.of(spark, data).priced())
 
 
-def building_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+def building_daily(spark: SparkSession, data: Data) -> DataFrame:
     """Each building's use per day, with its floor area."""
-    return Estate(spark, data_dir).building_days()
+    return Estate.of(spark, data).building_days()
 
 
-def area_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_fit(spark: SparkSession, data: Data) -> DataFrame:
     """The line of a building's daily use on its floor area."""
-    return regression.area_fit(Estate(spark, data_dir).building_days())
+    return regression.area_fit(Estate.of(spark, data).building_days())
 
 
-def area_daily_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
+def area_daily_histograms(spark: SparkSession, data: Data) -> DataFrame:
     """Histograms of floor area and daily use, for the margins of the area chart."""
-    return distributions.area_daily_histograms(Estate(spark, data_dir).building_days())
+    return distributions.area_daily_histograms(Estate.of(spark, data).building_days())
 
 
-def chart_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def chart_exports(spark: SparkSession, data: Data) -> DataFrame:
     """All fourteen chart tables stored, each with its row count."""
-    estate = Estate(spark, data_dir)
-    hourly, weather = estate.staged_hourly_and_weather()
-    enriched = enrichment.join_weather(estate.priced(hourly), weather)
-    return analysis.chart_exports(enriched, estate.scratch_outputs())
+    estate = Estate.of(spark, data)
+    return analysis.chart_exports(estate.enriched(), estate.scratch_outputs())

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metermill.jobs import analysis
 from metermill.operators import costs, summaries
-from metermill.plans.estate import Estate
+from metermill.plans.estate import Data, Estate
 
 TEN_LARGEST_TOTALS = f"""
     WITH largest AS (
@@ -19,74 +19,74 @@ TEN_LARGEST_TOTALS = f"""
 """
 
 
-def town_type_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def town_type_totals(spark: SparkSession, data: Data) -> DataFrame:
     """Each town's use by building type and energy, stored and offered as a SQL view."""
-    estate = Estate(spark, data_dir)
+    estate = Estate.of(spark, data)
     return analysis.town_type_totals(estate.hourly(), estate.buildings(), estate.scratch_outputs())
 
 
-def top_totals_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_totals_sql(spark: SparkSession, data: Data) -> DataFrame:
     """The ten largest town totals, asked of their view in SQL."""
-    town_type_totals(spark, data_dir)
+    town_type_totals(spark, data)
     return spark.sql(TEN_LARGEST_TOTALS)
 
 
-def segment_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def segment_stats(spark: SparkSession, data: Data) -> DataFrame:
     """Mean use, total use and total cost per energy, building type and town."""
-    return summaries.segment_stats(Estate(spark, data_dir).priced())
+    return summaries.segment_stats(Estate.of(spark, data).priced())
 
 
-def building_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def building_totals(spark: SparkSession, data: Data) -> DataFrame:
     """Every building's use over the whole period."""
-    return summaries.building_totals(Estate(spark, data_dir).priced())
+    return summaries.building_totals(Estate.of(spark, data).priced())
 
 
-def extreme_consumers(spark: SparkSession, data_dir: str) -> DataFrame:
+def extreme_consumers(spark: SparkSession, data: Data) -> DataFrame:
     """The ten buildings that use most and the ten that use least."""
-    return summaries.extreme_consumers(Estate(spark, data_dir).priced())
+    return summaries.extreme_consumers(Estate.of(spark, data).priced())
 
 
-def rating_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_totals(spark: SparkSession, data: Data) -> DataFrame:
     """How total use divides among the energy ratings."""
-    return summaries.rating_totals(Estate(spark, data_dir).priced())
+    return summaries.rating_totals(Estate.of(spark, data).priced())
 
 
-def rating_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_comparison(spark: SparkSession, data: Data) -> DataFrame:
     """Each rating's actual use per square metre beside its theoretical value."""
-    return summaries.rating_comparison(Estate(spark, data_dir).priced())
+    return summaries.rating_comparison(Estate.of(spark, data).priced())
 
 
-def monthly_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_trend(spark: SparkSession, data: Data) -> DataFrame:
     """Total use of all buildings, month by month."""
-    return summaries.monthly_trend(Estate(spark, data_dir).priced())
+    return summaries.monthly_trend(Estate.of(spark, data).priced())
 
 
-def town_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+def town_monthly(spark: SparkSession, data: Data) -> DataFrame:
     """Every town's use, month by month."""
-    return summaries.town_monthly(Estate(spark, data_dir).priced())
+    return summaries.town_monthly(Estate.of(spark, data).priced())
 
 
-def seasonal_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def seasonal_means(spark: SparkSession, data: Data) -> DataFrame:
     """Mean hourly use in each season."""
-    return summaries.seasonal_means(Estate(spark, data_dir).with_weather())
+    return summaries.seasonal_means(Estate.of(spark, data).with_weather())
 
 
-def descriptive_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+def descriptive_exports(spark: SparkSession, data: Data) -> DataFrame:
     """Six summaries exported as CSV, each with its row count and control total."""
-    estate = Estate(spark, data_dir)
+    estate = Estate.of(spark, data)
     return analysis.descriptive_exports(estate.staged_priced(), estate.scratch_outputs())
 
 
-def cost_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+def cost_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Each building's daily, monthly, yearly and total cost, and the cost of them all."""
-    return costs.cost_rollup(Estate(spark, data_dir).priced())
+    return costs.cost_rollup(Estate.of(spark, data).priced())
 
 
-def town_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+def town_comparison(spark: SparkSession, data: Data) -> DataFrame:
     """All towns ranked by cost and by use per square metre."""
-    return costs.town_comparison(Estate(spark, data_dir).priced())
+    return costs.town_comparison(Estate.of(spark, data).priced())
 
 
-def off_hours_use(spark: SparkSession, data_dir: str) -> DataFrame:
+def off_hours_use(spark: SparkSession, data: Data) -> DataFrame:
     """What each meter uses and costs at night and on weekends."""
-    return costs.off_hours_use(Estate(spark, data_dir).priced())
+    return costs.off_hours_use(Estate.of(spark, data).priced())

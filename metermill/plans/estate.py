@@ -1,21 +1,29 @@
 """The raw tables of a data folder together with the tables that follow from them."""
 
+from __future__ import annotations
+
 from pyspark.sql import DataFrame, SparkSession
 
 from metermill.jobs.concurrency import side_by_side
-from metermill.jobs.outputs import Outputs
+from metermill.jobs.outputs import Outputs, StoredTables
 from metermill.operators import enrichment, readings, summaries, weather
 from metermill.session import with_defaults
 from metermill.sources.inputs import Inputs
 from metermill.sources.scratch import scratch_folder, staged
+from metermill.sources.storage import Location
 
 
 class Estate(Inputs):
-    """Lazy stages of the data, so that a plan pays only for the stage that it needs."""
+    """Stages of the data, derived from the raw tables. A plan pays only for the one it needs."""
 
     def __init__(self, spark: SparkSession, data_dir: str):
         super().__init__(with_defaults(spark), data_dir)
 
+    @staticmethod
+    def of(spark: SparkSession, data: Data) -> Estate:
+        """The estate of a data folder, or ``data`` itself if it already is one."""
+        return data if isinstance(data, Estate) else Estate(spark, data)
+
     def clean_readings(self) -> DataFrame:
         """Valid readings without repeats."""
         return readings.clean_readings(self.readings())
@@ -29,29 +37,34 @@ class Estate(Inputs):
         return weather.clean_weather(self.observations())
 
     def staged_hourly_and_weather(self) -> tuple[DataFrame, DataFrame]:
-        """Both inputs of enrichment as scratch tables, for plans that read them several times."""
+        """Both inputs of enrichment, in a form that is cheap to read several times."""
         steps = {
             "hourly": lambda: staged(self.hourly(), "hourly"),
             "weather": lambda: staged(self.clean_weather(), "weather"),
         }
         return tuple(side_by_side(self.spark, steps).values())
 
-    def priced(self, hourly: DataFrame | None = None) -> DataFrame:
-        """The enriched rows without weather, from the given hourly rows or the raw export."""
-        hourly = self.hourly() if hourly is None else hourly
-        return enrichment.price_readings(hourly, self.buildings(), self.tariffs())
+    def priced(self) -> DataFrame:
+        """The enriched rows, for one pass that needs no weather."""
+        return enrichment.price_readings(self.hourly(), self.buildings(), self.tariffs())
 
     def staged_priced(self) -> DataFrame:
-        """``priced`` over a scratch copy of the hourly rows, for plans that take several passes."""
-        return self.priced(staged(self.hourly(), "hourly"))
+        """The enriched rows, for several passes that need no weather."""
+        hourly = staged(self.hourly(), "hourly")
+        return enrichment.price_readings(hourly, self.buildings(), self.tariffs())
 
     def with_weather(self) -> DataFrame:
-        """The enriched rows with their weather."""
+        """The enriched rows, for one pass that needs their weather."""
         return enrichment.join_weather(self.priced(), self.clean_weather())
 
+    def enriched(self) -> DataFrame:
+        """The enriched rows with all their columns, for any number of passes."""
+        hourly, clean = self.staged_hourly_and_weather()
+        return enrichment.enrich(hourly, self.buildings(), clean, self.tariffs())
+
     def features(self) -> DataFrame:
         """One row per building and hour."""
-        return enrichment.building_hour_features(self.with_weather())
+        return enrichment.building_hour_features(self.priced(), self.clean_weather())
 
     def building_days(self) -> DataFrame:
         """One row per building and day."""
@@ -64,3 +77,32 @@ class Estate(Inputs):
     def scratch_outputs(self) -> Outputs:
         """An output folder that lasts as long as the application."""
         return Outputs(scratch_folder(self.spark, "outputs"))
+
+
+class StoredEstate(Estate):
+    """An estate whose hourly, weather and enriched tables are those that a batch run stored."""
+
+    def __init__(self, spark: SparkSession, data_dir: str, output_dir: str):
+        super().__init__(spark, data_dir)
+        self._stored = StoredTables(Outputs(Location(spark, str(output_dir))))
+
+    def hourly(self) -> DataFrame:
+        return self._stored.hourly
+
+    def clean_weather(self) -> DataFrame:
+        return self._stored.weather
+
+    def staged_hourly_and_weather(self) -> tuple[DataFrame, DataFrame]:
+        return self._stored.hourly, self._stored.weather
+
+    def enriched(self) -> DataFrame:
+        return self._stored.enriched
+
+    priced = staged_priced = with_weather = enriched
+
+    def features(self) -> DataFrame:
+        return enrichment.building_hour_features(self._stored.enriched)
+
+
+# What a plan runs on: the path of a folder of raw tables, or an estate.
+Data = str | Estate

@@ -3,78 +3,81 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from metermill.jobs import analysis
-from metermill.operators import actions, anomalies, audits, enrichment
-from metermill.plans.estate import Estate
+from metermill.operators import actions, anomalies, audits
+from metermill.plans.estate import Data, Estate
 from metermill.sources.scratch import staged
 
 
-def anomaly_log(spark: SparkSession, data_dir: str) -> DataFrame:
+def anomaly_log(spark: SparkSession, data: Data) -> DataFrame:
     """Every hour that is a spike, very low or far above its rating, also exported as CSV."""
-    estate = Estate(spark, data_dir)
-    hourly, weather = estate.staged_hourly_and_weather()
-    enriched = enrichment.enrich(hourly, estate.buildings(), weather, estate.tariffs())
+    estate = Estate.of(spark, data)
     figures = ("consumption", "cost", "per_m2", "zscore", "rating_gap")
-    return analysis.anomaly_log(enriched, estate.scratch_outputs()).select(
+    return analysis.anomaly_log(estate.enriched(), estate.scratch_outputs()).select(
         *anomalies.ENRICHED_KEY, "anomaly_type", "building_name", "town", *figures
     )
 
 
-def consumption_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumption_spikes(spark: SparkSession, data: Data) -> DataFrame:
     """Hours more than three standard deviations from their building's mean."""
-    return anomalies.consumption_spikes(Estate(spark, data_dir).priced())
+    return anomalies.consumption_spikes(Estate.of(spark, data).staged_priced())
 
 
-def under_consumption(spark: SparkSession, data_dir: str) -> DataFrame:
+def meter_spikes(spark: SparkSession, data: Data) -> DataFrame:
+    """Hours more than three standard deviations from the mean of their own meter."""
+    return anomalies.meter_spikes(Estate.of(spark, data).staged_priced())
+
+
+def under_consumption(spark: SparkSession, data: Data) -> DataFrame:
     """Hours more than two standard deviations below their building's mean."""
-    return anomalies.under_consumption(Estate(spark, data_dir).priced())
+    return anomalies.under_consumption(Estate.of(spark, data).staged_priced())
 
 
-def closure_periods(spark: SparkSession, data_dir: str) -> DataFrame:
+def closure_periods(spark: SparkSession, data: Data) -> DataFrame:
     """Runs of suspiciously low hours, which may be undeclared closures."""
-    return anomalies.closure_periods(Estate(spark, data_dir).priced())
+    return anomalies.closure_periods(Estate.of(spark, data).staged_priced())
 
 
-def peer_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_medians(spark: SparkSession, data: Data) -> DataFrame:
     """The exact median energy intensity of each building type."""
-    return anomalies.peer_medians(Estate(spark, data_dir).intensities())
+    return anomalies.peer_medians(Estate.of(spark, data).intensities())
 
 
-def peer_median_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def peer_median_approx(spark: SparkSession, data: Data) -> DataFrame:
     """The median energy intensity of each building type, from a sketch."""
-    return anomalies.peer_medians(Estate(spark, data_dir).intensities(), exact=False)
+    return anomalies.peer_medians(Estate.of(spark, data).intensities(), exact=False)
 
 
-def above_peer_median(spark: SparkSession, data_dir: str) -> DataFrame:
+def above_peer_median(spark: SparkSession, data: Data) -> DataFrame:
     """Hours whose use per square metre is over three times their building type's median."""
-    intensities = staged(Estate(spark, data_dir).intensities(), "intensities")
+    intensities = staged(Estate.of(spark, data).intensities(), "intensities")
     return anomalies.above_peer_median(intensities)
 
 
-def clipped_meter_baselines(spark: SparkSession, data_dir: str) -> DataFrame:
+def clipped_meter_baselines(spark: SparkSession, data: Data) -> DataFrame:
     """Each meter's normal level and spread once its spikes are set aside."""
-    return anomalies.clipped_baselines(Estate(spark, data_dir).hourly())
+    return anomalies.clipped_baselines(Estate.of(spark, data).hourly())
 
 
-def rating_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
+def rating_mismatch(spark: SparkSession, data: Data) -> DataFrame:
     """Buildings whose use per square metre lies far above their rating."""
-    return audits.rating_mismatch(Estate(spark, data_dir).priced())
+    return audits.rating_mismatch(Estate.of(spark, data).priced())
 
 
-def annual_rating_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def annual_rating_check(spark: SparkSession, data: Data) -> DataFrame:
     """Each building's yearly kWh per square metre against its rating, and the saving at stake."""
-    return audits.annual_rating_check(Estate(spark, data_dir).priced())
+    return audits.annual_rating_check(Estate.of(spark, data).priced())
 
 
-def audit_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_scorecard(spark: SparkSession, data: Data) -> DataFrame:
     """Every building's spikes, intensity, cost and rating gap, with an audit priority."""
-    return audits.audit_scorecard(Estate(spark, data_dir).priced())
+    return audits.audit_scorecard(Estate.of(spark, data).staged_priced())
 
 
-def audit_shortlist(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_shortlist(spark: SparkSession, data: Data) -> DataFrame:
     """The ordered list of buildings that need an energy audit."""
-    return audits.audit_shortlist(audit_scorecard(spark, data_dir))
+    return audits.audit_shortlist(audit_scorecard(spark, data))
 
 
-def renovation_action_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+def renovation_action_plan(spark: SparkSession, data: Data) -> DataFrame:
     """Immediate, short-term and renovation actions for each building, most urgent first."""
-    return actions.action_plan(Estate(spark, data_dir).priced())
+    return actions.action_plan(Estate.of(spark, data).staged_priced())

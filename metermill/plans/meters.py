@@ -5,76 +5,76 @@ from pyspark.sql import DataFrame, SparkSession
 from metermill.jobs import preparation
 from metermill.jobs.hourly_store import HourlyStore
 from metermill.operators import quality, readings, runs
-from metermill.plans.estate import Estate
+from metermill.plans.estate import Data, Estate
 
 
-def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def parse_readings(spark: SparkSession, data: Data) -> DataFrame:
     """Every raw reading with a typed time and value, and why it would be rejected."""
-    return readings.parse_readings(Estate(spark, data_dir).readings())
+    return readings.parse_readings(Estate.of(spark, data).readings())
 
 
-def clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_readings(spark: SparkSession, data: Data) -> DataFrame:
     """Valid readings, one per building, time and energy."""
-    return Estate(spark, data_dir).clean_readings()
+    return Estate.of(spark, data).clean_readings()
 
 
-def clean_reading_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_reading_checks(spark: SparkSession, data: Data) -> DataFrame:
     """The checks that clean readings must pass before they are averaged and published."""
-    return quality.check_clean_readings(Estate(spark, data_dir).clean_readings())
+    return quality.check_clean_readings(Estate.of(spark, data).clean_readings())
 
 
-def cleaning_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+def cleaning_funnel(spark: SparkSession, data: Data) -> DataFrame:
     """What became of the raw readings: rejected and why, dropped as repeats, or kept."""
-    return readings.cleaning_funnel(readings.tally_readings(Estate(spark, data_dir).readings()))
+    return readings.cleaning_funnel(readings.tally_readings(Estate.of(spark, data).readings()))
 
 
-def duplicate_reading_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_reading_keys(spark: SparkSession, data: Data) -> DataFrame:
     """Readings delivered more than once, and whether their copies disagree."""
-    return readings.duplicate_reading_keys(Estate(spark, data_dir).readings())
+    return readings.duplicate_reading_keys(Estate.of(spark, data).readings())
 
 
-def date_order_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+def date_order_impact(spark: SparkSession, data: Data) -> DataFrame:
     """How monthly figures move when slash dates are read as the meters write them."""
-    return readings.date_order_impact(Estate(spark, data_dir).readings())
+    return readings.date_order_impact(Estate.of(spark, data).readings())
 
 
-def hourly_store(spark: SparkSession, data_dir: str) -> DataFrame:
+def hourly_store(spark: SparkSession, data: Data) -> DataFrame:
     """Hourly means, checked, stored by date and energy, and read back."""
-    estate = Estate(spark, data_dir)
+    estate = Estate.of(spark, data)
     return preparation.build_hourly_store(estate.readings(), estate.scratch_outputs())
 
 
-def daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_means(spark: SparkSession, data: Data) -> DataFrame:
     """Mean consumption per meter and day."""
-    return readings.daily_means(Estate(spark, data_dir).clean_readings())
+    return readings.daily_means(Estate.of(spark, data).clean_readings())
 
 
-def monthly_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def monthly_stats(spark: SparkSession, data: Data) -> DataFrame:
     """Monthly mean, extremes and number of readings per meter, with its town."""
-    estate = Estate(spark, data_dir)
+    estate = Estate.of(spark, data)
     return readings.monthly_stats(estate.clean_readings(), estate.buildings())
 
 
-def meter_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+def meter_outages(spark: SparkSession, data: Data) -> DataFrame:
     """The periods in which a meter delivered no usable reading."""
-    return runs.meter_outages(Estate(spark, data_dir).hourly())
+    return runs.meter_outages(Estate.of(spark, data).hourly())
 
 
-def unknown_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
+def unknown_buildings(spark: SparkSession, data: Data) -> DataFrame:
     """The ids that send readings but are missing from the register."""
-    estate = Estate(spark, data_dir)
+    estate = Estate.of(spark, data)
     return quality.unknown_buildings(estate.hourly(), estate.buildings())
 
 
-def ingest_reading_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def ingest_reading_csv(spark: SparkSession, data: Data) -> DataFrame:
     """Every delivered line with its status; sound records are stored, the rest quarantined."""
-    estate = Estate(spark, data_dir)
+    estate = Estate.of(spark, data)
     return preparation.ingest_delivery(estate.late_lines(), estate.scratch_outputs())
 
 
-def merge_late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def merge_late_readings(spark: SparkSession, data: Data) -> DataFrame:
     """The hourly rows that change when the late delivery is merged into a fresh store."""
-    estate = Estate(spark, data_dir)
+    estate = Estate.of(spark, data)
     outputs = estate.scratch_outputs()
     HourlyStore(outputs.hourly_store).build(estate.readings())
     return preparation.merge_delivery(estate.late_lines(), outputs)

@@ -6,78 +6,78 @@ from metermill.domain import WEATHER_BOUNDS, WEATHER_MEASURES
 from metermill.jobs import preparation
 from metermill.operators import profiling
 from metermill.operators.frames import tagged_union
-from metermill.plans.estate import Estate
+from metermill.plans.estate import Data, Estate
 
 
-def audit_raw_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_raw_readings(spark: SparkSession, data: Data) -> DataFrame:
     """How many rows of the meter export show each kind of defect, written as a report."""
-    estate = Estate(spark, data_dir)
+    estate = Estate.of(spark, data)
     return preparation.audit_raw_readings(estate.readings(), estate.scratch_outputs())
 
 
-def source_schema_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+def source_schema_profile(spark: SparkSession, data: Data) -> DataFrame:
     """The shape of both exports, and the values that keep each column from having a type."""
-    estate = Estate(spark, data_dir)
+    estate = Estate.of(spark, data)
     return _per_export(
         profiling.text_column_profile(estate.readings()),
         profiling.text_column_profile(estate.observations()),
     )
 
 
-def timestamp_format_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def timestamp_format_counts(spark: SparkSession, data: Data) -> DataFrame:
     """How often each export uses each spelling of a time."""
-    estate = Estate(spark, data_dir)
+    estate = Estate.of(spark, data)
     return _per_export(
         profiling.time_format_counts(estate.readings()),
         profiling.time_format_counts(estate.observations(), padded=False),
     )
 
 
-def non_numeric_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+def non_numeric_tokens(spark: SparkSession, data: Data) -> DataFrame:
     """The texts that stand where a consumption or a temperature should."""
-    estate = Estate(spark, data_dir)
+    estate = Estate.of(spark, data)
     tables = {"consumption": estate.readings(), "temperature_c": estate.observations()}
     tokens = {name: profiling.non_numeric_tokens(raw, name) for name, raw in tables.items()}
     return tagged_union(tokens, "column_name")
 
 
-def decimal_commas(spark: SparkSession, data_dir: str) -> DataFrame:
+def decimal_commas(spark: SparkSession, data: Data) -> DataFrame:
     """How much of each raw measure has a comma, and would be lost to a plain cast."""
-    estate = Estate(spark, data_dir)
+    estate = Estate.of(spark, data)
     return _per_export(
         profiling.decimal_commas(estate.readings(), ["consumption"]),
         profiling.decimal_commas(estate.observations(), WEATHER_MEASURES),
     )
 
 
-def range_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+def range_violations(spark: SparkSession, data: Data) -> DataFrame:
     """Physically impossible raw values per energy and weather measure."""
-    estate = Estate(spark, data_dir)
+    estate = Estate.of(spark, data)
     return _per_export(
         profiling.consumption_violations(estate.readings()),
         profiling.measure_violations(estate.observations(), WEATHER_BOUNDS),
     )
 
 
-def raw_energy_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_energy_stats(spark: SparkSession, data: Data) -> DataFrame:
     """Raw consumption per energy, outliers included, with its exact median."""
-    return profiling.raw_energy_stats(Estate(spark, data_dir).readings())
+    return profiling.raw_energy_stats(Estate.of(spark, data).readings())
 
 
-def raw_profile_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_profile_approx(spark: SparkSession, data: Data) -> DataFrame:
     """A quick monthly profile of the export from sketches."""
-    return profiling.approximate_profile(Estate(spark, data_dir).readings())
+    return profiling.approximate_profile(Estate.of(spark, data).readings())
 
 
-def reading_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+def reading_counts(spark: SparkSession, data: Data) -> DataFrame:
     """Buildings ranked by the number of raw readings that they sent."""
-    estate = Estate(spark, data_dir)
+    estate = Estate.of(spark, data)
     return profiling.reading_counts(estate.readings(), estate.buildings())
 
 
-def weather_describe(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_describe(spark: SparkSession, data: Data) -> DataFrame:
     """The distribution of raw temperature and humidity, impossible values included."""
-    observations = Estate(spark, data_dir).observations()
+    observations = Estate.of(spark, data).observations()
     return profiling.describe_text_columns(observations, ["temperature_c", "humidity_pct"])
 
 

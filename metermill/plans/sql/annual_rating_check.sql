@@ -16,7 +16,8 @@ SELECT building_id, rating, sum(hourly) * 8760 / area_m2 AS yearly_kwh_m2,
         ELSE 'G'
     END AS implied_rating,
     yearly_kwh_m2 - rating_value AS rating_gap, coalesce(rating_gap > 50, false) AS mismatch,
-    area_m2 * greatest(yearly_kwh_m2 - CASE rating WHEN 'A' THEN 50 WHEN 'B' THEN 90 ELSE 150 END, 0)
+    area_m2 * greatest(yearly_kwh_m2 - CASE rating WHEN 'A' THEN 50 WHEN 'B' THEN 90 ELSE 150 END,
+        0)
         AS yearly_savings_kwh
 FROM meters
 GROUP BY building_id, rating, rating_value, area_m2

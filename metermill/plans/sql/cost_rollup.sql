@@ -9,7 +9,8 @@ SELECT
     END AS grain,
     building_id, cost_year, cost_month, cost_date, sum(cost_units) / 1000 AS total_cost
 FROM (
-    SELECT building_id, year(reading_date)::INT AS cost_year, month(reading_date)::INT AS cost_month,
+    SELECT building_id, year(reading_date)::INT AS cost_year,
+        month(reading_date)::INT AS cost_month,
         reading_date AS cost_date, cost_units
     FROM enriched_units
 )

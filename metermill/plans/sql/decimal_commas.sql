@@ -8,7 +8,8 @@ WITH measures AS (
     SELECT 'consumption' AS column_name, consumption AS text FROM meter_readings
     UNION ALL
     SELECT column_name, text FROM weather_observations UNPIVOT INCLUDE NULLS (
-        text FOR column_name IN (temperature_c, humidity_pct, radiation_wm2, wind_kmh, precipitation_mm)
+        text FOR column_name IN (temperature_c, humidity_pct, radiation_wm2, wind_kmh,
+            precipitation_mm)
     )
 )
 SELECT table_name, column_name, count(*) FILTER (text LIKE '%,%') AS comma_rows,

@@ -8,7 +8,8 @@ WITH texts AS (
     SELECT unnest([temperature_c, humidity_pct, radiation_wm2, wind_kmh, precipitation_mm])
     FROM weather_observations
 ), pointed AS (
-    SELECT text, replace(regexp_replace(text, '^[[:space:]]+|[[:space:]]+$', '', 'g'), ',', '.') AS bare
+    SELECT text,
+        replace(regexp_replace(text, '^[[:space:]]+|[[:space:]]+$', '', 'g'), ',', '.') AS bare
     FROM texts
 )
 SELECT text, try_cast(bare AS DOUBLE) AS number

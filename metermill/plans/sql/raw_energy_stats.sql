@@ -12,7 +12,8 @@ WITH numbers AS (
 ), rounded AS (
     SELECT *, [
         sign(x) * ((abs(x) + 500000000000000000) // 1000000000000000000) / 100
-        FOR x IN [total // n, sorted[1], sorted[n], (sorted[(n + 1) // 2] + sorted[n // 2 + 1]) // 2]
+        FOR x IN [total // n, sorted[1], sorted[n],
+            (sorted[(n + 1) // 2] + sorted[n // 2 + 1]) // 2]
     ] AS figures
     FROM described
 )

@@ -3,7 +3,8 @@ WITH layout AS (
         unnest(['building_id', 'ts', 'energy', 'consumption', 'unit']) AS column_name
     UNION ALL
     SELECT 'weather_observations', unnest(range(1, 8))::INT, unnest([
-        'town', 'ts', 'temperature_c', 'humidity_pct', 'radiation_wm2', 'wind_kmh', 'precipitation_mm'
+        'town', 'ts', 'temperature_c', 'humidity_pct', 'radiation_wm2', 'wind_kmh',
+        'precipitation_mm'
     ])
 ), cells AS (
     SELECT 'meter_readings' AS table_name, unnest(range(1, 6))::INT AS column_no,

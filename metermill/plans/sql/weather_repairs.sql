@@ -2,13 +2,15 @@
 WITH cells AS (
     SELECT column_name, v, count(v) OVER (PARTITION BY town, column_name) AS known_in_town
     FROM usable_observations UNPIVOT INCLUDE NULLS (
-        v FOR column_name IN (temperature_c, humidity_pct, radiation_wm2, wind_kmh, precipitation_mm)
+        v FOR column_name IN (temperature_c, humidity_pct, radiation_wm2, wind_kmh,
+            precipitation_mm)
     )
 ), gaps AS (
     SELECT column_name, count(*) FILTER (v IS NULL AND known_in_town > 0) AS filled,
         count(*) FILTER (known_in_town = 0) AS left_null
     FROM (
-        SELECT unnest(['temperature_c', 'humidity_pct', 'radiation_wm2', 'wind_kmh', 'precipitation_mm'])
+        SELECT unnest(['temperature_c', 'humidity_pct', 'radiation_wm2', 'wind_kmh',
+            'precipitation_mm'])
             AS column_name
     ) LEFT JOIN cells USING (column_name)
     GROUP BY column_name

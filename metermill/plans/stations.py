@@ -5,41 +5,41 @@ from pyspark.sql import DataFrame, SparkSession
 from metermill.jobs import preparation
 from metermill.operators import quality, weather
 from metermill.operators.frames import tagged_union
-from metermill.plans.estate import Estate
+from metermill.plans.estate import Data, Estate
 from metermill.sources import csv_files
 from metermill.sources.scratch import scratch_folder
 
 
-def load_weather_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_weather_csv(spark: SparkSession, data: Data) -> DataFrame:
     """The reports exported as CSV files and loaded again with typed measures."""
     folder = scratch_folder(spark, "weather-export") / "reports.csv"
-    csv_files.write_csv(Estate(spark, data_dir).observations(), folder)
+    csv_files.write_csv(Estate.of(spark, data).observations(), folder)
     return csv_files.load_weather_csv(folder, multiline=True)
 
 
-def clean_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_weather(spark: SparkSession, data: Data) -> DataFrame:
     """One filled row per town and hour, written as CSV and read back."""
-    estate = Estate(spark, data_dir)
+    estate = Estate.of(spark, data)
     return preparation.clean_weather(estate.observations(), estate.scratch_outputs())
 
 
-def weather_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_repairs(spark: SparkSession, data: Data) -> DataFrame:
     """How many reports cleaning drops, and how many values it corrects, fills or leaves null."""
-    return weather.repair_counts(Estate(spark, data_dir).observations())
+    return weather.repair_counts(Estate.of(spark, data).observations())
 
 
-def resample_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+def resample_weather(spark: SparkSession, data: Data) -> DataFrame:
     """Hourly means and hourly rainfall from reports of any frequency."""
-    return weather.resample_weather(Estate(spark, data_dir).observations())
+    return weather.resample_weather(Estate.of(spark, data).observations())
 
 
-def weather_gap_fill(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_gap_fill(spark: SparkSession, data: Data) -> DataFrame:
     """The clean weather with the hours of short outages restored."""
-    return weather.fill_short_outages(Estate(spark, data_dir).clean_weather())
+    return weather.fill_short_outages(Estate.of(spark, data).clean_weather())
 
 
-def weather_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+def weather_completeness(spark: SparkSession, data: Data) -> DataFrame:
     """How complete each weather column is before and after cleaning."""
-    estate = Estate(spark, data_dir)
+    estate = Estate.of(spark, data)
     raw, clean = map(quality.completeness, (estate.observations(), estate.clean_weather()))
     return tagged_union({"raw": raw, "clean": clean}, "stage")

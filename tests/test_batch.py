@@ -12,6 +12,7 @@ from metermill.jobs.outputs import Outputs
 from metermill.operators.correlation import VARIABLES
 from metermill.operators.enrichment import ENRICHED_COLUMNS
 from metermill.plans.catalog import PLANS
+from metermill.plans.estate import StoredEstate
 from metermill.sources.csv_files import read_csv, write_csv
 from metermill.sources.inputs import Inputs
 from metermill.sources.parquet_files import read_parquet
@@ -39,12 +40,12 @@ def interrupted_run(spark, csv_dir, tmp_path_factory) -> tuple[Outputs, list[str
     started = []
 
     def watched(name, job):
-        def run(shared):
+        def run(*shared):
             started.append(name)
             if started.count(name) == 1 and name == "enrich_readings":
                 (outputs.enriched / "part-00000.parquet").write_text("half a file")
                 raise ConnectionError("the cluster went away")
-            return job(shared)
+            return job(*shared)
 
         return run
 
@@ -140,6 +141,14 @@ def test_stored_tables_can_be_queried_in_sql(spark, outputs, expected, capsys):
     assert f"rows: {expected['enrich_readings'].num_rows}" in capsys.readouterr().out
 
 
+@pytest.mark.parametrize(
+    "name", ["meter_outages", "weather_gap_fill", "box_stats", "audit_shortlist", "weather_effects"]
+)
+def test_questions_can_be_answered_without_the_raw_tables(spark, outputs, folder, expected, name):
+    estate = StoredEstate(spark, folder.path, outputs.folder.path)
+    assert_same_rows(PLANS[name](spark, estate), expected[name])
+
+
 def test_a_named_question_can_be_saved(spark, csv_dir, folder, expected):
     target = folder / "trend"
     command = ["query", "monthly_trend", "--data", csv_dir, "--save", target.path]
