@@ -13,6 +13,7 @@ from metermill.operators.anomalies import LOW_Z, SPIKE_Z, TOLERATED_GAP, add_zsc
 from metermill.operators.audits import TOLERATED_SPIKES
 from metermill.operators.frames import named_struct
 from metermill.operators.ordering import number_rows
+from metermill.operators.readings import METER
 
 PRIORITIES = ("high", "medium", "low")
 POOR_RATINGS = ("E", "F", "G")
@@ -23,6 +24,8 @@ MIN_CREDIBLE_AREA_M2 = 10
 TOLERATED_LOW_HOURS = 24
 # What an idle building should use per hour, as a share of what it uses when open.
 IDLE_SHARE_GOAL = 0.5
+# The share of a building's yearly cost that a change of habits must save to be worth proposing.
+MIN_SAVING_SHARE = 0.05
 
 
 class _Rule(NamedTuple):
@@ -36,11 +39,12 @@ class _Rule(NamedTuple):
 def action_plan(enriched: DataFrame) -> DataFrame:
     """One row per building and recommended action, with its reason and, if known, its saving.
 
-    A building's ``priority`` is high if it both spikes repeatedly and uses more than its rating
-    allows, medium if there is anything else to do, and otherwise low, with the single action
-    ``keep_monitoring``. ``sort_position`` runs by priority, then from the costliest building
-    down, and within a building from immediate actions to renovation. Money is in euros per year,
-    extrapolated from the metered hours. Savings of different horizons overlap and do not add up.
+    A building's ``priority`` is high if it both spikes repeatedly and uses far more than its rating
+    allows, medium if it uses that much or needs any immediate action, and otherwise low. One with
+    nothing to do gets the single action ``keep_monitoring``. ``sort_position`` runs by priority,
+    then from the costliest building down, and within a building from immediate actions to
+    renovation. Money is in euros per year, extrapolated from the metered hours. Savings of
+    different horizons overlap and do not add up.
     """
     overuse = F.col("rating_gap") > TOLERATED_GAP
     spiky = F.col("spikes") > TOLERATED_SPIKES
@@ -48,7 +52,8 @@ def action_plan(enriched: DataFrame) -> DataFrame:
     needed = F.array_compact(F.array(*(_step(number, rule) for number, rule in enumerate(rules))))
     monitor = _Rule("none", "keep_monitoring", F.lit(True), F.lit("no indicator stands out"))
     has_work = F.size("steps") > 0
-    urgency = F.when(overuse & spiky, 0).when(has_work, 1).otherwise(2)
+    pressing = F.array_contains("steps.horizon", "immediate")
+    urgency = F.when(overuse & spiky, 0).when(overuse | pressing, 1).otherwise(2)
     steps = (
         _evidence(enriched)
         .withColumn("steps", needed)
@@ -75,6 +80,7 @@ def action_plan(enriched: DataFrame) -> DataFrame:
 
 def _rules(overuse: Column, spiky: Column) -> list[_Rule]:
     rating, use, gap = F.col("rating"), F.col("yearly_kwh_m2"), F.col("rating_gap")
+    worthwhile = MIN_SAVING_SHARE * F.col("yearly_cost")
 
     def worth(kwh_m2: Column) -> Column:
         return F.col("kwh_cost") * F.try_divide(kwh_m2, use)
@@ -102,14 +108,14 @@ def _rules(overuse: Column, spiky: Column) -> list[_Rule]:
         _Rule(
             "short_term",
             "adjust_heating_hours",
-            F.col("idle_gas_cost") > 0,
+            F.col("idle_gas_cost") > worthwhile,
             F.lit("gas use stays high at night and on weekends"),
             F.col("idle_gas_cost"),
         ),
         _Rule(
             "short_term",
             "cut_standby_use",
-            F.col("idle_electricity_cost") > 0,
+            F.col("idle_electricity_cost") > worthwhile,
             F.lit("electricity use stays high at night and on weekends"),
             F.col("idle_electricity_cost"),
         ),
@@ -150,7 +156,7 @@ def _evidence(enriched: DataFrame) -> DataFrame:
     above_usual = F.when(spike, F.col("consumption") - F.col("building_mean")) * F.col("unit_price")
     idle_excess = COST.sum(off) - IDLE_SHARE_GOAL * COST.mean(~off) * F.count_if(off)
     meters = (
-        add_zscore(enriched, by=["building_id", "energy"])
+        add_zscore(enriched, by=METER)
         .groupBy(*building, "energy")
         .agg(
             F.count_if(spike).alias("spikes"),

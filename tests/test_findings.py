@@ -103,9 +103,9 @@ def test_the_action_plan_puts_urgent_and_costly_buildings_first(spark):
     assert rows_of(plan, "sort_position", "building_id", "priority", "horizon", "action") == [
         (1, "spiky", "high", "immediate", "inspect_equipment"),
         (2, "spiky", "high", "renovation", "modernise_equipment"),
-        (3, "always_on", "medium", "short_term", "adjust_heating_hours"),
-        (4, "always_on", "medium", "renovation", "insulate"),
-        (5, "token", "medium", "immediate", "measure_floor_area"),
+        (3, "token", "medium", "immediate", "measure_floor_area"),
+        (4, "always_on", "low", "short_term", "adjust_heating_hours"),
+        (5, "always_on", "low", "renovation", "insulate"),
         (6, "sound", "low", "none", "keep_monitoring"),
     ]
     off_hours_per_year = week.count(0.2) / 168 * HOURS_PER_YEAR
