@@ -77,22 +77,22 @@ def clean_readings(raw: DataFrame, date_order: DateOrder = DateOrder.DAY_FIRST)
 
 
 def hourly_means(clean: DataFrame, *, with_count: bool = False) -> DataFrame:
-    """Mean consumption per meter, unit and hour, rounded half up to two decimals.
-
-    The shuffle is by building and day. That splits the busiest building into pieces of at most
-    86,400 readings per meter, and later groupings by building and hour or day reuse it.
-    """
-    hourly = (
-        clean.repartition("building_id", "reading_date")
-        .groupBy(*HOURLY_KEY)
-        .agg(
-            mean_half_up(F.col("consumption")).alias("consumption"),
-            F.count("*").alias("reading_count"),
-        )
+    """Mean consumption per meter, unit and hour, rounded half up to two decimals."""
+    hourly = clean.groupBy(*HOURLY_KEY).agg(
+        mean_half_up(F.col("consumption")).alias("consumption"),
+        F.count("*").alias("reading_count"),
     )
     return hourly if with_count else hourly.drop("reading_count")
 
 
+def by_building_and_day(clean: DataFrame) -> DataFrame:
+    """Shuffle once for ``hourly_means`` and for all later groupings by building and hour or day.
+
+    Even the busiest building is split into pieces of at most 86,400 readings per meter.
+    """
+    return clean.repartition("building_id", "reading_date")
+
+
 def daily_means(clean: DataFrame) -> DataFrame:
     """Mean consumption per meter, unit and day; every reading weighs the same."""
     return clean.groupBy("building_id", "energy", "unit", "reading_date").agg(

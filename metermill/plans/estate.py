@@ -30,7 +30,7 @@ class Estate(Inputs):
 
     def hourly(self) -> DataFrame:
         """The rows of the hourly store."""
-        return readings.hourly_means(self.clean_readings())
+        return readings.hourly_means(readings.by_building_and_day(self.clean_readings()))
 
     def clean_weather(self) -> DataFrame:
         """One filled weather row per town and hour."""

@@ -20,6 +20,16 @@ def write_parquet(rows: DataFrame, target: Location) -> DataFrame:
     return read_parquet(target, rows.schema)
 
 
+def arrange(rows: DataFrame, by: Sequence[str], then_by: Sequence[str]) -> DataFrame:
+    """Deal rows to tasks in ranges, ready for ``write_partitioned`` with the same ``by``.
+
+    A small partition then gets one file rather than one per task, and a large one is shared, along
+    ``then_by``, among as many tasks as its size calls for.
+    """
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(tasks, *by, *then_by)
+
+
 def write_partitioned(
     rows: DataFrame,
     target: Location,
@@ -28,15 +38,9 @@ def write_partitioned(
     sort_by: Sequence[str] = (),
     keep_other_partitions: bool = False,
 ) -> None:
-    """Write one folder per value of ``by``, replacing the table or only the folders written.
-
-    Rows are ranged over ``by`` and ``sort_by`` together: a small partition gets one file rather
-    than one per task, and a large one is shared among as many tasks as its size calls for.
-    """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    """Write one folder per value of ``by``, replacing the table or only the folders written."""
     (
-        rows.repartitionByRange(tasks, *by, *sort_by)
-        .sortWithinPartitions(*by, *sort_by)
+        rows.sortWithinPartitions(*by, *sort_by)
         .write.options(**MARK_COMPLETION)
         .option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
         .parquet(target.path, mode="overwrite", partitionBy=list(by))

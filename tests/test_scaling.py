@@ -89,7 +89,7 @@ def flood(spark) -> DataFrame:
 def test_one_building_is_cleaned_by_all_tasks(flood, spread_out):
     fields = {"building_id": "B", "energy": "gaz", "consumption": "1", "unit": "kWh"}
     raw = flood.withColumns({name: F.lit(text) for name, text in fields.items()})
-    hourly = readings.hourly_means(readings.clean_readings(raw))
+    hourly = readings.hourly_means(readings.by_building_and_day(readings.clean_readings(raw)))
     assert largest_share(hourly, F.spark_partition_id()) < 0.2
     assert re.search(r"Exchange hashpartitioning\(ts#.*\n.*partial_min", final_plan(hourly))
 

@@ -11,7 +11,7 @@ from metermill.operators.frames import small_table
 from metermill.sources import deliveries, schemas
 from metermill.sources.csv_files import read_csv, write_csv
 from metermill.sources.inputs import Inputs
-from metermill.sources.parquet_files import read_parquet, write_partitioned
+from metermill.sources.parquet_files import arrange, read_parquet, write_partitioned
 from metermill.sources.scratch import CHECKPOINT_SETTING, staged
 from tests.compare import assert_same_rows
 from tests.helpers import rows_of
@@ -55,7 +55,7 @@ def test_types_are_inferred_without_a_schema(folder):
 
 def test_a_hot_partition_is_written_by_several_tasks(spark, folder):
     rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, 0, id % 40) AS part")
-    write_partitioned(rows, folder, ["part"], sort_by=["id"])
+    write_partitioned(arrange(rows, ["part"], then_by=["id"]), folder, ["part"])
     assert_same_rows(read_parquet(folder, rows.schema), rows)
     assert len(list(Path(folder.path).glob("part=0/*.parquet"))) >= 3
     assert len(list(Path(folder.path).glob("*/*.parquet"))) < 40 + 8
