@@ -1,4 +1,7 @@
-"""The batch run and the other commands, driven through the command line on CSV inputs."""
+"""The batch run and the other commands, driven through the command line on CSV inputs.
+
+The broken lines, half-written files and outages are made up for these tests.
+"""
 
 import json
 from pathlib import Path

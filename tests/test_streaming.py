@@ -1,4 +1,7 @@
-"""Streaming jobs give the batch result whatever the arrival order, and survive being killed."""
+"""Streaming jobs give the batch result whatever the arrival order, and survive being killed.
+
+The readings and the half-written files are made up for these tests.
+"""
 
 from pathlib import Path
 
