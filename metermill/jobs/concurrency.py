@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -12,11 +13,12 @@ _MAX_ACTIONS = 6
 def side_by_side[T](spark: SparkSession, actions: Mapping[str, Callable[[], T]]) -> dict[str, T]:
     """The result of each action, so that one's narrow last stage does not idle the cluster.
 
-    The actions inherit the caller's job group. If one fails, its error is raised once all end.
+    The actions inherit the caller's job group and scratch scope. If one fails, its error is raised
+    once all end.
     """
     with ThreadPoolExecutor(_MAX_ACTIONS) as pool:
         started = {
-            name: pool.submit(inheritable_thread_target(spark)(action))
+            name: pool.submit(copy_context().run, inheritable_thread_target(spark)(action))
             for name, action in actions.items()
         }
         return {name: future.result() for name, future in started.items()}

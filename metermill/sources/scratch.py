@@ -1,38 +1,71 @@
 """Intermediate tables in the cluster's shared checkpoint folder.
 
 They outlive any executor, and unlike a cached DataFrame they tell the optimizer their true size.
+They last until the application ends, or until the end of the ``scratch_scope`` that made them.
 """
 
 import tempfile
 import uuid
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from metermill.sources.storage import Location
+from metermill.sources.storage import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_scope: ContextVar[list[TemporaryFolder] | None] = ContextVar("scratch", default=None)
 
-def scratch_folder(spark: SparkSession, label: str) -> Location:
-    """A new, empty folder that all executors can reach until the application ends."""
+
+def scratch_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    """A new, empty folder that all executors can reach."""
     root = Location(spark, _checkpoint_root(spark))
-    return root.new_temporary_folder(f"metermill-{label}-{uuid.uuid4().hex}")
+    folder = root.new_temporary_folder(f"metermill-{label}-{uuid.uuid4().hex}")
+    if (made := _made_in_scope.get()) is not None:
+        made.append(folder)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch tables made inside the block when it ends. None may be read later."""
+    made: list[TemporaryFolder] = []
+    outer = _made_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _made_in_scope.reset(outer)
+        for folder in made:
+            folder.remove()
 
 
-def staged(rows: DataFrame, label: str = "staged") -> DataFrame:
+def staged(
+    rows: DataFrame, label: str = "staged", options: Mapping[str, str] | None = None
+) -> DataFrame:
     """Compute ``rows`` now and return them from a scratch table, for use in several passes."""
-    spark = rows.sparkSession
+    return staged_result(rows.sparkSession, lambda: rows, label, options)
+
+
+def staged_result(
+    spark: SparkSession,
+    compute: Callable[[], DataFrame],
+    label: str = "staged",
+    options: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Stage what ``compute`` returns, and remove the scratch tables that it made on the way."""
     path = (scratch_folder(spark, label) / "rows").path
-    rows.write.parquet(path)
+    with scratch_scope():
+        rows = compute()
+        rows.write.options(**options or {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
 def _checkpoint_root(spark: SparkSession) -> str:
-    if configured := spark.conf.get(CHECKPOINT_SETTING, None):
-        return configured
     context = spark.sparkContext
-    if context.getCheckpointDir() is None:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="metermill-"))
-    return context.getCheckpointDir()
+    if shared := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return shared
+    if not context.master.startswith("local"):
+        raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
+    return tempfile.gettempdir()

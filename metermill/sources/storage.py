@@ -73,9 +73,9 @@ class Location:
         finally:
             stream.close()
 
-    def new_temporary_folder(self, name: str) -> Location:
+    def new_temporary_folder(self, name: str) -> TemporaryFolder:
         """Make a folder in this one that is removed again when the application ends."""
-        folder = self / name
+        folder = TemporaryFolder(self.spark, (self / name).path)
         if folder.exists():
             raise FileExistsError(folder.path)
         file_system, path = folder._resolve()
@@ -86,3 +86,13 @@ class Location:
     def _resolve(self):
         path = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class TemporaryFolder(Location):
+    """A folder that this application has made for itself, and so may remove."""
+
+    def remove(self) -> None:
+        """Remove the folder and all that it holds now."""
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
+        file_system.cancelDeleteOnExit(path)
