@@ -39,6 +39,12 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
+def distinct(values: np.ndarray) -> np.ndarray:
+    """The different values in ascending order. Sorting beats ``np.unique``'s hashing here."""
+    ascending = np.sort(values)
+    return ascending[changes(ascending)]
+
+
 def pack(values: np.ndarray) -> bytes:
     """Compress whole numbers from 0 up. Bytes of equal significance are put side by side."""
     narrow = values.astype(np.min_scalar_type(values.max(initial=0)))

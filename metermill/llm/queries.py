@@ -4,13 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from metermill.llm import (
+    backoff,
     decontamination,
     language_id,
     line_dedup,
     mixing,
+    neighbours,
     sharding,
     simhash,
+    substring_dedup,
     texts,
+    toxicity,
 )
 from metermill.llm.tables import stored
 from metermill.operators.ordering import number_rows
@@ -118,3 +122,44 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_dedup.apply_bitmaps(docs, bitmaps).select(
         "doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256")
     )
+
+
+def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten nearest of all embeddings to each one whose id is divisible by 100."""
+    vectors = table(spark, data_dir, "embeddings")
+    asked = vectors.where(F.col("vec_id") % 100 == 0)
+    found = neighbours.nearest(neighbours.build_forest(vectors), asked, k=10)
+    return found.withColumnRenamed("distance", "score")
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document is toxic, from a chain over the two labelled kinds of bad text."""
+    docs = table(spark, data_dir, "documents")
+    labels = table(spark, data_dir, "labels").select(
+        "doc_id", (~F.col("quality").cast("boolean")).alias("junk"), "toxic"
+    )
+    chances = toxicity.probabilities(toxicity.train_chain(docs, labels, ["junk", "toxic"]))
+    return docs.select("doc_id", chances.alias("chance")).select(
+        "doc_id",
+        (F.col("chance.toxic") > 0.5).alias("toxic"),
+        F.col("chance.toxic").alias("toxic_probability"),
+        F.col("chance.junk").alias("junk_probability"),
+    )
+
+
+def backoff_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the trigrams of all other documents predict each document."""
+    return backoff.score_documents(table(spark, data_dir, "documents"), order=3)
+
+
+def deduplicated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes each document loses to repeats of 200 or more, and a digest of the rest."""
+    docs = table(spark, data_dir, "documents")
+    spans = substring_dedup.repeated_spans(docs, min_bytes=200)
+    return substring_dedup.remove_spans(docs, spans).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )

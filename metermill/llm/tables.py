@@ -1,13 +1,13 @@
 """DataFrame steps that several corpus operators share."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metermill.session import temporary_defaults
-from metermill.sources.scratch import staged
+from metermill.sources.scratch import staged, staged_result
 
 MAX_BROADCAST_QUERY_BYTES = 32 * 2**20
 _INDEX_ROWS_PER_LANE = 8
@@ -32,6 +32,12 @@ def stored(rows: DataFrame, label: str, *, large_rows: bool = False) -> DataFram
         return staged(rows, label, LARGE_ROWS if large_rows else None)
 
 
+def stored_result(spark: SparkSession, compute: Callable[[], DataFrame], label: str) -> DataFrame:
+    """Store what ``compute`` returns, and free the tables and shuffles that it made on the way."""
+    with temporary_defaults(spark, _WHILE_STORING):
+        return staged_result(spark, compute, label)
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of partitions that the session deals a shuffle into."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
