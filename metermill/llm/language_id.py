@@ -2,7 +2,8 @@
 
 A profile lists the most frequent character n-grams, of one to three characters, by rank. A text
 gets the language from whose ranks its own are least out of place. Texts are lower-cased, and
-whatever is neither a letter nor a combining mark counts as one space.
+whatever is neither a letter nor a combining mark counts as one space, which may begin or end an
+n-gram.
 """
 
 import sys
@@ -146,6 +147,6 @@ def _count_in_halves(points: np.ndarray, start: int, stop: int) -> tuple[np.ndar
         return grams, np.bincount(place, counts).astype(np.int64)
     singles = points[start : stop + 2].astype(np.int64)
     pairs = singles[:-1] << _CODE_POINT_BITS | singles[1:]
-    triples = pairs[:-1] << _CODE_POINT_BITS | singles[2:]
+    triples = (pairs[:-1] << _CODE_POINT_BITS | singles[2:])[singles[1:-1] != _SPACE]
     letters = singles[:size][singles[:size] != _SPACE]
     return np.unique(np.concatenate([letters, pairs[:size], triples]), return_counts=True)
