@@ -42,7 +42,8 @@ def permuted_common_prefixes(symbols: np.ndarray, before: np.ndarray, stop: int)
     follow different symbols. Only these irreducible suffixes are compared.
     """
     left = np.roll(symbols, 1)
-    irreducible = np.flatnonzero((left != left[before]) | (left <= stop)).astype(np.int32)
+    reducible = (left == left[before]) & (left > stop) & (symbols > stop)
+    irreducible = np.flatnonzero(~reducible).astype(np.int32)
     match_ends = irreducible.copy()
     matching, here, there = np.arange(len(irreducible)), irreducible, before[irreducible]
     while len(matching):
