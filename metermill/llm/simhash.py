@@ -81,10 +81,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each group: that of its first document."""
     groups = near_duplicate_groups(docs, shingle_words=shingle_words, max_distance=max_distance)
-    firsts = stored(groups.where(F.col("doc") == F.col("first")).groupBy("doc").count(), "kept")
+    is_first = F.col("doc") == F.col("first")
+    unwanted = stored(groups.where(~is_first).select("doc").distinct(), "near-duplicates")
     keyed = docs.select(texts.document_key(), F.struct("*").alias("row"))
-    kept = keyed.join(broadcast_if_small(firsts), "doc", "left_semi")
-    if not firsts.where(F.col("count") > 1).isEmpty():
+    kept = keyed.join(broadcast_if_small(unwanted), "doc", "left_anti")
+    if not groups.where(is_first).groupBy("doc").count().where(F.col("count") > 1).isEmpty():
         kept = keep_first(kept, ["doc"], [F.to_json("row")])
     return kept.select("row.*")
 

@@ -81,7 +81,7 @@ def remove_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
             yield rows.drop_columns("text").append_column("kept", pa.array(kept, pa.binary()))
 
     keyed = docs.select(texts.document_key(), texts.text_bytes())
-    joined = keyed.join(broadcast_if_small(spans), "doc", "left").select(
+    joined = keyed.join(spans, "doc", "left").select(
         "doc.doc_id",
         F.length("text").cast("long").alias("n_bytes"),
         F.coalesce("spans", F.array()).alias("spans"),
@@ -148,7 +148,7 @@ def _shared_pieces(corpus: DataFrame, min_bytes: int, anchor_bytes: int) -> Data
     pieces = stored(corpus.mapInArrow(cut, _PIECE), "all-pieces")
     occurrences = F.sum(F.col("copies") + F.col("recurs").cast("long")).alias("occurrences")
     shared = pieces.groupBy("anchor").agg(occurrences).where(F.col("occurrences") > 1)
-    shared = broadcast_if_small(stored(shared.select("anchor"), "shared-anchors"))
+    shared = stored(shared.select("anchor"), "shared-anchors")
     return pieces.drop("recurs").join(shared, "anchor", "left_semi")
 
 
