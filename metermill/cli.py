@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from metermill.domain import DataQualityError
 from metermill.functions.parsing import DateOrder
-from metermill.jobs import analysis, batch, preparation
+from metermill.jobs import analysis, batch, preparation, restatement
+from metermill.jobs.enriched_table import EnrichedTable
 from metermill.jobs.hourly_store import HourlyStore
-from metermill.jobs.outputs import Outputs
+from metermill.jobs.outputs import Outputs, StoredTables
 from metermill.operators import anomalies, quality
 from metermill.plans.catalog import PLANS
 from metermill.plans.estate import Estate, StoredEstate
@@ -50,8 +51,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run the batch jobs, from the raw tables to the dashboard."""
-    inputs, outputs = Estate(spark, options.data), _outputs(spark, options)
-    run = batch.Batch(inputs, outputs, options.strict, options.date_order)
+    inputs, outputs = _estate(spark, options), _outputs(spark, options)
+    run = batch.Batch(inputs, outputs, options.strict, options.date_order or DateOrder.DAY_FIRST)
     return batch.run_jobs(run, options.job or tuple(batch.JOBS), resume=options.resume)
 
 
@@ -67,16 +68,30 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return preparation.merge_delivery(lines, _outputs(spark, options), options.date_order)
 
 
+def _restate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Merge a late delivery, update the enriched table and list the monthly costs that change."""
+    _merge(spark, options)
+    estate = _estate(spark, options)
+    return restatement.restate_costs(estate.buildings(), estate.tariffs(), _outputs(spark, options))
+
+
+def _estimate(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store a copy of the hourly series in which short outages are estimated."""
+    buildings, outputs = _estate(spark, options).buildings(), _outputs(spark, options)
+    return preparation.estimate_missing_hours(StoredTables(outputs).hourly, buildings, outputs)
+
+
 def _forecast(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Train and test the daily forecast on the stored enriched table."""
     outputs = _outputs(spark, options)
-    return analysis.daily_forecast(read_parquet(outputs.enriched.completed()), outputs)
+    return analysis.daily_forecast(StoredTables(outputs).enriched, outputs)
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Answer one named question."""
     plan = PLANS[options.name]
-    data = StoredEstate(spark, options.data, options.stored) if options.stored else options.data
+    stored = options.stored
+    data = StoredEstate(spark, options.data, stored) if stored else _estate(spark, options)
     if not options.save:
         return plan(spark, data)
     target = Location(spark, options.save)
@@ -91,10 +106,10 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     outputs = _outputs(spark, options)
     if outputs.hourly_store.exists():
         HourlyStore(outputs.hourly_store).read().createOrReplaceTempView("hourly")
-    tables = {analysis.TOTALS_VIEW: outputs.town_type_totals, "enriched": outputs.enriched}
-    for view, table in tables.items():
-        if table.is_complete():
-            read_parquet(table).createOrReplaceTempView(view)
+    if outputs.town_type_totals.is_complete():
+        read_parquet(outputs.town_type_totals).createOrReplaceTempView(analysis.TOTALS_VIEW)
+    if (enriched := EnrichedTable(outputs.enriched)).is_whole():
+        enriched.read().createOrReplaceTempView("enriched")
     return spark.sql(options.statement)
 
 
@@ -107,15 +122,13 @@ def _inspect(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _stream(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Run a streaming job on the files that arrive in an inbox."""
-    job = _streaming_job(options.name, Location(spark, options.out), Estate(spark, options.data))
+    job = _streaming_job(options.name, Location(spark, options.out), _estate(spark, options))
     tables = ["meter_readings"]
     if isinstance(job, GasWeatherMatch):
         tables.append("weather_observations")
     inbox = Location(spark, options.inbox)
-    streams = (
-        watch_folder(inbox / table, schemas.INPUT_TABLES[table], file_format=options.format)
-        for table in tables
-    )
+    form = {"file_format": options.format, "one_line_records": options.one_line_records}
+    streams = (watch_folder(inbox / table, schemas.INPUT_TABLES[table], **form) for table in tables)
     job.start(*streams, every=options.every).awaitTermination()
     return job.result()
 
@@ -140,6 +153,10 @@ def _streaming_job(name: str, out: Location, estate: Estate) -> StreamingJob:
     raise ValueError(f"There is no streaming job called {name}")
 
 
+def _estate(spark: SparkSession, options: argparse.Namespace) -> Estate:
+    return Estate(spark, options.data, one_line_records=options.one_line_records)
+
+
 def _outputs(spark: SparkSession, options: argparse.Namespace) -> Outputs:
     return Outputs(Location(spark, options.out))
 
@@ -157,8 +174,7 @@ def _parser() -> argparse.ArgumentParser:
         "--date-order": {
             "type": DateOrder,
             "choices": list(DateOrder),
-            "default": DateOrder.DAY_FIRST,
-            "help": "how to read dates such as 03/04/2023",
+            "help": "how to read 03/04/2023; by default day first, in a merge as the store does",
         },
     }
     parser = argparse.ArgumentParser(prog="metermill", description=__doc__)
@@ -167,6 +183,11 @@ def _parser() -> argparse.ArgumentParser:
         "--conf", type=_setting, action="append", default=[], help="a Spark setting as KEY=VALUE"
     )
     parser.add_argument("--rows", type=int, default=20, help="number of result rows to show")
+    parser.add_argument(
+        "--one-line-records",
+        action="store_true",
+        help="no field of a CSV export holds a line break, so many tasks may share one file",
+    )
     commands = parser.add_subparsers(dest="command", required=True)
     commands.add_parser("list", help="List the questions that the query command answers.")
 
@@ -183,6 +204,8 @@ def _parser() -> argparse.ArgumentParser:
     run.add_argument("--strict", action="store_true", help="stop if the enrichment gate fails")
     command("ingest", _ingest, "--delivery", "--out")
     command("merge", _merge, "--delivery", "--out", "--date-order")
+    command("restate", _restate, "--data", "--delivery", "--out", "--date-order")
+    command("estimate", _estimate, "--data", "--out")
     command("forecast", _forecast, "--out")
     query = command("query", _query, "--data")
     query.add_argument("name", choices=PLANS, metavar="NAME", help="see the list command")

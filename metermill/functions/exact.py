@@ -3,15 +3,17 @@
 Consumption and money have a fixed number of decimals, so they can be counted in whole units
 (hundredths, thousandths). Whole numbers add exactly in doubles, in any order, and one IEEE
 division of two of them lands on a half only if the true quotient does. Sums, ties and rounding
-therefore do not depend on partitioning, and no ``BigDecimal`` is made per row. Beyond 2**52 units
-a total loses its last digit, as any double must; it never overflows.
+therefore do not depend on partitioning, and no ``BigDecimal`` is made per row. A total is carried
+in two doubles, which are exact up to 2**65 units and 2**42 rows, and is rounded once at the end.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
+_CARRY = 2.0**12
+
 
 def divide_half_even(numerator: Column, denominator: Column | int, places: int) -> Column:
     """The quotient of two whole numbers, halves rounded to even; null for a zero denominator."""
@@ -24,23 +26,39 @@ def percent(part: Column, whole: Column, places: int = 2) -> Column:
     return divide_half_even(part * 100.0, whole, places)
 
 
-def mean_half_up(value: Column) -> Column:
-    """Aggregate: the mean of readings as they print, rounded half up to two decimals.
+def mean_half_up(value: Column, *, over: WindowSpec | None = None) -> Column:
+    """Aggregate or window: the mean of readings as they print, rounded half up to two decimals.
+
+    The sums are longs, with room for a month of readings at every second, each up to 10,000.
+    """
+    sums = [*map(F.sum, split_decimals(value)), F.count(value)]
+    return mean_of_split_sums(*(total.over(over) if over else total for total in sums))
+
+
+def split_decimals(value: Column) -> tuple[Column, Column]:
+    """A reading as two whole numbers: up to its eighth decimal, and its next twelve decimals.
 
-    Raw readings may have any number of decimals. The first eight are summed as one integer;
-    only the rare reading that has more pays for a decimal cast, which carries the next twelve in
-    a second integer. A month of readings at every second, each up to 10,000, fits both.
+    Only the rare reading that has more than eight pays for a decimal cast.
     """
     head = F.rint(value * 1e8).cast("long")
     beyond_head = value.cast("decimal(26,20)") * 10**8 - head.cast("decimal(14,0)")
     tail = F.when(head / 1e8 == value, 0).otherwise(
         (beyond_head.cast("decimal(13,12)") * 10**12).cast("long")
     )
-    total = F.sum(head) + F.floor(F.sum(tail) / 1e12)
-    per_hundredth = F.count(value) * 10**6
+    return head, tail
+
+
+def mean_of_split_sums(heads: Column, tails: Column, count: Column) -> Column:
+    """The mean, rounded half up to two decimals, from the sums of ``split_decimals``."""
+    total, per_hundredth = heads + F.floor(tails / 1e12), count * 10**6
     return F.call_function("div", total * 2 + per_hundredth, per_hundredth * 2) / 100.0
 
 
+def _exact_sum(units: Column) -> Column:
+    carried = F.rint(units / _CARRY) * _CARRY
+    return F.sum(carried) + F.sum(units - carried)
+
+
 @dataclass(frozen=True)
 class FixedPoint:
     """A double column known to hold at most ``places`` decimals."""
@@ -60,24 +78,29 @@ class FixedPoint:
 
     def sum(self, where: Column | None = None) -> Column:
         """Aggregate: the exact sum, null without values."""
-        return F.sum(self.units(where)) / self.scale
+        return _exact_sum(self.units(where)) / self.scale
 
     def sum_or_zero(self, where: Column | None = None) -> Column:
         """Aggregate: the exact sum, 0 without values."""
         return F.coalesce(self.sum(where), F.lit(0.0))
 
-    def mean(self, where: Column | None = None) -> Column:
-        """Aggregate: the double nearest to the exact mean, so that equal means compare equal."""
+    def mean(self, where: Column | None = None, *, counted_by: str | None = None) -> Column:
+        """Aggregate: the double nearest to the exact mean, so that equal means compare equal.
+
+        If the rows are sums already, ``counted_by`` names the column that says of how many values.
+        """
         units = self.units(where)
-        return F.try_divide(F.sum(units), F.count(units) * self.scale)
+        count = F.sum(counted_by) if counted_by else F.count(units)
+        return F.try_divide(_exact_sum(units), count * self.scale)
 
     def rounded_sum(self, places: int) -> Column:
         """Aggregate: the exact sum, halves rounded to even."""
-        return self._rounded(F.sum(self.units()), F.lit(1), places)
+        return self._rounded(_exact_sum(self.units()), F.lit(1), places)
 
-    def rounded_mean(self, places: int) -> Column:
-        """Aggregate: the exact mean, halves rounded to even."""
-        return self._rounded(F.sum(self.units()), F.count(self.name), places)
+    def rounded_mean(self, places: int, *, counted_by: str | None = None) -> Column:
+        """Aggregate: the exact mean, halves rounded to even; ``counted_by`` is as in ``mean``."""
+        count = F.sum(counted_by) if counted_by else F.count(self.name)
+        return self._rounded(_exact_sum(self.units()), count, places)
 
     def per(self, divisor: Column, places: int, *, half_up: bool = False) -> Column:
         """The value divided by a whole number and rounded; null for a zero divisor."""

@@ -8,6 +8,9 @@ extremes, which is exact.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Standard errors on either side of an estimate that cover it with a chance of 95%.
+NORMAL_95 = 1.96
+
 
 def varies(value: Column) -> Column:
     """Aggregate: whether there are at least two distinct known values."""

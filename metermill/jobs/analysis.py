@@ -20,17 +20,18 @@ from metermill.operators import (
     regression,
     summaries,
 )
-from metermill.operators.enrichment import building_hour_features
+from metermill.operators.enrichment import building_hour_features, meter_days
 from metermill.operators.frames import small_table, tagged_union
 from metermill.sources.csv_files import write_csv
 from metermill.sources.parquet_files import write_parquet
-from metermill.sources.scratch import staged
+from metermill.sources.scratch import scratch_scope, staged
 
 log = logging.getLogger(__name__)
 
 TOTALS_VIEW = "town_type_totals"
 
 
+@scratch_scope()
 def town_type_totals(hourly: DataFrame, buildings: DataFrame, outputs: Outputs) -> DataFrame:
     """Store each town's use by building type and energy, and offer it to SQL as ``TOTALS_VIEW``."""
     meters = staged(summaries.meter_totals(hourly), "meter-totals")
@@ -41,17 +42,19 @@ def town_type_totals(hourly: DataFrame, buildings: DataFrame, outputs: Outputs)
     return totals
 
 
+@scratch_scope()
 def descriptive_exports(enriched: DataFrame, outputs: Outputs) -> DataFrame:
     """Export six summaries as CSV; return each one's row count and control total as read back."""
-    extremes = staged(summaries.extreme_consumers(enriched), "extremes")
+    days = staged(meter_days(enriched), "meter-days")
+    extremes = summaries.extreme_consumers(days)
     side = F.col("side")
     exports = {
-        "segment_stats": (summaries.segment_stats(enriched), "total_cost"),
+        "segment_stats": (summaries.segment_stats(days), "total_cost"),
         "top_consumers": (extremes.where(side == "top"), "total_consumption"),
         "bottom_consumers": (extremes.where(side == "bottom"), "total_consumption"),
-        "rating_totals": (summaries.rating_totals(enriched), "total_consumption"),
-        "monthly_trend": (summaries.monthly_trend(enriched), "total_consumption"),
-        "rating_comparison": (summaries.rating_comparison(enriched), "mean_per_m2"),
+        "rating_totals": (summaries.rating_totals(days), "total_consumption"),
+        "monthly_trend": (summaries.monthly_trend(days), "total_consumption"),
+        "rating_comparison": (summaries.rating_comparison(days), "mean_per_m2"),
     }
 
     def export(name: str, rows: DataFrame, control: str) -> DataFrame:
@@ -71,19 +74,22 @@ def correlation_matrix(features: DataFrame, outputs: Outputs) -> DataFrame:
     return matrix
 
 
+@scratch_scope()
 def anomaly_log(enriched: DataFrame, outputs: Outputs) -> DataFrame:
     """Export every anomalous hour as CSV, with all its enriched columns and its scores."""
     return write_csv(anomalies.anomaly_log(enriched), outputs.anomalies)
 
 
+@scratch_scope()
 def chart_exports(enriched: DataFrame, outputs: Outputs) -> DataFrame:
     """Store the table behind every chart; return each one's row count as read back."""
     spark = enriched.sparkSession
     shared = {
         "features": lambda: staged(building_hour_features(enriched), "features"),
-        "days": lambda: staged(summaries.building_daily(enriched), "building-days"),
+        "meters": lambda: staged(meter_days(enriched), "meter-days"),
     }
-    features, days = side_by_side(spark, shared).values()
+    features, meters = side_by_side(spark, shared).values()
+    days = staged(summaries.building_daily(meters), "building-days")
     tables = {
         "season_pair_densities": (distributions.season_pair_densities, features),
         "electricity_density": (distributions.electricity_density, features),
@@ -91,12 +97,12 @@ def chart_exports(enriched: DataFrame, outputs: Outputs) -> DataFrame:
         "box_stats": (distributions.box_stats, enriched),
         "correlation_matrix": (correlation.correlation_matrix, features),
         "season_pair_sample": (distributions.season_pair_sample, features),
-        "daily_by_energy": (summaries.daily_by_energy, enriched),
+        "daily_by_energy": (summaries.daily_by_energy, meters),
         "load_profile": (summaries.load_profile, enriched),
         "heating_fit": (regression.heating_fit, enriched),
-        "rating_profile": (summaries.rating_profile, enriched),
-        "rating_type_intervals": (summaries.rating_type_intervals, enriched),
-        "top_towns_monthly": (summaries.top_towns_monthly, enriched),
+        "rating_profile": (summaries.rating_profile, meters),
+        "rating_type_intervals": (summaries.rating_type_intervals, meters),
+        "top_towns_monthly": (summaries.top_towns_monthly, meters),
         "building_daily": (lambda rows: rows, days),
         "area_fit": (regression.area_fit, days),
     }
@@ -109,11 +115,13 @@ def chart_exports(enriched: DataFrame, outputs: Outputs) -> DataFrame:
     return small_table(spark, row_counts.items(), "table_name string, row_count bigint")
 
 
+@scratch_scope()
 def executive_dashboard(enriched: DataFrame, outputs: Outputs) -> DataFrame:
     """Store the figures of all six dashboard panels as one table."""
     return write_parquet(dashboard.dashboard_panels(enriched), outputs.dashboard)
 
 
+@scratch_scope()
 def daily_forecast(enriched: DataFrame, outputs: Outputs) -> DataFrame:
     """Store the forecast for the held-out months, and log its error beside the baseline's."""
     forecast = write_parquet(forecasting.forecast_daily_use(enriched), outputs.forecast)

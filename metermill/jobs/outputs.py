@@ -4,10 +4,10 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame
 
+from metermill.jobs.enriched_table import EnrichedTable
 from metermill.jobs.hourly_store import HourlyStore
 from metermill.sources import schemas
 from metermill.sources.csv_files import read_csv
-from metermill.sources.parquet_files import read_parquet
 from metermill.sources.storage import Location
 
 
@@ -31,6 +31,8 @@ class Outputs:
         self.charts = folder / "charts"
         self.dashboard = folder / "dashboard.parquet"
         self.forecast = folder / "forecast.parquet"
+        self.completed_series = folder / "completed_series.parquet"
+        self.restated_costs = folder / "restated_costs.parquet"
 
 
 class StoredTables:
@@ -48,9 +50,9 @@ class StoredTables:
     def weather(self) -> DataFrame:
         """The clean weather."""
         source = self._outputs.clean_weather.completed()
-        return read_csv(source, schemas.CLEAN_WEATHER, multiline=True, strict=True)
+        return read_csv(source, schemas.CLEAN_WEATHER)
 
     @cached_property
     def enriched(self) -> DataFrame:
         """The enriched table."""
-        return read_parquet(self._outputs.enriched.completed())
+        return EnrichedTable(self._outputs.enriched).read()

@@ -5,16 +5,18 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from metermill.domain import BUILDING_IDENTITY, ENERGY_COLUMNS
 from metermill.functions.exact import CONSUMPTION, INTENSITY
 from metermill.functions.moments import Moments
 from metermill.functions.statistics import varies
 from metermill.operators import quantiles
-from metermill.operators.enrichment import add_rating_gap
+from metermill.operators.enrichment import add_rating_gap, join_buildings
 from metermill.operators.lookups import attach
 from metermill.operators.profiling import QUANTILE_SKETCH_ACCURACY
 from metermill.operators.quantiles import Distribution
 from metermill.operators.readings import HOURLY_KEY, METER
 from metermill.operators.runs import hour_runs
+from metermill.sources.scratch import staged
 
 # Standard deviations beyond which an hour is a spike, is worth logging, or is suspiciously low.
 SPIKE_Z = 3.0
@@ -110,6 +112,44 @@ def above_peer_median(intensities: DataFrame, factor: float = 3.0) -> DataFrame:
     )
 
 
+def out_of_norm_buildings(
+    intensities: DataFrame, buildings: DataFrame, factor: float = 3.0
+) -> DataFrame:
+    """Each building's median intensity per energy, beside the median of its type for that energy.
+
+    A building is ``out_of_norm`` if one of its own is more than ``factor`` times the type's.
+    ``intensities`` is read once, into counts of each meter's values, which the calendar bounds.
+    """
+    peers = ["building_type", "energy"]
+    value, hours, norm = F.col("value"), F.col("hours"), F.col("norm")
+    counts = intensities.groupBy("building_id", *peers, INTENSITY.units().alias("value"))
+    counts = staged(counts.agg(F.count("*").alias("hours")), "intensity-counts")
+    norms = Distribution(counts, value, peers, hours).summarise({"norm": quantiles.lower_median()})
+    meter = Window.partitionBy(*METER)
+    upper_half = 2 * F.sum(hours).over(meter.orderBy(value)) >= F.sum(hours).over(meter)
+
+    medians, excessive = {}, F.lit(False)
+    for name in ("electricity", "gas"):
+        of_energy = F.col("energy") == ENERGY_COLUMNS[name]
+        own = F.min(F.when(of_energy & F.col("upper_half"), value))
+        usual = F.max(F.when(of_energy, norm))
+        medians |= {f"{name}_intensity": own, f"{name}_median": usual}
+        excessive |= F.coalesce(own > factor * usual, F.lit(False))
+    figures = {
+        "row_count": F.sum(hours),
+        "above_rows": F.sum(F.when(value > factor * norm, hours).otherwise(0)),
+        **{name: median / INTENSITY.scale for name, median in medians.items()},
+        "out_of_norm": excessive,
+    }
+    judged = (
+        attach(counts, norms, peers)
+        .withColumn("upper_half", upper_half)
+        .groupBy("building_id")
+        .agg(*(figure.alias(name) for name, figure in figures.items()))
+    )
+    return join_buildings(judged, buildings).select(*BUILDING_IDENTITY, *figures)
+
+
 def alert_limits(clean: DataFrame, z: float = SPIKE_Z) -> DataFrame:
     """Each meter's mean reading plus ``z`` standard deviations; constant meters have no limit."""
     value = F.col("consumption")

@@ -7,10 +7,11 @@ are spread over its hours.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metermill.domain import (
+    BUILDING_IDENTITY,
     BUILDING_TRAITS,
     ELECTRICITY,
     ENERGY_COLUMNS,
@@ -19,7 +20,7 @@ from metermill.domain import (
     WEATHER_MEASURES,
 )
 from metermill.functions.calendar import at_hour
-from metermill.functions.exact import CONSUMPTION, PER_M2
+from metermill.functions.exact import CONSUMPTION, COST, PER_M2
 from metermill.functions.measures import rating_value
 from metermill.operators.lookups import attach, broadcast_if_small
 
@@ -89,7 +90,7 @@ def price_readings(hourly: DataFrame, buildings: DataFrame, tariffs: DataFrame)
     return join_tariffs(join_buildings(hourly, buildings), tariffs).withColumns(
         {
             "ts_hour": at_hour(F.col("reading_date"), F.col("hour_of_day")),
-            "cost": CONSUMPTION.times(F.col("unit_price"), 3),
+            "cost": _cost(),
             "per_occupant": CONSUMPTION.per(F.col("occupants"), 3),
             "per_m2": per_m2,
             "performance_index": per_m2,
@@ -97,20 +98,60 @@ def price_readings(hourly: DataFrame, buildings: DataFrame, tariffs: DataFrame)
     )
 
 
+def price_days(hourly: DataFrame, buildings: DataFrame, tariffs: DataFrame) -> DataFrame:
+    """The priced ``hours``, use and cost of each meter and day, with the register's columns.
+
+    For questions about totals only. The register then meets one row per day instead of 24.
+    """
+    priced = join_tariffs(hourly, tariffs).withColumn("cost", _cost())
+    days = priced.groupBy("building_id", "energy", "reading_date").agg(*_day_totals())
+    return join_buildings(days, buildings)
+
+
+def meter_days(rows: DataFrame) -> DataFrame:
+    """Enriched rows summed per meter and day; rows that are such sums already stay as they are.
+
+    Besides ``hours``, ``consumption`` and ``cost``, a day has the sum of ``per_m2``, with its count
+    and its sum of squared units. Totals, means and spreads of the hours follow exactly from these.
+    """
+    if "hours" in rows.columns:
+        return rows
+    units = PER_M2.units().cast("long")
+    return rows.groupBy(*BUILDING_IDENTITY, "rating", "area_m2", "energy", "reading_date").agg(
+        *_day_totals(),
+        PER_M2.sum().alias("per_m2"),
+        F.count("per_m2").alias("per_m2_hours"),
+        F.sum(units * units).alias("per_m2_squares"),
+    )
+
+
+def type_means(priced: DataFrame) -> DataFrame:
+    """The mean consumption of each building type, to three decimals."""
+    return priced.groupBy("building_type").agg(CONSUMPTION.rounded_mean(3).alias("type_mean"))
+
+
+def rests_on(enriched: DataFrame, means: DataFrame) -> bool:
+    """Whether every ``type_deviation`` was taken from these ``type_means``; looked up now."""
+    used = enriched.select("building_type", _less(F.col("type_deviation"))).distinct()
+    return used.subtract(means).isEmpty()
+
+
 def enrich(
-    hourly: DataFrame, buildings: DataFrame, weather: DataFrame, tariffs: DataFrame
+    hourly: DataFrame,
+    buildings: DataFrame,
+    weather: DataFrame,
+    tariffs: DataFrame,
+    means: DataFrame | None = None,
 ) -> DataFrame:
     """The table that all analyses read, with the columns of ``ENRICHED_COLUMNS``.
 
-    ``hourly`` is read twice, first for the mean of each building type.
+    Unless the ``type_means`` are given, ``hourly`` is read twice, first for those.
     """
     priced = price_readings(hourly, buildings, tariffs)
-    type_means = priced.groupBy("building_type").agg(CONSUMPTION.rounded_mean(3).alias("type_mean"))
-    # Consumption is an even number of thousandths, so rounding the mean first changes no tie.
-    deviation = F.rint((F.col("consumption") - F.col("type_mean")) * 1000) / 1000
+    means = type_means(priced) if means is None else means
     return (
-        join_weather(attach(priced, type_means, ["building_type"]), weather)
-        .withColumn("type_deviation", deviation)
+        join_weather(attach(priced, means, ["building_type"]), weather)
+        .withColumn("type_deviation", _less(F.col("type_mean")))
         .select(*ENRICHED_COLUMNS)
     )
 
@@ -158,3 +199,17 @@ def building_hour_features(rows: DataFrame, weather: DataFrame | None = None) ->
     else:
         hours = join_weather(pivot_energies(rows, index), weather)
     return hours.select("building_id", "ts_hour", *ENERGY_COLUMNS, *conditions, *traits)
+
+
+def _cost() -> Column:
+    return CONSUMPTION.times(F.col("unit_price"), COST.places)
+
+
+def _day_totals() -> list[Column]:
+    sums = (measure.sum().alias(measure.name) for measure in (CONSUMPTION, COST))
+    return [F.count("*").alias("hours"), *sums]
+
+
+def _less(amount: Column) -> Column:
+    # Consumption is an even number of thousandths, so rounding a mean first changes no tie.
+    return F.rint((F.col("consumption") - amount) * 1000) / 1000

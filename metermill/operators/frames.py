@@ -45,9 +45,15 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
-def tagged_union(frames: Mapping[object, DataFrame], tag: str) -> DataFrame:
-    """The rows of all frames, each led by a ``tag`` column that holds its frame's key."""
-    return union_all(rows.select(F.lit(key).alias(tag), "*") for key, rows in frames.items())
+def tagged_union(
+    frames: Mapping[object, DataFrame], tag: str, *, distinct: bool = False
+) -> DataFrame:
+    """The rows of all frames, each led by a ``tag`` column that holds its frame's key.
+
+    With ``distinct``, rows that are equal and come from the same frame are listed once.
+    """
+    tagged = union_all(rows.select(F.lit(key).alias(tag), "*") for key, rows in frames.items())
+    return tagged.distinct() if distinct else tagged
 
 
 def where_known(rows: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -20,23 +20,30 @@ QUARTILES = {"q1": Fraction(1, 4), "q2": Fraction(1, 2), "q3": Fraction(3, 4)}
 class Distribution:
     """The known values of a numeric expression in each group, read from the input once.
 
+    Each row counts ``copies`` times.
+
     Attributes:
         by: The grouping columns.
         counts: One row per group and distinct ``value``; ``weight`` is how often it occurs.
     """
 
-    def __init__(self, rows: DataFrame, value: Column, by: Sequence[str] = ()):
+    def __init__(
+        self, rows: DataFrame, value: Column, by: Sequence[str] = (), copies: Column | int = 1
+    ):
         self.by = list(by)
         counted = (
             rows.groupBy(*by, value.alias("value"))
-            .agg(F.count("*").alias("weight"))
+            .agg(F.sum(F.lit(copies)).alias("weight"))
             .where(F.col("value").isNotNull())
         )
         self._sliced = sorted_slices(counted, [*by, "value"])
         self.counts = self._sliced.drop("slice_no")
 
     def ranked(self) -> DataFrame:
-        """``counts`` with how many values are ``smaller``, and the group's ``size`` and mean."""
+        """``counts`` with how many values are ``smaller``, and figures of the whole group.
+
+        These are its ``size``, its ``mean`` and the largest ``magnitude`` of its values.
+        """
         weight = F.col("weight")
         piece = [*self.by, "slice_no"]
         # A struct is used as the join key because it also matches groups whose key is null.
@@ -44,12 +51,17 @@ class Distribution:
         group = Window.partitionBy(*self.by)
         offsets = (
             self._sliced.groupBy(*piece)
-            .agg(F.sum(weight).alias("weight"), F.sum(weight * F.col("value")).alias("sum"))
+            .agg(
+                F.sum(weight).alias("weight"),
+                F.sum(weight * F.col("value")).alias("sum"),
+                F.max(F.abs("value")).alias("magnitude"),
+            )
             .select(
                 piece_key,
                 (F.sum(weight).over(group.orderBy("slice_no")) - weight).alias("smaller"),
                 F.sum(weight).over(group).alias("size"),
                 (F.sum("sum").over(group) / F.sum(weight).over(group)).alias("mean"),
+                F.max("magnitude").over(group).alias("magnitude"),
             )
         )
         within_piece = F.sum(weight).over(Window.partitionBy("piece").orderBy("value")) - weight
@@ -78,9 +90,10 @@ def mean() -> Column:
 
 def stddev() -> Column:
     """The sample standard deviation; null for a single value."""
-    deviation = F.col("value") - F.col("mean")
+    # Deviations are scaled to about 1 first, or the square of an absurd reading would overflow.
+    deviation = F.try_divide(F.col("value") - F.col("mean"), "magnitude")
     squares = F.when(varies(F.col("value")), F.sum(F.col("weight") * deviation * deviation))
-    return F.sqrt(F.try_divide(F.zeroifnull(squares), size() - 1))
+    return F.sqrt(F.try_divide(F.zeroifnull(squares), size() - 1)) * F.max("magnitude")
 
 
 def quantile(share: Fraction) -> Column:

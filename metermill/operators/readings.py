@@ -1,11 +1,13 @@
 """From the raw meter export to clean readings and their hourly, daily and monthly means."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from metermill.domain import VALID_CONSUMPTION
 from metermill.functions.calendar import month_start
-from metermill.functions.exact import mean_half_up
+from metermill.functions.exact import CONSUMPTION, mean_half_up, mean_of_split_sums, split_decimals
 from metermill.functions.parsing import DateOrder, parse_number, parse_time
 from metermill.functions.statistics import varies
 from metermill.operators.frames import computed_once, duplicate_keys, named_struct
@@ -76,9 +78,11 @@ def clean_readings(raw: DataFrame, date_order: DateOrder = DateOrder.DAY_FIRST)
     return deduplicate(valid_readings(raw, date_order))
 
 
-def hourly_means(clean: DataFrame, *, with_count: bool = False) -> DataFrame:
+def hourly_means(
+    clean: DataFrame, *, with_count: bool = False, also_by: Sequence[str] = ()
+) -> DataFrame:
     """Mean consumption per meter, unit and hour, rounded half up to two decimals."""
-    hourly = clean.groupBy(*HOURLY_KEY).agg(
+    hourly = clean.groupBy(*HOURLY_KEY, *also_by).agg(
         mean_half_up(F.col("consumption")).alias("consumption"),
         F.count("*").alias("reading_count"),
     )
@@ -117,6 +121,49 @@ def monthly_stats(clean: DataFrame, buildings: DataFrame) -> DataFrame:
     )
 
 
+def town_energy_monthly(clean: DataFrame, buildings: DataFrame) -> DataFrame:
+    """Each town's readings and use per energy, unit and month; unknown buildings have no town.
+
+    Mean and extremes describe the readings. The total adds hourly means, so a meter that reports
+    often does not count more. Only one row per meter and month meets the register.
+    """
+    value = F.col("consumption")
+    head, tail = split_decimals(value)
+    hours = clean.groupBy(*HOURLY_KEY).agg(
+        F.count("*").alias("readings"),
+        F.sum(head).alias("heads"),
+        F.sum(tail).alias("tails"),
+        F.min(value).alias("least"),
+        F.max(value).alias("most"),
+        mean_half_up(value).alias("consumption"),
+    )
+    merged = (
+        F.sum("readings").alias("readings"),
+        *(F.sum(F.col(name).cast("decimal(36,0)")).alias(name) for name in ("heads", "tails")),
+        F.min("least").alias("least"),
+        F.max("most").alias("most"),
+        CONSUMPTION.sum().alias("consumption"),
+    )
+    keys = ("town", "energy", "unit", "month_start")
+    mean = mean_of_split_sums(F.col("heads"), F.col("tails"), F.col("readings"))
+    return (
+        hours.groupBy(*METER, "unit", month_start(F.col("reading_date")).alias("month_start"))
+        .agg(*merged)
+        .join(buildings.select("building_id", "town"), "building_id", "left")
+        .groupBy(*keys)
+        .agg(F.count("*").alias("building_count"), *merged)
+        .select(
+            *keys,
+            "building_count",
+            F.col("readings").alias("reading_count"),
+            mean.alias("mean_consumption"),
+            F.round("least", 2).alias("min_consumption"),
+            F.round("most", 2).alias("max_consumption"),
+            value.alias("total_consumption"),
+        )
+    )
+
+
 def tally_readings(raw: DataFrame, date_order: DateOrder = DateOrder.DAY_FIRST) -> DataFrame:
     """Clean readings and the fate of all other rows, from one pass over the export.
 
@@ -135,28 +182,34 @@ def tally_readings(raw: DataFrame, date_order: DateOrder = DateOrder.DAY_FIRST)
 
 def cleaning_funnel(tally: DataFrame) -> DataFrame:
     """One row that accounts for every raw row of a tally: rejected, duplicate or kept."""
-    reason = F.col("reject_reason")
-    kept = reason.isNull()
-
-    def total(count: str, where: Column) -> Column:
-        return F.coalesce(F.sum(F.when(where, F.col(count))), F.lit(0))
-
-    input_rows, clean_rows = total("copies", F.lit(True)), total("readings", kept)
+    counts = funnel_counts(F.col("readings"))
+    counts["hourly_rows"] = F.count_if(F.col("reject_reason").isNull())
     return (
         add_time_parts(tally)
-        .groupBy(*HOURLY_KEY, reason)
+        .groupBy(*HOURLY_KEY, "reject_reason")
         .agg(F.sum("copies").alias("copies"), F.count("*").alias("readings"))
-        .agg(
-            input_rows.alias("input_rows"),
-            *(total("copies", reason == name).alias(f"{name}_rows") for name in REJECT_REASONS),
-            (total("copies", kept) - clean_rows).alias("duplicate_rows"),
-            (input_rows - clean_rows).alias("removed_rows"),
-            clean_rows.alias("clean_rows"),
-            F.count_if(kept).alias("hourly_rows"),
-        )
+        .agg(*(count.alias(name) for name, count in counts.items()))
     )
 
 
+def funnel_counts(readings: Column) -> dict[str, Column]:
+    """Aggregates over a tally, each of whose kept rows stands for that many clean ``readings``."""
+    reason, copies = F.col("reject_reason"), F.col("copies")
+    kept = reason.isNull()
+
+    def total(count: Column, where: Column) -> Column:
+        return F.coalesce(F.sum(F.when(where, count)), F.lit(0))
+
+    input_rows, clean_rows = total(copies, F.lit(True)), total(readings, kept)
+    return {
+        "input_rows": input_rows,
+        **{f"{name}_rows": total(copies, reason == name) for name in REJECT_REASONS},
+        "duplicate_rows": total(copies, kept) - clean_rows,
+        "removed_rows": input_rows - clean_rows,
+        "clean_rows": clean_rows,
+    }
+
+
 def duplicate_reading_keys(raw: DataFrame) -> DataFrame:
     """Valid readings that were delivered more than once, and whether their copies disagree."""
     return duplicate_keys(

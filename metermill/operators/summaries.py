@@ -1,4 +1,7 @@
-"""Consumption totals and means by place, building, rating and time."""
+"""Consumption totals and means by place, building, rating and time.
+
+Those that need neither the hour nor the weather also accept ``meter_days`` as enriched rows.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -7,12 +10,13 @@ from metermill.domain import BUILDING_IDENTITY, ENERGY_COLUMNS, RATING_SCALE, WE
 from metermill.functions.calendar import month_start
 from metermill.functions.exact import CONSUMPTION, COST, PER_M2, FixedPoint
 from metermill.functions.measures import rating_value
-from metermill.operators.enrichment import join_buildings
+from metermill.functions.moments import Moments
+from metermill.functions.statistics import NORMAL_95
+from metermill.operators.enrichment import join_buildings, meter_days
 from metermill.operators.frames import small_table, tagged_union, where_known
 from metermill.operators.ordering import number_few, top
 
 _TOTAL = FixedPoint("total_consumption", CONSUMPTION.places)
-_NORMAL_95 = 1.96
 
 
 def totals_by(rows: DataFrame, *keys) -> DataFrame:
@@ -39,8 +43,9 @@ def town_type_totals(meters: DataFrame, buildings: DataFrame) -> DataFrame:
 
 def segment_stats(enriched: DataFrame) -> DataFrame:
     """Mean use, total use and total cost per energy, building type and town."""
-    return enriched.groupBy("energy", "building_type", "town").agg(
-        CONSUMPTION.rounded_mean(2).alias("mean_consumption"),
+    segments = meter_days(enriched).groupBy("energy", "building_type", "town")
+    return segments.agg(
+        CONSUMPTION.rounded_mean(2, counted_by="hours").alias("mean_consumption"),
         CONSUMPTION.sum().alias("total_consumption"),
         COST.rounded_sum(2).alias("total_cost"),
     )
@@ -120,8 +125,9 @@ def rating_totals(enriched: DataFrame) -> DataFrame:
 def rating_comparison(enriched: DataFrame) -> DataFrame:
     """Each rating's mean hourly use per square metre beside the value it stands for."""
     return (
-        enriched.groupBy("rating")
-        .agg(PER_M2.rounded_mean(2).alias("mean_per_m2"))
+        meter_days(enriched)
+        .groupBy("rating")
+        .agg(PER_M2.rounded_mean(2, counted_by="per_m2_hours").alias("mean_per_m2"))
         .withColumn("theoretical_per_m2", rating_value(F.col("rating")))
     )
 
@@ -138,7 +144,7 @@ def rating_profile(enriched: DataFrame) -> DataFrame:
 def rating_type_intervals(enriched: DataFrame) -> DataFrame:
     """Mean use per square metre by rating and building type, with a normal 95% interval."""
     mean = F.col("mean_per_m2")
-    margin = _NORMAL_95 * F.col("stddev_per_m2") / F.sqrt("row_count")
+    margin = NORMAL_95 * F.col("stddev_per_m2") / F.sqrt("row_count")
     return (
         _per_m2_moments(enriched, "rating", "building_type")
         .withColumns({"interval_low": mean - margin, "interval_high": mean + margin})
@@ -152,13 +158,15 @@ def all_ratings(spark: SparkSession) -> DataFrame:
 
 
 def _per_m2_moments(enriched: DataFrame, *keys: str) -> DataFrame:
+    moments = Moments(F.col("moments"), PER_M2)
     return (
-        enriched.where(F.col("rating").isin(*RATING_SCALE))
+        meter_days(enriched)
+        .where(F.col("rating").isin(*RATING_SCALE) & (F.col("per_m2_hours") > 0))
         .groupBy(*keys)
         .agg(
-            F.count("per_m2").alias("row_count"),
-            PER_M2.mean().alias("mean_per_m2"),
-            F.stddev_samp("per_m2").alias("stddev_per_m2"),
+            F.sum("per_m2_hours").alias("row_count"),
+            Moments.of_sums(PER_M2, "per_m2_hours", "per_m2_squares").alias("moments"),
         )
-        .where(F.col("row_count") > 0)
+        .withColumns({"mean_per_m2": moments.mean, "stddev_per_m2": moments.stddev})
+        .drop("moments")
     )

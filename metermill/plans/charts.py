@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from metermill.jobs import analysis
 from metermill.operators import distributions, regression, summaries
 from metermill.plans.estate import Data, Estate
-from metermill.sources.scratch import staged
+from metermill.sources.scratch import scratch_scope, staged
 
 
 def daily_by_energy(spark: SparkSession, data: Data) -> DataFrame:
     """Daily totals of electricity, gas and water, for the trend chart."""
-    return summaries.daily_by_energy(Estate.of(spark, data).priced())
+    return summaries.daily_by_energy(Estate.of(spark, data).totals())
 
 
 def box_stats(spark: SparkSession, data: Data) -> DataFrame:
@@ -28,6 +28,11 @@ def heating_fit(spark: SparkSession, data: Data) -> DataFrame:
     return regression.heating_fit(Estate.of(spark, data).with_weather())
 
 
+def heating_point_cloud(spark: SparkSession, data: Data) -> DataFrame:
+    """Gas hours counted on a grid of temperature and use, for the heating chart."""
+    return regression.heating_point_cloud(Estate.of(spark, data).with_weather())
+
+
 def rating_profile(spark: SparkSession, data: Data) -> DataFrame:
     """Mean and spread of use per square metre for every rating."""
     return summaries.rating_profile(Estate.of(spark, data).priced())
@@ -56,7 +61,7 @@ def electricity_density(spark: SparkSession, data: Data) -> DataFrame:
 
 def top_towns_monthly(spark: SparkSession, data: Data) -> DataFrame:
     """The monthly use of the six towns that use most."""
-    return summaries.top_towns_monthly(Estate.of(spark, data).priced())
+    return summaries.top_towns_monthly(Estate.of(spark, data).totals())
 
 
 def building_daily(spark: SparkSession, data: Data) -> DataFrame:
@@ -69,6 +74,11 @@ def area_fit(spark: SparkSession, data: Data) -> DataFrame:
     return regression.area_fit(Estate.of(spark, data).building_days())
 
 
+def area_fit_band(spark: SparkSession, data: Data) -> DataFrame:
+    """The 95% confidence band around the line of daily use on floor area."""
+    return regression.area_fit_band(Estate.of(spark, data).building_days())
+
+
 def area_daily_histograms(spark: SparkSession, data: Data) -> DataFrame:
     """Histograms of floor area and daily use, for the margins of the area chart."""
     return distributions.area_daily_histograms(Estate.of(spark, data).building_days())
@@ -77,4 +87,6 @@ def area_daily_histograms(spark: SparkSession, data: Data) -> DataFrame:
 def chart_exports(spark: SparkSession, data: Data) -> DataFrame:
     """All fourteen chart tables stored, each with its row count."""
     estate = Estate.of(spark, data)
-    return analysis.chart_exports(estate.enriched(), estate.scratch_outputs())
+    outputs = estate.scratch_outputs()
+    with scratch_scope():
+        return analysis.chart_exports(estate.enriched(), outputs)

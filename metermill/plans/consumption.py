@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from metermill.jobs import analysis
-from metermill.operators import costs, summaries
+from metermill.operators import costs, readings, summaries
 from metermill.plans.estate import Data, Estate
 
 TEN_LARGEST_TOTALS = f"""
@@ -33,22 +33,22 @@ def top_totals_sql(spark: SparkSession, data: Data) -> DataFrame:
 
 def segment_stats(spark: SparkSession, data: Data) -> DataFrame:
     """Mean use, total use and total cost per energy, building type and town."""
-    return summaries.segment_stats(Estate.of(spark, data).priced())
+    return summaries.segment_stats(Estate.of(spark, data).totals())
 
 
 def building_totals(spark: SparkSession, data: Data) -> DataFrame:
     """Every building's use over the whole period."""
-    return summaries.building_totals(Estate.of(spark, data).priced())
+    return summaries.building_totals(Estate.of(spark, data).totals())
 
 
 def extreme_consumers(spark: SparkSession, data: Data) -> DataFrame:
     """The ten buildings that use most and the ten that use least."""
-    return summaries.extreme_consumers(Estate.of(spark, data).priced())
+    return summaries.extreme_consumers(Estate.of(spark, data).totals())
 
 
 def rating_totals(spark: SparkSession, data: Data) -> DataFrame:
     """How total use divides among the energy ratings."""
-    return summaries.rating_totals(Estate.of(spark, data).priced())
+    return summaries.rating_totals(Estate.of(spark, data).totals())
 
 
 def rating_comparison(spark: SparkSession, data: Data) -> DataFrame:
@@ -58,12 +58,18 @@ def rating_comparison(spark: SparkSession, data: Data) -> DataFrame:
 
 def monthly_trend(spark: SparkSession, data: Data) -> DataFrame:
     """Total use of all buildings, month by month."""
-    return summaries.monthly_trend(Estate.of(spark, data).priced())
+    return summaries.monthly_trend(Estate.of(spark, data).totals())
 
 
 def town_monthly(spark: SparkSession, data: Data) -> DataFrame:
     """Every town's use, month by month."""
-    return summaries.town_monthly(Estate.of(spark, data).priced())
+    return summaries.town_monthly(Estate.of(spark, data).totals())
+
+
+def town_energy_monthly(spark: SparkSession, data: Data) -> DataFrame:
+    """Every town's monthly use of each energy, priced or not, with units kept apart."""
+    estate = Estate.of(spark, data)
+    return readings.town_energy_monthly(estate.clean_readings(), estate.buildings())
 
 
 def seasonal_means(spark: SparkSession, data: Data) -> DataFrame:
@@ -74,12 +80,12 @@ def seasonal_means(spark: SparkSession, data: Data) -> DataFrame:
 def descriptive_exports(spark: SparkSession, data: Data) -> DataFrame:
     """Six summaries exported as CSV, each with its row count and control total."""
     estate = Estate.of(spark, data)
-    return analysis.descriptive_exports(estate.staged_priced(), estate.scratch_outputs())
+    return analysis.descriptive_exports(estate.priced(), estate.scratch_outputs())
 
 
 def cost_rollup(spark: SparkSession, data: Data) -> DataFrame:
     """Each building's daily, monthly, yearly and total cost, and the cost of them all."""
-    return costs.cost_rollup(Estate.of(spark, data).priced())
+    return costs.cost_rollup(Estate.of(spark, data).totals())
 
 
 def town_comparison(spark: SparkSession, data: Data) -> DataFrame:

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from metermill.jobs.concurrency import side_by_side
+from metermill.jobs.enriched_table import EnrichedTable
 from metermill.jobs.outputs import Outputs, StoredTables
 from metermill.operators import enrichment, readings, summaries, weather
+from metermill.operators.periods import RECENT_MONTHS
 from metermill.session import with_defaults
 from metermill.sources.inputs import Inputs
 from metermill.sources.scratch import scratch_folder, staged
@@ -16,8 +18,8 @@ from metermill.sources.storage import Location
 class Estate(Inputs):
     """Stages of the data, derived from the raw tables. A plan pays only for the one it needs."""
 
-    def __init__(self, spark: SparkSession, data_dir: str):
-        super().__init__(with_defaults(spark), data_dir)
+    def __init__(self, spark: SparkSession, data_dir: str, *, one_line_records: bool = False):
+        super().__init__(with_defaults(spark), data_dir, one_line_records=one_line_records)
 
     @staticmethod
     def of(spark: SparkSession, data: Data) -> Estate:
@@ -48,6 +50,14 @@ class Estate(Inputs):
         """The enriched rows, for one pass that needs no weather."""
         return enrichment.price_readings(self.hourly(), self.buildings(), self.tariffs())
 
+    def totals(self) -> DataFrame:
+        """The enriched rows or their daily sums, for one pass that only adds up use and cost."""
+        return enrichment.price_days(self.hourly(), self.buildings(), self.tariffs())
+
+    def recent_totals(self) -> DataFrame:
+        """At least the recent months of ``totals``."""
+        return self.totals()
+
     def staged_priced(self) -> DataFrame:
         """The enriched rows, for several passes that need no weather."""
         hourly = staged(self.hourly(), "hourly")
@@ -68,7 +78,7 @@ class Estate(Inputs):
 
     def building_days(self) -> DataFrame:
         """One row per building and day."""
-        return summaries.building_daily(self.priced())
+        return summaries.building_daily(self.totals())
 
     def intensities(self) -> DataFrame:
         """Hourly electricity and gas per square metre."""
@@ -84,7 +94,8 @@ class StoredEstate(Estate):
 
     def __init__(self, spark: SparkSession, data_dir: str, output_dir: str):
         super().__init__(spark, data_dir)
-        self._stored = StoredTables(Outputs(Location(spark, str(output_dir))))
+        self._outputs = Outputs(Location(spark, str(output_dir)))
+        self._stored = StoredTables(self._outputs)
 
     def hourly(self) -> DataFrame:
         return self._stored.hourly
@@ -98,7 +109,10 @@ class StoredEstate(Estate):
     def enriched(self) -> DataFrame:
         return self._stored.enriched
 
-    priced = staged_priced = with_weather = enriched
+    priced = totals = staged_priced = with_weather = enriched
+
+    def recent_totals(self) -> DataFrame:
+        return EnrichedTable(self._outputs.enriched).read_latest(RECENT_MONTHS)
 
     def features(self) -> DataFrame:
         return enrichment.building_hour_features(self._stored.enriched)

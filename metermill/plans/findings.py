@@ -5,16 +5,17 @@ from pyspark.sql import DataFrame, SparkSession
 from metermill.jobs import analysis
 from metermill.operators import actions, anomalies, audits
 from metermill.plans.estate import Data, Estate
-from metermill.sources.scratch import staged
+from metermill.sources.scratch import scratch_scope, staged
 
 
 def anomaly_log(spark: SparkSession, data: Data) -> DataFrame:
     """Every hour that is a spike, very low or far above its rating, also exported as CSV."""
     estate = Estate.of(spark, data)
+    outputs = estate.scratch_outputs()
+    with scratch_scope():
+        logged = analysis.anomaly_log(estate.enriched(), outputs)
     figures = ("consumption", "cost", "per_m2", "zscore", "rating_gap")
-    return analysis.anomaly_log(estate.enriched(), estate.scratch_outputs()).select(
-        *anomalies.ENRICHED_KEY, "anomaly_type", "building_name", "town", *figures
-    )
+    return logged.select(*anomalies.ENRICHED_KEY, "anomaly_type", "building_name", "town", *figures)
 
 
 def consumption_spikes(spark: SparkSession, data: Data) -> DataFrame:
@@ -53,6 +54,12 @@ def above_peer_median(spark: SparkSession, data: Data) -> DataFrame:
     return anomalies.above_peer_median(intensities)
 
 
+def out_of_norm_buildings(spark: SparkSession, data: Data) -> DataFrame:
+    """Whether each building's usual use per square metre is over three times its type's."""
+    estate = Estate.of(spark, data)
+    return anomalies.out_of_norm_buildings(estate.intensities(), estate.buildings())
+
+
 def clipped_meter_baselines(spark: SparkSession, data: Data) -> DataFrame:
     """Each meter's normal level and spread once its spikes are set aside."""
     return anomalies.clipped_baselines(Estate.of(spark, data).hourly())

@@ -60,6 +60,13 @@ def meter_outages(spark: SparkSession, data: Data) -> DataFrame:
     return runs.meter_outages(Estate.of(spark, data).hourly())
 
 
+def estimate_missing_readings(spark: SparkSession, data: Data) -> DataFrame:
+    """Each meter's hourly series with outages of up to a week estimated, stored and read back."""
+    estate = Estate.of(spark, data)
+    outputs = estate.scratch_outputs()
+    return preparation.estimate_missing_hours(estate.hourly(), estate.buildings(), outputs)
+
+
 def unknown_buildings(spark: SparkSession, data: Data) -> DataFrame:
     """The ids that send readings but are missing from the register."""
     estate = Estate.of(spark, data)

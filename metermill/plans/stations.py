@@ -14,7 +14,7 @@ def load_weather_csv(spark: SparkSession, data: Data) -> DataFrame:
     """The reports exported as CSV files and loaded again with typed measures."""
     folder = scratch_folder(spark, "weather-export") / "reports.csv"
     csv_files.write_csv(Estate.of(spark, data).observations(), folder)
-    return csv_files.load_weather_csv(folder, multiline=True)
+    return csv_files.load_weather_csv(folder)
 
 
 def clean_weather(spark: SparkSession, data: Data) -> DataFrame:

@@ -17,38 +17,42 @@ _DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 
-# An unquoted empty field is always read as null. Naming a null word that text never holds stops
-# Spark from also reading the quoted empty field as null.
-READ_OPTIONS = {**_DIALECT, "nullValue": "\uffff"}
+
+def read_options(*, one_line_records: bool = False) -> dict[str, str | bool]:
+    """Options under which every record is read whole, or else the read fails and names it.
+
+    Quoted fields may hold line breaks, so a file is read by one task. If a file is known to have
+    ``one_line_records``, many tasks can share it.
+    """
+    return {
+        **_DIALECT,
+        "multiLine": not one_line_records,
+        "mode": "FAILFAST",
+        "unescapedQuoteHandling": "RAISE_ERROR",
+        # A surplus or missing field would go unnoticed if only the needed ones were split off.
+        "columnPruning": False,
+        # An unquoted empty field is always read as null. Naming a null word that text never holds
+        # stops Spark from also reading the quoted empty field as null.
+        "nullValue": "\uffff",
+    }
 
 
 def read_csv(
-    source: Location,
-    schema: StructType | str | None = None,
-    *,
-    multiline: bool = False,
-    strict: bool = False,
+    source: Location, schema: StructType | str | None = None, *, one_line_records: bool = False
 ) -> DataFrame:
-    """Read a CSV file or a folder of them.
+    """Read a CSV file or a folder of them under ``read_options``.
 
     Columns are matched to ``schema`` by position, so headers may be in any language. Without a
-    schema Spark infers one, at the price of an extra pass. ``multiline`` allows line breaks in
-    quoted fields, but then a file cannot be split among tasks. ``strict`` fails on a record that
-    does not fit the schema instead of filling in nulls.
+    schema Spark infers one, at the price of an extra pass.
     """
-    return source.spark.read.options(**READ_OPTIONS).csv(
-        source.path,
-        schema=schema,
-        inferSchema=schema is None,
-        multiLine=multiline,
-        mode="FAILFAST" if strict else "PERMISSIVE",
-    )
+    reader = source.spark.read.options(**read_options(one_line_records=one_line_records))
+    return reader.csv(source.path, schema=schema, inferSchema=schema is None)
 
 
 def write_csv(rows: DataFrame, target: Location) -> DataFrame:
     """Write a folder of CSV files, replacing earlier ones, and return its rows as read back."""
     rows.write.options(**_DIALECT, **MARK_COMPLETION).csv(target.path, mode="overwrite")
-    return read_csv(target, rows.schema, multiline=True, strict=True)
+    return read_csv(target, rows.schema)
 
 
 def without_missing_words(text: DataFrame, words: tuple[str, ...] = MISSING_WORDS) -> DataFrame:
@@ -56,9 +60,9 @@ def without_missing_words(text: DataFrame, words: tuple[str, ...] = MISSING_WORD
     return text.select(*(null_if_missing(text[name], words).alias(name) for name in text.columns))
 
 
-def load_weather_csv(source: Location, *, multiline: bool = False) -> DataFrame:
+def load_weather_csv(source: Location, *, one_line_records: bool = False) -> DataFrame:
     """Station reports with typed measures; nothing is checked, filled or dropped."""
-    text = read_csv(source, schemas.WEATHER_OBSERVATIONS, multiline=multiline)
+    text = read_csv(source, schemas.WEATHER_OBSERVATIONS, one_line_records=one_line_records)
     return without_missing_words(text).select(
         "town",
         F.col("ts").alias("ts_text"),

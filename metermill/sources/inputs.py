@@ -7,16 +7,19 @@ from metermill.sources.parquet_files import read_parquet
 from metermill.sources.schemas import INPUT_TABLES
 from metermill.sources.storage import Location
 
-# The two large exports are dirty text, one record per line, and the jobs judge their rows. The
-# other tables must fit their types and may have line breaks in their names.
 _EXPORTS = ("meter_readings", "weather_observations")
 
 
 class Inputs:
-    """Lazy access to the raw tables, each a single file or a folder of files."""
+    """Lazy access to the raw tables, each a single file or a folder of files.
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    A CSV record that does not fit its table is an error. ``one_line_records`` promises that no
+    field of the two large exports holds a line break, which lets many tasks share one file.
+    """
+
+    def __init__(self, spark: SparkSession, data_dir: str, *, one_line_records: bool = False):
         self.spark = spark
+        self.one_line_records = one_line_records
         self.folder = Location(spark, str(data_dir))
 
     def find(self, name: str) -> Location | None:
@@ -30,8 +33,8 @@ class Inputs:
         if source is None:
             raise FileNotFoundError(f"{self.folder.path} has neither {name}.parquet nor {name}.csv")
         if source.suffix == "csv":
-            curated = name not in _EXPORTS
-            return read_csv(source, INPUT_TABLES[name], multiline=curated, strict=curated)
+            splittable = self.one_line_records and name in _EXPORTS
+            return read_csv(source, INPUT_TABLES[name], one_line_records=splittable)
         return read_parquet(source, INPUT_TABLES[name])
 
     def readings(self) -> DataFrame:

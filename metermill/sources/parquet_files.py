@@ -26,8 +26,7 @@ def arrange(rows: DataFrame, by: Sequence[str], then_by: Sequence[str]) -> DataF
     A small partition then gets one file rather than one per task, and a large one is shared, along
     ``then_by``, among as many tasks as its size calls for.
     """
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return rows.repartitionByRange(tasks, *by, *then_by)
+    return rows.repartitionByRange(*by, *then_by)
 
 
 def write_partitioned(

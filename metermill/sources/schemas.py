@@ -22,6 +22,15 @@ CLEAN_WEATHER = """
     season string, day_of_week int
 """
 
+ENRICHED = """
+    building_id string, energy string, unit string, ts_hour timestamp_ntz, reading_date date,
+    hour_of_day int, consumption double, building_name string, building_type string, town string,
+    area_m2 int, year_built int, rating string, occupants int, temperature_c double,
+    humidity_pct double, radiation_wm2 double, wind_kmh double, precipitation_mm double,
+    season string, day_of_week int, valid_from date, valid_to date, unit_price double, cost double,
+    per_occupant double, per_m2 double, performance_index double, type_deviation double
+"""
+
 INPUT_TABLES = {
     "meter_readings": METER_READINGS,
     "weather_observations": WEATHER_OBSERVATIONS,

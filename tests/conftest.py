@@ -34,12 +34,15 @@ def settings(spark):
 
     def change(values: dict[str, str]) -> None:
         for key, value in values.items():
-            original.setdefault(key, spark.conf.get(key))
+            original.setdefault(key, spark.conf.get(key, None))
             spark.conf.set(key, value)
 
     yield change
-    for key, value in original.items():
-        spark.conf.set(key, value)
+    for key, value in reversed(original.items()):
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
@@ -60,13 +63,20 @@ def folder(spark, tmp_path) -> Location:
 
 
 @pytest.fixture(scope="session")
-def small_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+def data_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def small_dir(data_root) -> str:
+    return str(data_root / "sf0.001")
 
 
 @pytest.fixture(scope="session")
-def medium_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+def medium_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")

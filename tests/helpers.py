@@ -32,3 +32,10 @@ def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     """The rows as tuples, sorted by the given columns or by all of them."""
     chosen = list(columns or result.columns)
     return [tuple(row) for row in result.select(chosen).orderBy(chosen).collect()]
+
+
+def files_read(rows: DataFrame) -> int:
+    """How many files the scans behind ``rows`` open once partition filters are applied."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    scans = (leaves.apply(place) for place in range(leaves.size()))
+    return sum(scan.selectedPartitions().totalNumberOfFiles() for scan in scans)

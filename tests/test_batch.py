@@ -11,7 +11,7 @@ import pytest
 from metermill import cli
 from metermill.jobs import batch
 from metermill.jobs.hourly_store import HourlyStore
-from metermill.jobs.outputs import Outputs
+from metermill.jobs.outputs import Outputs, StoredTables
 from metermill.operators.correlation import VARIABLES
 from metermill.operators.enrichment import ENRICHED_COLUMNS
 from metermill.plans.catalog import PLANS
@@ -79,14 +79,14 @@ def test_a_run_stops_at_the_failed_job_and_resumes_there(interrupted_run, expect
 def test_the_stored_tables_hold_their_stated_results(outputs, expected):
     assert_same_rows(HourlyStore(outputs.hourly_store).read(), expected["hourly_store"])
     assert_same_rows(read_parquet(outputs.town_type_totals), expected["town_type_totals"])
-    assert_same_rows(read_parquet(outputs.enriched), expected["enrich_readings"])
+    assert_same_rows(StoredTables(outputs).enriched, expected["enrich_readings"])
     assert_same_rows(read_parquet(outputs.dashboard), expected["executive_dashboard"])
     for file in set(outputs.charts.names()) - {"season_pair_sample.parquet"}:
         assert_same_rows(read_parquet(outputs.charts / file), expected[Path(file).stem])
 
 
 def test_the_csv_exports_are_whole(outputs, expected):
-    schema = read_parquet(outputs.enriched).schema
+    schema = StoredTables(outputs).enriched.schema
     assert_same_rows(read_csv(outputs.enriched_csv, schema), expected["enrich_readings"])
     assert read_csv(outputs.anomalies).columns[: len(ENRICHED_COLUMNS)] == list(ENRICHED_COLUMNS)
     matrix = read_csv(outputs.correlation_matrix)
@@ -145,7 +145,16 @@ def test_stored_tables_can_be_queried_in_sql(spark, outputs, expected, capsys):
 
 
 @pytest.mark.parametrize(
-    "name", ["meter_outages", "weather_gap_fill", "box_stats", "audit_shortlist", "weather_effects"]
+    "name",
+    [
+        "meter_outages",
+        "weather_gap_fill",
+        "box_stats",
+        "audit_shortlist",
+        "weather_effects",
+        "cost_share",
+        "segment_stats",
+    ],
 )
 def test_questions_can_be_answered_without_the_raw_tables(spark, outputs, folder, expected, name):
     estate = StoredEstate(spark, folder.path, outputs.folder.path)
@@ -160,6 +169,32 @@ def test_a_named_question_can_be_saved(spark, csv_dir, folder, expected):
     assert_same_rows(read_parquet(target), expected["monthly_trend"])
 
 
+def test_a_delivery_can_be_checked_without_merging_it(spark, folder):
+    (folder / "late" / "a.csv").write_text("B,noon,gaz,2,kWh\nB,noon,gaz,2,5,kWh\n")
+    command = ["ingest", "--delivery", (folder / "late").path, "--out", folder.path]
+    assert cli.main(command, spark) == 0
+    outputs = Outputs(folder)
+    assert read_parquet(outputs.late_readings).collect() == [("B", "noon", "gaz", "2", "kWh")]
+    assert read_parquet(outputs.quarantined_lines).first()[:3] == ("a.csv", 2, "malformed")
+    assert not outputs.hourly_store.exists()
+
+
+def test_an_unfamiliar_file_can_be_inspected(spark, folder, capsys):
+    (folder / "new.csv").write_text("site,area\nfirst,1\nsecond,2\nthird,\n")
+    assert cli.main(["--rows", "2", "inspect", (folder / "new.csv").path], spark) == 0
+    shown = capsys.readouterr().out.replace(" ", "")
+    assert "|second|2|" in shown and "third" not in shown and "|area|int|" in shown
+
+
+def test_forecast_and_estimates_start_from_the_stored_tables(spark, csv_dir, outputs, expected):
+    out = ["--out", outputs.folder.path]
+    assert cli.main(["forecast", *out], spark) == 0
+    from_raw = PLANS["daily_consumption_forecast"](spark, csv_dir)
+    assert read_parquet(outputs.forecast).count() == from_raw.count() > 0
+    assert cli.main(["estimate", "--data", csv_dir, *out], spark) == 0
+    assert_same_rows(read_parquet(outputs.completed_series), expected["estimate_missing_readings"])
+
+
 def test_every_plan_is_listed_with_its_purpose(capsys):
     assert cli.main(["list"]) == 0
     assert len(capsys.readouterr().out.splitlines()) == len(PLANS)

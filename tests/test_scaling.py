@@ -3,10 +3,13 @@
 import re
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from metermill.operators import lookups, readings, weather
+from metermill.functions.exact import COST, FixedPoint
+from metermill.jobs import analysis
+from metermill.jobs.outputs import Outputs
+from metermill.operators import anomalies, dashboard, distributions, lookups, readings, weather
 from metermill.operators.ordering import sorted_slices
 from metermill.plans.catalog import PLANS
 from metermill.plans.estate import Estate
@@ -106,3 +109,45 @@ def test_sorted_slices_are_even_and_consecutive(spark, spread_out):
     assert largest_share(sliced, "slice_no") < 0.2
     numbers = [row.slice_no for row in sliced.orderBy("score", "id").collect()]
     assert numbers == sorted(numbers)
+
+
+@pytest.mark.parametrize("report", ["executive_dashboard", "descriptive_exports", "key_metrics"])
+def test_a_report_reads_the_hourly_rows_once(spark, awkward_dir, folder, monkeypatch, report):
+    estate, write = Estate(spark, awkward_dir), DataFrameWriter.parquet
+    hours = folder / "hours"
+    estate.priced().write.parquet(hours.path)
+    scans = []
+
+    def write_then_spoil_the_hours(writer, *arguments, **options):
+        plan = writer._df._jdf.queryExecution().executedPlan().toString()
+        write(writer, *arguments, **options)
+        if not scans:
+            scans.append(plan.count("FileScan"))
+            write(spark.range(0).write, hours.path, mode="overwrite")
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_then_spoil_the_hours)
+    enriched = spark.read.parquet(hours.path)
+    if report == "key_metrics":
+        result = dashboard.key_metrics(enriched, estate.buildings())
+    else:
+        result = getattr(analysis, report)(enriched, Outputs(folder))
+    assert result.collect() and scans == [1]
+
+
+def test_millions_of_bins_are_made_by_many_tasks(spark):
+    rows = spark.range(1001).selectExpr("double(if(id = 1000, 600000, id % 2)) AS amount")
+    bins = distributions.histograms(rows, [FixedPoint("amount", 0)])
+    n_bins, last, n_rows = bins.agg(F.count("*"), F.max("bin_no"), F.sum("row_count")).first()
+    assert n_bins == last + 1 > 3_000_000 and n_rows == 1001
+    assert largest_share(bins, F.spark_partition_id()) < 0.3
+
+
+def test_a_group_of_ten_million_large_readings_gets_z_scores(spark):
+    rows = spark.range(10**7).selectExpr("id", "'ecole' AS kind", "9999d + id % 2 AS consumption")
+    scored = anomalies.add_zscore(rows, by=["kind"]).where("id = 1").first()
+    assert (scored.building_mean, scored.zscore) == (9999.5, pytest.approx(1, abs=1e-6))
+
+
+def test_totals_stay_exact_where_a_double_would_drop_units(spark):
+    rows = spark.range(3000, numPartitions=1).selectExpr("if(id < 1000, 1e10d, 0.001d) AS cost")
+    assert rows.agg(COST.sum()).first()[0] == 1e13 + 2

@@ -7,14 +7,18 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 
+from metermill.jobs.concurrency import side_by_side
 from metermill.operators.frames import small_table
+from metermill.plans.catalog import PLANS
+from metermill.session import temporary_defaults
 from metermill.sources import deliveries, schemas
 from metermill.sources.csv_files import read_csv, write_csv
 from metermill.sources.inputs import Inputs
-from metermill.sources.parquet_files import arrange, read_parquet, write_partitioned
-from metermill.sources.scratch import CHECKPOINT_SETTING, staged
+from metermill.sources.parquet_files import arrange, read_parquet, write_parquet, write_partitioned
+from metermill.sources.scratch import CHECKPOINT_SETTING, scratch_scope, staged, staged_result
+from metermill.sources.storage import Location
 from tests.compare import assert_same_rows
-from tests.helpers import rows_of
+from tests.helpers import raw_readings, rows_of
 
 
 def test_csv_round_trip_changes_nothing(spark, folder):
@@ -37,6 +41,56 @@ def test_csv_inputs_are_matched_by_position(spark, tmp_path):
     assert rows_of(readings) == [("B1", " 1/2/2023 3:04", "gaz", "7,5", "kWh")]
 
 
+@pytest.fixture(scope="module")
+def with_line_breaks(spark, awkward_dir, tmp_path_factory) -> dict[str, str]:
+    """The awkward exports and some rows with line breaks, in a folder per file format."""
+    inputs, root = Inputs(spark, awkward_dir), Location(spark, str(tmp_path_factory.mktemp("both")))
+    readings = [
+        ("B", "2023-01-01 00:00:00\n", "gaz", "1,5", "kWh"),
+        ("B\r\n2", "2023-01-01 01:00:00", "gaz", "2", "kWh"),
+        ("B", "2023-01-01 02:00:00", "gaz", 'fault:\nB,"no",signal,at,all', "kWh"),
+    ]
+    report = ("Two\nlines", "2023-01-01 00:00:00", "1,5", "2", "3", "4", "no\nrain")
+    exports = {
+        "meter_readings": raw_readings(spark, readings),
+        "weather_observations": small_table(spark, [report], schemas.WEATHER_OBSERVATIONS),
+    }
+    for name, added in exports.items():
+        rows = inputs.table(name).union(added)
+        write_csv(rows, root / "csv" / f"{name}.csv")
+        write_parquet(rows, root / "parquet" / f"{name}.parquet")
+    return {form: (root / form).path for form in ("csv", "parquet")}
+
+
+@pytest.mark.parametrize(
+    "name", ["audit_raw_readings", "hourly_store", "clean_weather", "stream_meter_faults"]
+)
+def test_csv_exports_with_line_breaks_give_what_parquet_gives(spark, with_line_breaks, name):
+    assert_same_rows(*(PLANS[name](spark, path) for path in with_line_breaks.values()))
+
+
+@pytest.mark.parametrize("one_line_records", [False, True])
+@pytest.mark.parametrize("record", ["B7,t,gaz,18,10,kWh", "B7,t,gaz", 'B7,t,gaz,"1,kWh'])
+def test_an_unsound_record_is_reported(spark, tmp_path, record, one_line_records):
+    (tmp_path / "meter_readings.csv").write_text(f'a,b,c,d,e\n{record}\nB1,t,gaz,"7,5",kWh\n')
+    readings = Inputs(spark, tmp_path, one_line_records=one_line_records).readings()
+    with pytest.raises((PySparkException, Py4JJavaError), match="meter_readings.csv"):
+        readings.select("energy").collect()
+
+
+def test_one_line_records_are_split_among_tasks_and_a_line_break_is_reported(
+    spark, tmp_path, settings
+):
+    settings({"spark.sql.files.maxPartitionBytes": "500"})
+    export, inputs = tmp_path / "meter_readings.csv", Inputs(spark, tmp_path, one_line_records=True)
+    export.write_text("a,b,c,d,e\n" + 'B1,t,gaz,"7,5",kWh\n' * 100)
+    tasks = rows_of(inputs.readings().selectExpr("spark_partition_id() AS task"))
+    assert len(tasks) == 100 and len(set(tasks)) > 2
+    export.write_text('a,b,c,d,e\nB1,"t\n",gaz,1,kWh\n')
+    with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED"):
+        inputs.readings().collect()
+
+
 def test_a_tariff_file_that_does_not_fit_its_types_is_an_error(spark, tmp_path):
     (tmp_path / "tariffs.csv").write_text("a,b,c,d\n2023-01-01,2023-12-31,gaz,cheap\n")
     with pytest.raises((PySparkException, Py4JJavaError), match="MALFORMED"):
@@ -53,7 +107,7 @@ def test_types_are_inferred_without_a_schema(folder):
     assert read_csv(folder).dtypes == [("id", "string"), ("area", "int"), ("price", "double")]
 
 
-def test_a_hot_partition_is_written_by_several_tasks(spark, folder):
+def test_a_hot_partition_is_written_by_several_tasks(spark, folder, spread_out):
     rows = spark.range(9000).selectExpr("id", "if(id % 3 = 0, 0, id % 40) AS part")
     write_partitioned(arrange(rows, ["part"], then_by=["id"]), folder, ["part"])
     assert_same_rows(read_parquet(folder, rows.schema), rows)
@@ -61,10 +115,21 @@ def test_a_hot_partition_is_written_by_several_tasks(spark, folder):
     assert len(list(Path(folder.path).glob("*/*.parquet"))) < 40 + 8
 
 
-def test_staged_tables_lie_in_the_checkpoint_folder(spark):
-    files = staged(spark.range(3)).inputFiles()
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
-    assert files and all(root.removeprefix("file:") in file for file in files)
+def test_staged_tables_lie_in_the_checkpoint_folder_for_their_scope(spark, folder, settings):
+    settings({"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"})
+    settings({CHECKPOINT_SETTING: folder.path})
+    with scratch_scope():
+        side_by_side(spark, {"other thread": lambda: staged(spark.range(3))})
+        result = staged_result(spark, lambda: staged(spark.range(3)).where("id > 0"))
+        assert len(folder.names()) == 2 and rows_of(result) == [(1,), (2,)]
+    assert folder.exists() and not folder.names()
+
+
+def test_temporary_defaults_yield_to_the_session_and_leave_no_trace(spark):
+    owned, unset = "spark.sql.shuffle.partitions", "spark.sql.files.maxRecordsPerFile"
+    with temporary_defaults(spark, {owned: "1", unset: "1"}):
+        assert (spark.conf.get(owned), spark.conf.get(unset)) == ("8", "1")
+    assert (spark.conf.get(owned), spark.conf.get(unset, None)) == ("8", None)
 
 
 def test_lines_keep_their_numbers_when_files_are_split(folder, settings):
