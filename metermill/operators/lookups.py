@@ -26,3 +26,16 @@ def broadcast_if_small(lookup: DataFrame) -> DataFrame:
 def attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Give each row the figures of its group. They are stored now, which reveals their size."""
     return rows.join(broadcast_if_small(staged(figures, "group-figures")), list(keys), "left")
+
+
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: str, lanes: int = 8
+) -> DataFrame:
+    """An inner join for streams, where adaptive execution cannot split a busy key.
+
+    Each key's rows are dealt into ``lanes`` by the column ``spread_by``.
+    """
+    lane_numbers = F.explode(F.sequence(F.lit(0), F.lit(lanes - 1)))
+    repeated = broadcast_if_small(lookup).withColumn("_lane", lane_numbers)
+    dealt = rows.withColumn("_lane", F.pmod(F.hash(spread_by), F.lit(lanes)))
+    return dealt.join(repeated, [*keys, "_lane"]).drop("_lane")

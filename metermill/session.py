@@ -23,6 +23,13 @@ _UNLESS_SET = {
     # Equal stages then generate equal code wherever they stand in a plan.
     "spark.sql.codegen.useIdInClassName": "false",
 }
+STREAMING = _UNLESS_SET | {
+    # State then lies on disk, and a batch reads and checkpoints only the keys that it touches.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
 def create_session(

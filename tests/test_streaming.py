@@ -117,6 +117,43 @@ def test_compaction_keeps_the_table_and_leaves_few_folders_to_read(spark, folder
         assert rows_of(log.current()) == sorted(table.items())
     read = {Path(file).parent.name for file in log.current().inputFiles()}
     assert read == {"batches-0-3", "batches-4-5", "batches-6-6"}
+    assert set(folder.names()) - read == {"batches-4-4", "batches-5-5"}
+
+
+@pytest.mark.parametrize(
+    "name", ["stream_hourly_means", "stream_town_monthly_cost", "stream_gas_weather_match"]
+)
+def test_late_rows_cost_nothing_for_untouched_meters(
+    spark, folder, awkward_dir, name, settings, monkeypatch
+):
+    settings({"spark.sql.shuffle.partitions": "2"})
+    estate = Estate(spark, awkward_dir)
+    known = estate.buildings().first().building_id
+    hour = "string(timestampadd(HOUR, id % 2000, TIMESTAMP_NTZ '2023-01-01 00:00:00')) AS ts"
+    meter = f"if(id < 2000, '{known}', string(id % 50)) AS building_id"
+    history = spark.range(10_000, numPartitions=1).selectExpr(
+        meter, hour, "'gaz' AS energy", "'5' AS consumption", "'kWh' AS unit"
+    )
+    inbox, reports = folder / "readings", folder / "reports"
+    history.write.parquet(inbox.path)
+    estate.observations().write.parquet(reports.path)
+    streams = [watch_folder(inbox, schemas.METER_READINGS, files_per_batch=1)]
+    job = JOBS[name](folder / "job", estate)
+    if isinstance(job, GasWeatherMatch):
+        streams.append(watch_folder(reports, schemas.WEATHER_OBSERVATIONS))
+    job.catch_up(*streams)
+
+    for day in range(1, 5):
+        late = [(known, f"2023-0{month}-0{day} 00:30:00", "gaz", "1", "kWh") for month in (1, 2, 3)]
+        raw_readings(spark, late).coalesce(1).write.parquet(inbox.path, mode="append")
+    monkeypatch.setattr(BatchLog, "_read", None)
+    query = job.start(*streams)
+    query.awaitTermination()
+    assert len(query.recentProgress) == 4
+    for progress in query.recentProgress:
+        states = progress["stateOperators"]
+        assert sum(state["numRowsTotal"] for state in states) > 3000
+        assert 0 < sum(state["customMetrics"]["rocksdbGetCount"] for state in states) < 100
 
 
 def test_the_command_line_streams_an_inbox_of_csv_files(spark, folder, capsys):
