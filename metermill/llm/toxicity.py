@@ -2,8 +2,8 @@
 
 Each link sees a text's features and the probabilities of the categories before it. In training
 those probabilities are out-of-fold predictions, so that a link learns to trust them only as far as
-they hold on unseen texts. A feature is the presence of a lower-cased word, or of the first few
-characters of one, anywhere in the text: one insult counts in a long text, and so do inflections.
+they hold on unseen texts. A feature is the presence of a lower-cased word, or of a stem with any
+ending, anywhere in the text: one insult counts in a long text, and so do its inflections.
 """
 
 from collections.abc import Iterator, Sequence
@@ -22,8 +22,8 @@ from metermill.llm import arrays, logistic, texts
 from metermill.llm.tables import stored
 from metermill.sources.scratch import scratch_scope
 
-# A word is followed by a space, so the longest of these beginnings is the word itself.
-_STEM_LENGTHS = (4, 5, 6, 64)
+_STEM_LENGTHS = range(3, 9)
+_MAX_WORD_LENGTH = 64
 _MIN_TEXTS_PER_FEATURE = 3
 _SLICE_BYTES = 2**21
 _NO_FOLD = -1
@@ -50,7 +50,7 @@ def train_chain(
     max_examples: int = 20_000,
     max_features: int = 1_000,
     n_folds: int = 3,
-    penalty: float = 0.6,
+    penalty: float = 0.3,
 ) -> Chain:
     """Fit a chain to the 0/1 columns ``categories`` of ``labels``, in that order.
 
@@ -119,16 +119,24 @@ def _features_of(
     """The given features, or else all that occur, and each pair of a text and a feature in it."""
     lowered = (text.decode(errors="replace").lower().encode() for text in column.to_pylist())
     words = texts.split_words(lowered, texts.SPLIT_AT_PUNCTUATION)
-    ended = pc.binary_join_element_wise(words.vocabulary.view(pa.string()), " ", "")
-    stems = pa.concat_arrays([pc.utf8_slice_codeunits(ended, 0, size) for size in _STEM_LENGTHS])
-    features = stems.unique() if features is None else features
-    of_word = pc.index_in(stems, features).fill_null(-1).to_numpy().reshape(len(_STEM_LENGTHS), -1)
+    forms = _forms_of(words.vocabulary.view(pa.string()))
+    features = forms.unique().drop_null() if features is None else features
+    of_word = pc.index_in(forms, features).fill_null(-1).to_numpy().reshape(forms.num_chunks, -1)
     relevant = (of_word >= 0).any(axis=0)[words.tokens]
     feature = of_word[:, words.tokens[relevant]]
     pairs = arrays.owners(words.per_text)[relevant] * len(features) + feature
     return features, *np.divmod(arrays.distinct(pairs[feature >= 0]), len(features))
 
 
+def _forms_of(words: pa.Array) -> pa.ChunkedArray:
+    """The words, and per stem length a chunk with ``stem-`` for each longer word, else null."""
+    lengths, forms = pc.utf8_length(words), [pc.utf8_slice_codeunits(words, 0, _MAX_WORD_LENGTH)]
+    for size in _STEM_LENGTHS:
+        stems = pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, size), "-", "")
+        forms.append(pc.if_else(pc.greater(lengths, size), stems, None))
+    return pa.chunked_array(forms)
+
+
 def _examples(
     docs: DataFrame, labels: DataFrame, categories: Sequence[str], limit: int, n_folds: int
 ) -> DataFrame:
