@@ -1,43 +1,63 @@
 """From raw documents to training shards: identify, deduplicate, decontaminate, mix and shard.
 
 A stage takes the session, the documents that the stage before it kept, and the data folder. All
-but the last return the columns of the documents.
+but the last return the columns that they were given, extra ones included, whatever their names. No
+stage changes a text, and each turns an empty table into an empty one.
 """
 
-from functools import partial
+import argparse
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from metermill.llm import decontamination, language_id, mixing, queries, sharding, simhash
-from metermill.sources.scratch import staged_result
+from metermill.llm.tables import stored_result
+from metermill.session import create_session
+from metermill.sources.scratch import scratch_scope
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that have no letter or resemble none of the labelled languages."""
+    """Drop documents that resemble none of the languages learned from the column ``lang``.
+
+    Null and empty texts and those without a letter go. A row with a null ``lang`` is judged by its
+    text like any other, so repeated rows share their fate. If no row has a ``lang``, all go.
+    """
     return language_id.keep_identified(docs, language_id.learn_profiles(docs))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id in each group of near duplicates."""
+    """Keep the document with the smallest id in each group of near duplicates.
+
+    Of repeated rows one stays. A null id ranks last, and null and blank texts form one group.
+    """
     return simhash.drop_near_duplicates(
         docs, shingle_words=queries.SHINGLE_WORDS, max_distance=queries.MAX_BIT_DISTANCE
     )
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that hold a phrase of the benchmark."""
+    """Drop documents that hold a phrase of the benchmark anywhere in their text.
+
+    Each row is judged by its own text, also if its id is null or repeated. Null texts stay.
+    """
     benchmark = queries.table(spark, sf_dir, "benchmark")
     return decontamination.drop_contaminated(docs, benchmark, window=queries.BENCHMARK_WINDOW)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Leave out or repeat documents to meet the sources' weights, and sort them for training."""
+    """Leave out or repeat whole documents to meet the sources' weights; sort them for training.
+
+    Texts without words go. A null source is a source, and repeated rows are separate documents.
+    """
     plan = mixing.plan_mix(docs, queries.cycling_schedules(docs), max_epochs=queries.MAX_EPOCHS)
     return mixing.training_order(plan).select("document.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``shard`` and ``slot``. Slots keep the stored order, so each shard has the curriculum."""
+    """Add ``shard`` and ``slot``. Slots keep the stored order, so each shard has the curriculum.
+
+    Every row stays. Rows with the same id, or with none, share a shard but not a slot.
+    """
     return sharding.assign_shards(docs, queries.N_SHARDS, order=sharding.stored_order(docs))
 
 
@@ -51,8 +71,29 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result for the next to read."""
-    docs = queries.table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = staged_result(spark, partial(stage, spark, docs, sf_dir), name)
-    return docs
+    """Apply the stages to the folder's documents.
+
+    Each result is stored as Parquet for the next stage to read, and freed once that one is stored.
+    """
+
+    def after(n_stages: int) -> DataFrame:
+        if n_stages == 0:
+            return queries.table(spark, sf_dir, "documents")
+        name, stage = STAGES[n_stages - 1]
+        return stored_result(spark, lambda: stage(spark, after(n_stages - 1), sf_dir), name)
+
+    return after(len(STAGES))
+
+
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Run the pipeline and write a Parquet folder per shard."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="folder of the documents and the benchmark")
+    parser.add_argument("--out", required=True, help="new folder for the shards")
+    options = parser.parse_args(arguments)
+    with scratch_scope():
+        sharding.write_shards(run(spark or create_session(), options.data), options.out)
+
+
+if __name__ == "__main__":
+    main()

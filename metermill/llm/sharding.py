@@ -57,7 +57,8 @@ def assign_shards(
     """
     rows = rows.drop("shard", "slot")
     hashable = [f"`{name.replace('`', '``')}`" for name, kind in rows.dtypes if "map<" not in kind]
-    sort_keys = [*order, F.xxhash64(*hashable)]
+    # Where a row is stored tells apart even exact repeats, so a flood of them is split too.
+    sort_keys = [*order, F.xxhash64(*hashable), F.xxhash64(F.lit(0), *stored_order(rows))]
     keyed = rows.select(
         F.struct("*").alias("row"),
         shard_of(F.col(key), n_shards).alias("shard"),

@@ -25,6 +25,7 @@ BITS = 64
 # About this many comparisons cost as much as shuffling one more row.
 _COMPARISONS_PER_ROW = 64
 _COMPARISONS_AT_ONCE = 1_000_000
+_SHINGLES_AT_ONCE = 2**15
 
 
 def fingerprint(text: bytes, shingle_words: int = 4, seed: int = 42) -> int:
@@ -37,7 +38,10 @@ def fingerprint(text: bytes, shingle_words: int = 4, seed: int = 42) -> int:
     shifted = (words[offset:] for offset in range(min(shingle_words, len(words))))
     shingles = map(b" ".join, zip(*shifted))
     hashes = np.fromiter(map(xxhash.xxh64_intdigest, shingles, repeat(seed)), np.uint64)
-    votes = np.unpackbits(hashes.view(np.uint8)).reshape(-1, BITS).sum(axis=0, dtype=np.uint32)
+    votes = np.zeros(BITS, np.int64)
+    for start in range(0, len(hashes), _SHINGLES_AT_ONCE):
+        bits = np.unpackbits(hashes[start : start + _SHINGLES_AT_ONCE].view(np.uint8))
+        votes += bits.reshape(-1, BITS).sum(axis=0, dtype=np.uint16)
     return int(np.packbits(votes > len(hashes) // 2).view(np.int64)[0])
 
 

@@ -73,7 +73,8 @@ def _documents(dice: random.Random, items: list[str]) -> list[tuple]:
         parts[1:1] = [extra for every, extra in extras.items() if number % every == 0]
         texts.append((" ".join(parts), lang))
     original, long = prose(dice, 900), prose(dice, 60_000)
-    odd = [None, "", " \t\r\n", "\n\n", "12 34 --", "Ka", "ka LO mi", "你好 世界 😀", "é" * 101]
+    odd = [None, "", " \t\r\n", "\n\n", "12 34 --", "Ka", "ka LO mi"]
+    odd += ["你好 世界 😀", "é" * 101]
     odd += [original, original, original.upper(), original + " tu", "ra " + original, long]
     odd += [f"{items[0].upper()} {items[2]} so {items[1][:-20]} {items[3]}", "ka zig", "zag ka"]
     odd += ["ka ZIG-zag zig zag", "a nameless item", "second text", "ho " * 500, "x" * 5000]

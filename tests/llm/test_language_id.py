@@ -57,7 +57,8 @@ def test_held_out_documents_get_their_language(spark, medium_dir):
 
 
 def test_the_whole_of_a_long_text_decides(spark, docs):
-    texts = documents(spark, ["kalo mitu " * 30_000 + "даны просто " * 60_000, "你好", "42"])
+    mostly_cc = "kalo mitu " * 30_000 + "даны просто " * 60_000
+    texts = documents(spark, [mostly_cc, "你好", "42"])
     profiles = language_id.learn_profiles(docs)
     assert texts.select(language_id.language_of(profiles, 20)["lang"]).first()[0] == "cc"
     assert bag(language_id.keep_identified(texts, profiles).select("doc_id")) == {(0,): 1}

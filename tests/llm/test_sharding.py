@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from metermill.llm import queries, sharding
+from metermill.sources.scratch import staged
 from tests.helpers import evaluate
 from tests.llm.helpers import bag
 
@@ -62,3 +63,9 @@ def test_a_large_shard_is_numbered_in_order_and_written_by_many_tasks(spark, tmp
     with pytest.raises(AnalysisException, match="already exists"):
         sharding.write_shards(sharded, path)
     assert sharding.stored_order(rows) == []
+
+
+def test_a_flood_of_one_row_is_numbered_by_many_tasks(spark, spread_out):
+    sharded = sharding.assign_shards(staged(spark.range(3000).selectExpr("7 AS doc_id")), 40)
+    assert sorted(row.slot for row in sharded.collect()) == list(range(3000))
+    assert len(sharded.inputFiles()) == 8
