@@ -26,6 +26,7 @@ _DOC = "struct<doc_id: long, text_hash: long>"
 _SEGMENT = f"docs array<{_DOC}>, n_words array<long>, terms array<binary>, postings binary"
 _MATCH = f"doc {_DOC}, item_id string, start long, end long"
 _CANDIDATES_AT_ONCE = 500_000
+_CHECKSUM_BASE = 1_000_003
 _NO_WORD = -1
 
 
@@ -134,7 +135,10 @@ def _windows_of(items: pa.StructArray, width: int) -> _Windows:
     places = arrays.ranges(bounds[:-1], per_item)[:, None] + np.arange(width)
     inside = places < bounds[item + 1, None]
     phrases = np.where(inside, words.tokens[np.where(inside, places, 0)], _NO_WORD)
-    distinct = np.unique(np.column_stack([item, phrases]), axis=0)
+    # Sorting by a checksum brings an item's repeats of a phrase together, to be looked up once.
+    rows = np.column_stack([item, phrases])
+    rows = rows[np.argsort(rows @ _CHECKSUM_BASE ** np.arange(width + 1))]
+    distinct = rows[arrays.changes(*rows.T)]
     return _Windows(items.field("item_id"), words.vocabulary, distinct[:, 0], distinct[:, 1:])
 
 

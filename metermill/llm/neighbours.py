@@ -100,6 +100,14 @@ def nearest(
     return ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "distance")
 
 
+def measured_recall(forest: Forest, queries: DataFrame, found: DataFrame, k: int = 10) -> float:
+    """The share of true neighbours in ``found``, by comparing the queries with every vector."""
+    pair = ["query_id", "vec_id"]
+    hits = found.select(*pair, F.lit(1).alias("hit"))
+    compared = nearest(forest, queries, k, recall=1).join(hits, pair, "left")
+    return compared.agg(F.coalesce(F.avg(F.zeroifnull("hit")), F.lit(1.0))).first()[0]
+
+
 class _Shard:
     """The forest of one shard. A tree's number leads its hashes, so all trees share one array."""
 

@@ -55,7 +55,8 @@ def test_recall_holds_on_vectors_without_clusters(spark, medium_dir):
     exact = exact_neighbours(vectors.toArrow().to_pylist(), 5)
     forest, asked = neighbours.build_forest(vectors), vectors.where("vec_id % 5 = 0")
     assert recall_of(neighbours.nearest(forest, asked), exact) >= 0.95
-    assert 0.5 <= recall_of(neighbours.nearest(forest, asked, recall=0.5), exact) < 0.95
+    hasty = neighbours.nearest(forest, asked, recall=0.5)
+    assert 0.5 <= recall_of(hasty, exact) == neighbours.measured_recall(forest, asked, hasty) < 0.95
 
 
 def test_full_recall_is_exact_over_many_shards_and_shuffled_blocks(
