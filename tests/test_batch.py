@@ -183,7 +183,7 @@ def test_an_unfamiliar_file_can_be_inspected(spark, folder, capsys):
     (folder / "new.csv").write_text("site,area\nfirst,1\nsecond,2\nthird,\n")
     assert cli.main(["--rows", "2", "inspect", (folder / "new.csv").path], spark) == 0
     shown = capsys.readouterr().out.replace(" ", "")
-    assert "|second|2|" in shown and "third" not in shown and "|area|int|" in shown
+    assert "|second|2|" in shown and "third" not in shown and "|area|2|int|3|1|" in shown
 
 
 def test_forecast_and_estimates_start_from_the_stored_tables(spark, csv_dir, outputs, expected):
