@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from metermill.operators.lookups import salted_join
 from metermill.operators.periods import days_of, on_days
 from metermill.operators.readings import METER, meter_faults, valid_readings
 from metermill.sources.parquet_files import write_parquet
@@ -54,12 +55,11 @@ class ThresholdAlerts(StreamingJob):
     def absorb(self, valid: DataFrame, batch_id: int) -> None:
         """Store the alerts that one batch of valid readings is the first to show.
 
-        As a batch step this collapses repeats before the shuffle and lets Spark split the join
-        key of a busy meter, neither of which a streaming ``dropDuplicates`` allows.
+        As a batch step this collapses repeats before the shuffle, which a streaming
+        ``dropDuplicates`` does not.
         """
         excessive = write_parquet(
-            valid.distinct()
-            .join(self._limits, list(METER))
+            salted_join(valid.distinct(), self._limits, METER, spread_by="ts")
             .where(F.col("consumption") > F.col("alert_limit"))
             .withColumn("reading_date", F.col("ts").cast("date")),
             self.folder / "last_batch",

@@ -103,6 +103,14 @@ def test_one_town_is_filled_by_all_tasks(flood, spread_out):
     assert largest_share(clean.where("temperature_c > 0"), F.spark_partition_id()) < 0.2
 
 
+def test_one_meter_of_a_stream_is_joined_by_several_tasks(spark, flood, spread_out, monkeypatch):
+    monkeypatch.setattr(lookups, "MAX_BROADCAST_BYTES", 0)
+    rows = flood.distinct().selectExpr("ts", "length(ts) AS id")
+    joined = lookups.salted_join(rows, spark.range(100), ["id"], spread_by="ts")
+    assert joined.count() == rows.count()
+    assert largest_share(joined, F.spark_partition_id()) < 0.4
+
+
 def test_sorted_slices_are_even_and_consecutive(spark, spread_out):
     rows = spark.range(30_000).selectExpr("id", "if(id % 3 = 0, 0, id) AS score")
     sliced = sorted_slices(rows, ["score", "id"])
