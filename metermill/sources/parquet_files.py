@@ -5,8 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from metermill.session import temporary_defaults
 from metermill.sources.storage import MARK_COMPLETION, Location
 
+# Each folder costs a file, so even a small shuffle is worth sharing among all cores.
+_MANY_FOLDERS = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k"}
+
 
 def read_parquet(source: Location, schema: StructType | str | None = None) -> DataFrame:
     """Read a table. A declared schema saves a job and gives partition columns their types."""
@@ -38,9 +42,8 @@ def write_partitioned(
     keep_other_partitions: bool = False,
 ) -> None:
     """Write one folder per value of ``by``, replacing the table or only the folders written."""
-    (
-        rows.sortWithinPartitions(*by, *sort_by)
-        .write.options(**MARK_COMPLETION)
-        .option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
-        .parquet(target.path, mode="overwrite", partitionBy=list(by))
+    writer = rows.sortWithinPartitions(*by, *sort_by).write.options(
+        **MARK_COMPLETION, partitionOverwriteMode="dynamic" if keep_other_partitions else "static"
     )
+    with temporary_defaults(rows.sparkSession, _MANY_FOLDERS):
+        writer.parquet(target.path, mode="overwrite", partitionBy=list(by))
