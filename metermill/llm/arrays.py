@@ -3,6 +3,7 @@
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 import zstandard
 
 
@@ -67,3 +68,33 @@ def pack_sorted(values: np.ndarray) -> bytes:
 def unpack_sorted(packed: bytes) -> np.ndarray:
     """The numbers given to ``pack_sorted``."""
     return np.cumsum(unpack(packed))
+
+
+def pack_lists(values: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    """A binary string per list of whole numbers from 0 up, as base-128 varints.
+
+    Unlike ``pack``, this has no cost per list, so it suits any number of short ones.
+    """
+    width = max(1, -(-int(values.max(initial=0)).bit_length() // 7))
+    digits = np.empty((len(values), width), np.uint8)
+    for place in range(width):
+        digits[:, place] = values.astype(np.uint8) | (values > 0x7F).view(np.uint8) << 7
+        values = values >> 7
+    used = np.ones(digits.shape, bool)
+    used[:, 1:] = digits[:, :-1] > 0x7F
+    data = digits[used]
+    offsets = np.append(0, np.flatnonzero(data <= 0x7F) + 1)[bounds_of(lengths)].astype(np.int32)
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
+def unpack_lists(packed: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    """The values and lengths given to ``pack_lists``."""
+    strings = packed.to_numpy(zero_copy_only=False)
+    data = np.frombuffer(b"".join(strings), np.uint8)
+    last = np.flatnonzero(data <= 0x7F)
+    values, widths = data[last].astype(np.int64), np.diff(last, prepend=-1).astype(np.uint8)
+    for back in range(1, widths.max(initial=0)):
+        values = np.where(widths > back, values << 7 | data.take(last - back) & 0x7F, values)
+    offsets = bounds_of(np.fromiter(map(len, strings), np.int64))
+    return values, np.diff(np.searchsorted(last, offsets))

@@ -4,9 +4,10 @@ The model is never in one place. For each order, documents are exploded into n-g
 summed into a count table that is partitioned by hash, and the table is joined to the n-grams that
 are to be scored. The counts then return to their documents, where the words' scores are summed.
 
-Rows are packed to keep the shuffles near the size of the text. A row of n-grams holds the distinct
-63-bit hashes that one block of documents has in one bucket of the table, so that even the commonest
-n-gram travels once per block. A row of the table is one bucket.
+Rows are packed to keep shuffles small. A row of n-grams holds the distinct hashes that one block
+of documents has in one bucket of the table, so that even the commonest n-gram travels once per
+block. A row of the table is one bucket. As buckets grow in number, rows hold fewer hashes, down to
+the plain plan's one row per n-gram.
 """
 
 import math
@@ -29,6 +30,8 @@ _FOUND = "bucket long, block long, counts binary"
 _SCORE = "doc_id long, n_words long, n_unknown long, log_score double"
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
 _BUCKETS_PER_PARTITION = 2
+# Among the million n-grams of a bucket, fewer than one in 10^8 then shares its hash.
+_HASHES_PER_BUCKET = 2**48
 
 
 def score_documents(
@@ -69,7 +72,7 @@ def score_documents(
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         per_order = [_counts_of(counts, n) for n in range(1, order + 1)]
         row = block.to_struct_array()[0]
-        return _score_block(row, per_order, corpus_words, backoff, leave_own_out)
+        return _score_block(row, per_order, n_buckets, corpus_words, backoff, leave_own_out)
 
     counts = reduce(DataFrame.unionByName, map(found, range(1, order + 1)))
     scores = blocks.groupBy("block").cogroup(counts.groupBy("block")).applyInArrow(score, _SCORE)
@@ -99,20 +102,20 @@ def explode_ngrams(blocks: DataFrame, n: int, n_buckets: int) -> DataFrame:
     """Per ``bucket`` and ``block``: the ascending ``hashes`` of its n-grams, with ``counts``."""
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lowest_hashes = np.arange(n_buckets) * (np.iinfo(np.int64).max // n_buckets)
         for block in (row for batch in batches for row in batch.to_struct_array()):
-            hashes, counts = np.unique(_ngram_hashes(*_words_of(block), n), return_counts=True)
-            bounds = np.append(np.searchsorted(hashes, lowest_hashes), len(hashes))
-            buckets = np.flatnonzero(np.diff(bounds))
-            if parts := [slice(bounds[bucket], bounds[bucket + 1]) for bucket in buckets]:
-                yield pa.record_batch(
-                    {
-                        "bucket": buckets,
-                        "block": pa.repeat(block["block"], len(parts)),
-                        "hashes": [arrays.pack_sorted(hashes[part]) for part in parts],
-                        "counts": [arrays.pack(counts[part]) for part in parts],
-                    }
-                )
+            ngrams = _ngram_hashes(*_words_of(block), n, n_buckets)
+            hashes, counts = np.unique(ngrams, return_counts=True)
+            bucket, within = np.divmod(hashes, _bucket_width(n_buckets))
+            firsts = np.flatnonzero(arrays.changes(bucket))
+            lengths = np.diff(firsts, append=len(hashes))
+            yield pa.record_batch(
+                {
+                    "bucket": bucket[firsts],
+                    "block": pa.repeat(block["block"], len(firsts)),
+                    "hashes": _pack_ascending(within, lengths),
+                    "counts": arrays.pack_lists(counts, lengths),
+                }
+            )
 
     return blocks.mapInArrow(explode, _NGRAMS)
 
@@ -121,14 +124,14 @@ def count_table(ngrams: DataFrame) -> DataFrame:
     """Per ``bucket``: the ascending ``hashes`` of all its n-grams, and their total ``counts``."""
 
     def add_up(bucket: pa.Table) -> pa.Table:
-        hashes = np.concatenate([*map(arrays.unpack_sorted, bucket["hashes"].to_pylist())])
-        counts = np.concatenate([*map(arrays.unpack, bucket["counts"].to_pylist())])
-        distinct, place = np.unique(hashes, return_inverse=True)
+        distinct, place = np.unique(_unpack_ascending(bucket["hashes"])[0], return_inverse=True)
+        totals = np.bincount(place, arrays.unpack_lists(bucket["counts"])[0]).astype(np.int64)
+        lengths = np.array([len(distinct)])
         return pa.table(
             {
                 "bucket": bucket["bucket"][:1],
-                "hashes": [arrays.pack_sorted(distinct)],
-                "counts": [arrays.pack(np.bincount(place, counts).astype(np.int64))],
+                "hashes": _pack_ascending(distinct, lengths),
+                "counts": arrays.pack_lists(totals, lengths),
             }
         )
 
@@ -139,15 +142,12 @@ def join_counts(ngrams: DataFrame, table: DataFrame) -> DataFrame:
     """Per row of ``ngrams``: the table's ``counts`` in the order of its hashes; 0 where absent."""
 
     def look_up(wanted: pa.Table, bucket: pa.Table) -> pa.Table:
-        beyond = [np.iinfo(np.int64).max]
-        known = np.concatenate([*map(arrays.unpack_sorted, bucket["hashes"].to_pylist()), beyond])
-        totals = np.concatenate([*map(arrays.unpack, bucket["counts"].to_pylist()), [0]])
-        counts = []
-        for hashes in map(arrays.unpack_sorted, wanted["hashes"].to_pylist()):
-            at = np.searchsorted(known, hashes)
-            counts.append(arrays.pack(np.where(known[at] == hashes, totals[at], 0)))
-        packed = pa.array(counts, pa.binary())
-        return wanted.select(["bucket", "block"]).append_column("counts", packed)
+        known = np.append(_unpack_ascending(bucket["hashes"])[0], _HASHES_PER_BUCKET)
+        totals = np.append(arrays.unpack_lists(bucket["counts"])[0], 0)
+        hashes, lengths = _unpack_ascending(wanted["hashes"])
+        at = np.searchsorted(known, hashes)
+        counts = arrays.pack_lists(np.where(known[at] == hashes, totals[at], 0), lengths)
+        return wanted.select(["bucket", "block"]).append_column("counts", counts)
 
     return ngrams.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInArrow(look_up, _FOUND)
 
@@ -159,23 +159,41 @@ def _words_of(block: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
     return vocabulary[arrays.unpack(block["tokens"].as_py())], places
 
 
-def _ngram_hashes(words: np.ndarray, places: np.ndarray, n: int) -> np.ndarray:
+def _bucket_width(n_buckets: int) -> int:
+    return min(_HASHES_PER_BUCKET, 2**63 // n_buckets)
+
+
+def _ngram_hashes(words: np.ndarray, places: np.ndarray, n: int, n_buckets: int) -> np.ndarray:
     """A hash of the n-gram that ends in each word with enough words before it."""
     hashes = words
     for back in range(1, n):
         hashes = (hashes ^ hashes >> 29) * _MIXER + np.roll(words, back)
-    return (hashes[places >= n - 1] >> 1).view(np.int64)
+    return (hashes[places >= n - 1] % (n_buckets * _bucket_width(n_buckets))).view(np.int64)
+
+
+def _pack_ascending(hashes: np.ndarray, lengths: np.ndarray) -> pa.Array:
+    gaps, firsts = np.diff(hashes, prepend=0), arrays.bounds_of(lengths)[:-1]
+    gaps[firsts] = hashes[firsts]
+    return arrays.pack_lists(gaps, lengths)
+
+
+def _unpack_ascending(packed: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    gaps, lengths = arrays.unpack_lists(packed)
+    # The running sum may wrap around, but its differences stay right.
+    running = arrays.bounds_of(gaps)
+    return running[1:] - np.repeat(running[arrays.bounds_of(lengths)[:-1]], lengths), lengths
 
 
 def _counts_of(found: pa.Table, n: int) -> np.ndarray:
     """The counts of a block's distinct n-grams. Buckets are ranges, so this is in hash order."""
     rows = found.filter(found["n"].to_numpy() == n).sort_by("bucket")
-    return np.concatenate([np.empty(0, np.int64), *map(arrays.unpack, rows["counts"].to_pylist())])
+    return arrays.unpack_lists(rows["counts"])[0]
 
 
 def _score_block(
     block: pa.StructScalar,
     per_order: list[np.ndarray],
+    n_buckets: int,
     corpus_words: int,
     backoff: float,
     leave_own_out: bool,
@@ -186,7 +204,7 @@ def _score_block(
     score, known = 1 / context, np.zeros(len(words), bool)
     for n, totals in enumerate(per_order, start=1):
         ends = places >= n - 1
-        _, gram = np.unique(_ngram_hashes(words, places, n), return_inverse=True)
+        _, gram = np.unique(_ngram_hashes(words, places, n, n_buckets), return_inverse=True)
         count = np.zeros(len(words), np.int64)
         count[ends] = totals[gram]
         if leave_own_out:
