@@ -6,6 +6,7 @@ is placed at the moment when the cumulative demand reaches its middle. Sorting b
 a stream in which every stretch has the scheduled proportions.
 """
 
+from collections.abc import Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +30,7 @@ def plan_mix(
     budget_share: float = 1.0,
     max_epochs: int = 3,
     seed: int = 0,
+    carry: Sequence[str] = ("*",),
 ) -> DataFrame:
     """Decide how often, and when, training sees each document.
 
@@ -41,9 +43,10 @@ def plan_mix(
         max_epochs: How often a document may be taken. What a source cannot supply is shared among
             the others by weight.
         seed: Chooses the shuffle. The same seed and rows give the same plan in any partitioning.
+        carry: The columns to keep, ``doc_id`` and ``source`` among them. Only these are shuffled.
 
     Returns:
-        Per input row: ``document`` (all its columns), ``size`` in words, its source's
+        Per input row: ``document`` (those columns), ``size`` in words, its source's
         ``source_size`` and ``target``, the words ``taken`` from it, and ``positions``, the moment
         from 0 to 1 of each copy. Documents are taken whole, so a source misses its target by at
         most half a document.
@@ -52,7 +55,7 @@ def plan_mix(
     blank texts have size 0 and are never taken. Repeated rows and rows with a null id count as
     documents of their own. An empty table gives an empty plan.
     """
-    rows = _stratified(docs, seed)
+    rows = _stratified(docs, seed, carry)
     strata = stored(rows.groupBy("source", "stratum").agg(F.sum("size").alias("words")), "strata")
     sources = _with_targets(strata, _shares(schedules), budget_share, max_epochs)
 
@@ -83,12 +86,12 @@ def _source_key() -> Column:
     return F.struct(F.col("source").cast("string").alias("name")).alias("source")
 
 
-def _stratified(docs: DataFrame, seed: int) -> DataFrame:
+def _stratified(docs: DataFrame, seed: int, carry: Sequence[str]) -> DataFrame:
     """Documents with a random ``draw``, whose leading bits are their ``stratum``."""
     draw = F.xxhash64(F.lit(seed), "doc_id", "text")
     stratum_bits = (shuffle_partitions(docs) * _STRATA_PER_PARTITION).bit_length()
     return docs.select(
-        F.struct("*").alias("document"),
+        F.struct(*carry).alias("document"),
         _source_key(),
         word_count(F.col("text")).alias("size"),
         draw.alias("draw"),

@@ -89,7 +89,8 @@ def cycling_schedules(docs: DataFrame) -> DataFrame:
 def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes from each document, in order of first appearance."""
     docs = table(spark, data_dir, "documents")
-    plan = mixing.plan_mix(docs, cycling_schedules(docs), max_epochs=MAX_EPOCHS)
+    schedules = cycling_schedules(docs)
+    plan = mixing.plan_mix(docs, schedules, max_epochs=MAX_EPOCHS, carry=["doc_id", "source"])
     report = plan.select(
         "document.doc_id",
         "size",
