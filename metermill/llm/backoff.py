@@ -53,7 +53,8 @@ def score_documents(
     Counts come from all of ``corpus``. Without one they come from all of ``docs``, less the row
     being scored, which would otherwise always know its own n-grams. Repeated rows thus vouch for
     each other; ids, null or not, are only passed on. A null or wordless text has score 0 and no
-    perplexity, and an empty table gives an empty result.
+    perplexity, and an empty table gives an empty result. Every word of a long text is scored, and
+    other columns are ignored.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1")

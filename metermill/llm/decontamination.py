@@ -97,7 +97,8 @@ def contamination(index: DataFrame, matches: DataFrame) -> DataFrame:
 
     A null or empty text has no words. Rows with a repeated or null id are each judged by their own
     text. An item with a null id hits words but is not listed, and a repeated id is listed once. An
-    empty benchmark hits nothing, and an empty index gives an empty result.
+    empty benchmark hits nothing, and an empty index gives an empty result. A text of any length is
+    indexed whole, and other columns are ignored.
     """
     covered = merge_spans(matches, ["doc"], F.collect_set("item_id").alias("item_ids"))
     hits = covered.groupBy("doc").agg(

@@ -69,6 +69,7 @@ def language_of(profiles: Profiles, document_size: int = 300) -> Column:
     out of place as the longest profile is long. The score is 1 less the distance as a share of its
     maximum: 1 for the very same ranks, 0 for nothing in common. Ties go to the first language by
     name. A null text, one without a letter, or any text when there are no profiles is ``und``, 0.
+    No other column plays a part, so repeated texts get the same verdict.
     """
     kinds = _character_kinds()
 

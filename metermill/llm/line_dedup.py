@@ -37,6 +37,7 @@ def keep_bitmaps(docs: DataFrame, *, min_chars: int = 40, min_documents: int = 5
 
     A null or empty text is one empty line. Rows that share an id count as one document, and so do
     all rows with a null id, which ranks below every other. An empty table gives an empty result.
+    All lines of a long text are judged, and other columns are ignored.
     """
 
     def hash_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

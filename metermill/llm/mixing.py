@@ -53,7 +53,8 @@ def plan_mix(
 
     A null source is a source like any other, and one without a schedule has target 0. Null and
     blank texts have size 0 and are never taken. Repeated rows and rows with a null id count as
-    documents of their own. An empty table gives an empty plan.
+    documents of their own. An empty table gives an empty plan. No text is too long, and other
+    columns travel inside ``document``, where their names cannot clash.
     """
     rows = _stratified(docs, seed, carry)
     strata = stored(rows.groupBy("source", "stratum").agg(F.sum("size").alias("words")), "strata")

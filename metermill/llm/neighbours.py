@@ -44,7 +44,8 @@ def build_forest(
     """Index all rows (``vec_id``, ``embedding``). Nothing is fitted, so nothing is sampled.
 
     Rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite
-    component, take no part. A repeated id stands for the smallest of its vectors.
+    component, take no part. A repeated id stands for the smallest of its vectors. Other columns
+    are ignored.
     """
 
     def plant(rows: pa.Table) -> pa.Table:

@@ -55,7 +55,8 @@ def near_duplicate_groups(
     ties. A bucket of more than ``tile_size`` fingerprints is compared in tiles, by several tasks.
 
     Null and blank texts have the fingerprint 0 and are linked like any other. Repeated rows each
-    get a result, and an empty table gives an empty one.
+    get a result, and an empty table gives an empty one. Every shingle of a long text counts, and
+    other columns are ignored.
     """
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

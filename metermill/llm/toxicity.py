@@ -92,7 +92,8 @@ def train_chain(
 def probabilities(chain: Chain) -> Column:
     """A struct with the probability of each category for the whole of the column ``text``.
 
-    A null or empty text has no features, like any text in which the chain knows none.
+    A null or empty text has no features, like any text in which the chain knows none. No other
+    column plays a part, so repeated texts get the same probabilities.
     """
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
