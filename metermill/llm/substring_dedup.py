@@ -11,6 +11,7 @@ many different pieces, they are cut again around longer anchors, up to the whole
 """
 
 from collections.abc import Iterator, Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -252,26 +253,35 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_bytes: int) -> Iterator[lis
 
 
 def _repeats_in_shard(shard: list[tuple], min_bytes: int) -> pa.RecordBatch:
-    anchors, contents, copies, bodies = zip(*shard)
+    *figures, bodies = zip(*shard)
+    anchors, contents, copies = map(np.array, figures)
     sizes = np.fromiter(map(len, bodies), np.int64) + 1
     bounds = arrays.bounds_of(sizes)
-    symbols = np.frombuffer(b" ".join([*bodies, b""]), np.uint8).astype(np.int16) + _SEPARATOR + 1
-    symbols[bounds[1:] - 1] = _SEPARATOR
-    symbols[-1] = 0
-
-    before = suffix_arrays.predecessors(suffix_arrays.suffix_array(symbols))
-    repeated = suffix_arrays.permuted_common_prefixes(symbols, before, _SEPARATOR) >= min_bytes
-    repeated[before[repeated]] = True
-    copied = np.array(copies) > 1
+    repeated = np.zeros(bounds[-1], bool)
+    # A piece with copies repeats as a whole. It is sorted for the sake of those without any.
+    copied = copies > 1
+    if (needed := np.isin(anchors, anchors[~copied])).any():
+        repeated[np.repeat(needed, sizes)] = _starts_repeat([*compress(bodies, needed)], min_bytes)
     repeated[arrays.ranges(bounds[:-1][copied], sizes[copied] - min_bytes)] = True
 
     first, stop = np.flatnonzero(np.diff(repeated, prepend=False)).reshape(-1, 2).T
     piece = np.searchsorted(bounds, first, "right") - 1
     return pa.record_batch(
         {
-            "owner": np.array(anchors)[piece],
-            "version": np.array(contents)[piece],
+            "owner": anchors[piece],
+            "version": contents[piece],
             "start": first - bounds[piece],
             "end": stop - 1 + min_bytes - bounds[piece],
         }
     )
+
+
+def _starts_repeat(pieces: list[bytes], min_bytes: int) -> np.ndarray:
+    """Whether a repeated window starts at each byte of the pieces, each followed by a separator."""
+    symbols = np.frombuffer(b" ".join([*pieces, b""]), np.uint8).astype(np.int16) + _SEPARATOR + 1
+    symbols[np.cumsum([len(piece) + 1 for piece in pieces]) - 1] = _SEPARATOR
+    symbols[-1] = 0
+    before = suffix_arrays.predecessors(suffix_arrays.suffix_array(symbols))
+    repeated = suffix_arrays.permuted_common_prefixes(symbols, before, _SEPARATOR) >= min_bytes
+    repeated[before[repeated]] = True
+    return repeated
