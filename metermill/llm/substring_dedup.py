@@ -54,6 +54,7 @@ def repeated_spans(
 
     Null, empty and short texts have no spans. Ids play no part: repeated rows are copies of each
     other, and rows with a null id are treated like any other. An empty table gives an empty result.
+    A text of any length is searched whole, and other columns are ignored.
     """
     if min_bytes < _WORD_BYTES:
         raise ValueError(f"min_bytes must be at least {_WORD_BYTES}, not {min_bytes}")
