@@ -1,8 +1,9 @@
 """Drop boilerplate lines, which many documents share, from all but one of them.
 
 Only hashes of lines are shuffled. They are range-partitioned and sorted by document and position,
-so that each line's first document streams by first. The verdict is one compressed bitmap per
-document, which can be stored in place of a second copy of the corpus and applied when it is read.
+so that each line's first document streams by first, and a very common line spans many ranges. The
+verdict is one compressed bitmap per document, which can be stored in place of a second copy of the
+corpus and applied when it is read.
 """
 
 import zlib
@@ -24,6 +25,7 @@ _OCCURRENCE = """
     doc struct<doc_id: long, text_hash: long>, n_lines long, line_numbers array<int>,
     hash_high long, hash_low long, settled boolean
 """
+_KEY = ["hash_high", "hash_low"]
 _SLICE_BYTES = 2**23
 
 
@@ -120,8 +122,7 @@ def _occurrences(rows: pa.RecordBatch, min_chars: int, min_documents: int) -> pa
         digests += map(xxhash.xxh3_128_digest, places)
 
     high, low = np.frombuffer(b"".join(digests), np.int64).reshape(-1, 2).T
-    doc_ids = rows["doc"].field("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy()
-    settled = _outranked(high, low, doc_ids[owners], min_documents)
+    settled = _outranked(high, low, _doc_ids(rows)[owners], min_documents)
     every_row = np.arange(rows.num_rows)
     owner = np.concatenate([np.array(owners, np.int64), every_row])
     return pa.record_batch(
@@ -140,25 +141,61 @@ def _outranked(high: np.ndarray, low: np.ndarray, doc_ids: np.ndarray, needed: i
     """Which occurrences come after ``needed`` documents with the same key in this slice.
 
     They are sure to go, and those documents prove to the rest of the corpus that the key is common.
-    However common a line is, a slice thus sends no more than ``needed`` documents to its partition.
+    However common a line is, a slice thus sends no more than ``needed`` documents into the shuffle.
     """
     order = np.lexsort((~doc_ids, low, high))
-    new_key = arrays.changes(high[order], low[order])
-    documents_seen = np.cumsum(new_key | arrays.changes(doc_ids[order]))
-    ahead = documents_seen - np.maximum.accumulate(documents_seen * new_key)
+    ahead = _documents_ahead(arrays.changes(high[order], low[order]), doc_ids[order])
     outranked = np.empty(len(order), bool)
     outranked[order] = ahead >= max(needed, 1)
     return outranked
 
 
+def _doc_ids(rows: pa.RecordBatch) -> np.ndarray:
+    return rows["doc"].field("doc_id").fill_null(np.iinfo(np.int64).min).to_numpy()
+
+
+def _documents_ahead(new_key: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """For sorted occurrences, how many other documents with the same key come before each."""
+    documents_seen = np.cumsum(new_key | arrays.changes(doc_ids))
+    return documents_seen - np.maximum.accumulate(documents_seen * new_key)
+
+
 def _later_occurrences(lines: DataFrame, min_documents: int) -> DataFrame:
-    key, newest_first = ["hash_high", "hash_low"], F.col("doc_id").desc_nulls_last()
-    ranged = lines.withColumn("doc_id", F.col("doc.doc_id")).repartitionByRange(*key)
-    same_key = Window.partitionBy(*key)
-    return (
-        ranged.sortWithinPartitions(*key, newest_first, "line_numbers")
+    """The occurrences that go. Ranges are cut by document too, so tasks share a common key."""
+
+    def stream(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _stream_range(batches, min_documents)
+
+    newest_first = F.col("doc.doc_id").desc_nulls_last()
+    ranged = lines.repartitionByRange(*_KEY, newest_first)
+    in_order = ranged.sortWithinPartitions(*_KEY, newest_first, "line_numbers")
+    streamed = stored(in_order.mapInArrow(stream, _OCCURRENCE), "later-lines")
+    same_key = Window.partitionBy(*_KEY)
+    at_borders = (
+        streamed.where(~F.col("settled"))
         .withColumn("place", F.dense_rank().over(same_key.orderBy(newest_first)))
         .withColumn("n_documents", F.max("place").over(same_key))
         .where((F.col("place") > 1) & (F.col("n_documents") >= min_documents))
-        .select(lines.columns)
     )
+    return streamed.where("settled").union(at_borders.select(lines.columns))
+
+
+def _stream_range(batches: Iterator[pa.RecordBatch], needed: int) -> Iterator[pa.RecordBatch]:
+    """Of one sorted range: the occurrences that go, as settled, and those that it cannot judge.
+
+    Its first and last key may continue in other ranges. The ``needed`` leading documents of these
+    two stay unsettled, which is all that it takes to judge a key across any number of ranges.
+    """
+    held, in_first_key = [], True
+    for batch in batches:
+        rows = pa.concat_batches([*held, batch])
+        new_key = arrays.changes(*(rows[half].to_numpy() for half in _KEY))
+        key, ahead = np.cumsum(new_key) - 1, _documents_ahead(new_key, _doc_ids(rows))
+        common = np.maximum.reduceat(ahead, np.flatnonzero(new_key))[key] + 1 >= needed
+        last = key == key[-1]
+        first = (key == 0) & in_first_key & ~last
+        goes = np.where(first | last, ahead >= max(needed, 1), common & (ahead > 0))
+        judged = rows.drop_columns("settled").append_column(rows.field("settled"), pa.array(goes))
+        yield judged.filter(goes | first)
+        held, in_first_key = [rows.filter(last & ~goes)], in_first_key and last.all()
+    yield from held
