@@ -7,7 +7,8 @@ are to be scored. The counts then return to their documents, where the words' sc
 Rows are packed to keep shuffles small. A row of n-grams holds the distinct hashes that one block
 of documents has in one bucket of the table, so that even the commonest n-gram travels once per
 block. A row of the table is one bucket. As buckets grow in number, rows hold fewer hashes, down to
-the plain plan's one row per n-gram.
+the plain plan's one row per n-gram. The bucket of a very common n-gram still gets a row from every
+block, so it is dealt into lanes, which are summed apart and each joined to the bucket's totals.
 """
 
 import math
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 
 from metermill.llm import arrays, texts
 from metermill.llm.tables import shuffle_partitions, stored, total
+from metermill.operators.lookups import broadcast_if_small
 
 _BLOCK = "doc_ids array<long>, n_words array<long>, vocabulary binary, tokens binary"
 _NGRAMS = "bucket long, block long, hashes binary, counts binary"
@@ -42,6 +44,7 @@ def score_documents(
     backoff: float = 0.4,
     block_bytes: int = 2**22,
     bucket_words: int = 2**20,
+    lane_rows: int = 2**21,
 ) -> DataFrame:
     """Per row: ``doc_id``, ``n_words``, ``n_unknown``, ``log_score`` (base 10) and ``perplexity``.
 
@@ -55,11 +58,14 @@ def score_documents(
     each other; ids, null or not, are only passed on. A null or wordless text has score 0 and no
     perplexity, and an empty table gives an empty result. Every word of a long text is scored, and
     other columns are ignored.
+
+    ``block_bytes``, ``bucket_words`` and ``lane_rows`` size what one task holds: a block of texts,
+    a bucket of the count table, and a lane of a crowded bucket. They do not affect the result.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff above 0 and at most 1")
     blocks = word_blocks(docs, block_bytes)
-    leave_own_out = corpus is None
+    n_blocks, leave_own_out = blocks.count(), corpus is None
     counted = blocks if leave_own_out else word_blocks(corpus, block_bytes)
     corpus_words = total(counted.select(F.explode("n_words").alias("n")), F.col("n"))
     least_buckets = _BUCKETS_PER_PARTITION * shuffle_partitions(docs)
@@ -67,8 +73,14 @@ def score_documents(
 
     def found(n: int) -> DataFrame:
         wanted = explode_ngrams(blocks, n, n_buckets)
-        table = count_table(wanted if leave_own_out else explode_ngrams(counted, n, n_buckets))
-        return stored(join_counts(wanted, table), f"{n}-gram-counts").withColumn("n", F.lit(n))
+        crowded = crowded_buckets(wanted, n_blocks, lane_rows)
+        if leave_own_out:
+            table = count_table(wanted, crowded)
+        else:
+            seen = explode_ngrams(counted, n, n_buckets)
+            table = count_table(seen, crowded_buckets(seen, counted.count(), lane_rows))
+        joined = join_counts(wanted, table, crowded)
+        return stored(joined, f"{n}-gram-counts").withColumn("n", F.lit(n))
 
     def score(block: pa.Table, counts: pa.Table) -> pa.Table:
         per_order = [_counts_of(counts, n) for n in range(1, order + 1)]
@@ -121,7 +133,18 @@ def explode_ngrams(blocks: DataFrame, n: int, n_buckets: int) -> DataFrame:
     return blocks.mapInArrow(explode, _NGRAMS)
 
 
-def count_table(ngrams: DataFrame) -> DataFrame:
+def crowded_buckets(ngrams: DataFrame, n_blocks: int, lane_rows: int) -> DataFrame | None:
+    """The ``n_lanes`` of each ``bucket`` with more than ``lane_rows`` rows.
+
+    A bucket has at most one row per block. With too few blocks to crowd any, the answer is None.
+    """
+    if n_blocks <= lane_rows:
+        return None
+    lanes = ngrams.groupBy("bucket").agg(F.ceil(F.count("*") / lane_rows).alias("n_lanes"))
+    return stored(lanes.where(F.col("n_lanes") > 1), "crowded-buckets")
+
+
+def count_table(ngrams: DataFrame, crowded: DataFrame | None = None) -> DataFrame:
     """Per ``bucket``: the ascending ``hashes`` of all its n-grams, and their total ``counts``."""
 
     def add_up(bucket: pa.Table) -> pa.Table:
@@ -136,10 +159,12 @@ def count_table(ngrams: DataFrame) -> DataFrame:
             }
         )
 
+    if crowded is not None:
+        ngrams = _in_lanes(ngrams, crowded).groupBy("bucket", "lane").applyInArrow(add_up, _TABLE)
     return ngrams.groupBy("bucket").applyInArrow(add_up, _TABLE)
 
 
-def join_counts(ngrams: DataFrame, table: DataFrame) -> DataFrame:
+def join_counts(ngrams: DataFrame, table: DataFrame, crowded: DataFrame | None = None) -> DataFrame:
     """Per row of ``ngrams``: the table's ``counts`` in the order of its hashes; 0 where absent."""
 
     def look_up(wanted: pa.Table, bucket: pa.Table) -> pa.Table:
@@ -150,7 +175,21 @@ def join_counts(ngrams: DataFrame, table: DataFrame) -> DataFrame:
         counts = arrays.pack_lists(np.where(known[at] == hashes, totals[at], 0), lengths)
         return wanted.select(["bucket", "block"]).append_column("counts", counts)
 
-    return ngrams.groupBy("bucket").cogroup(table.groupBy("bucket")).applyInArrow(look_up, _FOUND)
+    keys = ["bucket"]
+    if crowded is not None:
+        every_lane = F.explode(F.sequence(F.lit(0), F.col("n_lanes") - 1))
+        table = _with_lane_count(table, crowded).withColumn("lane", every_lane)
+        ngrams, keys = _in_lanes(ngrams, crowded), ["bucket", "lane"]
+    return ngrams.groupBy(*keys).cogroup(table.groupBy(*keys)).applyInArrow(look_up, _FOUND)
+
+
+def _with_lane_count(rows: DataFrame, crowded: DataFrame) -> DataFrame:
+    return rows.join(broadcast_if_small(crowded), "bucket", "left").fillna({"n_lanes": 1})
+
+
+def _in_lanes(ngrams: DataFrame, crowded: DataFrame) -> DataFrame:
+    lane = F.pmod(F.xxhash64("block"), "n_lanes")
+    return _with_lane_count(ngrams, crowded).withColumn("lane", lane).drop("n_lanes")
 
 
 def _words_of(block: pa.StructScalar) -> tuple[np.ndarray, np.ndarray]:
