@@ -3,9 +3,11 @@
 Each link sees a text's features and the probabilities of the categories before it. In training
 those probabilities are out-of-fold predictions, so that a link learns to trust them only as far as
 they hold on unseen texts. A feature is the presence of a lower-cased word, or of a stem with any
-ending, anywhere in the text: one insult counts in a long text, and so do its inflections.
+ending, anywhere in the text: one insult counts in a long text, and a stem that was seen with several
+endings counts with new ones too.
 """
 
+from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import product
@@ -76,7 +78,8 @@ def train_chain(
     for category, target in enumerate(targets.T):
         out_of_fold = np.zeros(len(folds))
         for fold in range(_NO_FOLD, n_folds):
-            used = [place[feature] for feature in chosen.get((category, fold), [])]
+            offered = {name: rows_with[place[name]] for name in chosen.get((category, fold), [])}
+            used = [place[name] for name in _narrowest(offered)]
             columns = [(rows_with[at], np.ones(len(rows_with[at]))) for at in used] + earlier
             held_out = folds == fold
             intercept, fitted = logistic.fit(columns, np.where(held_out, np.nan, target), penalty)
@@ -114,6 +117,18 @@ def probabilities(chain: Chain) -> Column:
     return F.arrow_udf(predict, fields).asNondeterministic()(texts.text_bytes())
 
 
+def _narrowest(rows_with: dict[str, np.ndarray]) -> list[str]:
+    """Of features that occur in the very same examples, only the one that fits the fewest words.
+
+    The labels cannot tell these apart, and weight on a needlessly short stem would count against
+    every harmless word that begins like an insult.
+    """
+    twins = defaultdict(list)
+    for feature, rows in rows_with.items():
+        twins[rows.tobytes()].append(feature)
+    return [max(names, key=lambda name: len(name.rstrip("-"))) for names in twins.values()]
+
+
 def _features_of(
     column: pa.Array, features: pa.Array | None = None
 ) -> tuple[pa.Array, np.ndarray, np.ndarray]:

@@ -49,6 +49,14 @@ def test_a_later_link_is_trained_on_out_of_fold_predictions(spark, monkeypatch):
     assert logistic.sigmoid(chain.intercepts[0] + chain.weights[:, 0].sum()) > 0.8
 
 
+def test_harmless_words_that_begin_like_an_insult_are_left_alone(spark):
+    docs = documents(spark, [f"w{n} blorfing" if n < 40 else f"w{n}" for n in range(300)])
+    chain = toxicity.train_chain(docs, docs.selectExpr("doc_id", "doc_id < 40 AS toxic"), ["toxic"])
+    unseen = documents(spark, ["blorfing", "blossom blorb", "tree"])
+    chances = dict(unseen.select("doc_id", toxicity.probabilities(chain)["toxic"]).collect())
+    assert chances[0] > 0.5 > chances[1] == chances[2]
+
+
 def test_without_labels_nothing_is_toxic(spark, docs, empty_corpus_dir):
     chain = toxicity.train_chain(docs, queries.table(spark, empty_corpus_dir, "labels"), ["toxic"])
     assert set(bag(docs.select(toxicity.probabilities(chain)["toxic"]))) == {(0.0,)}
