@@ -16,11 +16,11 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from metermill.llm import arrays
-from metermill.llm.tables import stored, total, with_query_blocks
+from metermill.llm.tables import LARGE_ROWS, stored, total, with_query_blocks
 from metermill.llm.texts import one_row
 
 HASH_BITS = 48
@@ -39,10 +39,17 @@ class Forest(NamedTuple):
 
 
 def build_forest(
-    vectors: DataFrame, *, n_trees: int = 64, shard_bytes: int = 2**23, seed: int = 0
+    vectors: DataFrame,
+    path: str | None = None,
+    *,
+    n_trees: int = 64,
+    shard_bytes: int = 2**23,
+    seed: int = 0,
 ) -> Forest:
     """Index all rows (``vec_id``, ``embedding``). Nothing is fitted, so nothing is sampled.
 
+    The index is a new table at ``path``, for ``read_forest``, or else a scratch table.
+
     Rows with a null id, and vectors that are null, empty, zero or hold a null or non-finite
     component, take no part. A repeated id stands for the smallest of its vectors. Other columns
     are ignored.
@@ -64,7 +71,19 @@ def build_forest(
     keys = {"dimensions": F.size("vector"), "part": F.pmod(F.xxhash64("vec_id"), F.lit(n_shards))}
     dealt = _with_hashes(usable, n_trees, seed).withColumns(keys).groupBy(*keys)
     shards = dealt.applyInArrow(plant, _SHARD).withColumn("shard", F.monotonically_increasing_id())
-    return Forest(stored(shards, "forest", large_rows=True), n_trees, seed)
+    if path is None:
+        return Forest(stored(shards, "forest", large_rows=True), n_trees, seed)
+    described = shards.withColumns({"n_trees": F.lit(n_trees), "seed": F.lit(seed)})
+    described.write.options(**LARGE_ROWS).parquet(path, mode="errorifexists")
+    return read_forest(vectors.sparkSession, path)
+
+
+def read_forest(spark: SparkSession, path: str) -> Forest:
+    """The index that ``build_forest`` wrote to ``path``."""
+    shards = spark.read.parquet(path)
+    # An empty index finds nothing, however its queries are hashed.
+    n_trees, seed = shards.select("n_trees", "seed").first() or (1, 0)
+    return Forest(shards.drop("n_trees", "seed"), n_trees, seed)
 
 
 def nearest(

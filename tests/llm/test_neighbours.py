@@ -69,3 +69,16 @@ def test_full_recall_is_exact_over_many_shards_and_shuffled_blocks(
     result = neighbours.nearest(forest, asked, recall=1, block_bytes=600)
     assert recall_of(result, exact_neighbours(corpus["embeddings"], 100)) == 1
     assert forest.shards.count() > 10
+
+
+def test_a_saved_forest_answers_like_a_fresh_one(spark, corpus_dir, tmp_path):
+    vectors, path = queries.table(spark, corpus_dir, "embeddings"), str(tmp_path / "forest")
+    asked = vectors.where("vec_id % 50 = 0")
+    neighbours.build_forest(vectors, path, n_trees=8, seed=5)
+    unsaved = neighbours.build_forest(vectors, n_trees=8, seed=5)
+    forests = neighbours.read_forest(spark, path), unsaved
+    saved, fresh = (sorted(neighbours.nearest(forest, asked).collect()) for forest in forests)
+    assert saved == fresh != []
+
+    empty = neighbours.build_forest(vectors.limit(0), str(tmp_path / "empty"))
+    assert neighbours.nearest(empty, asked).isEmpty()
