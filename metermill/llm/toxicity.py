@@ -3,8 +3,8 @@
 Each link sees a text's features and the probabilities of the categories before it. In training
 those probabilities are out-of-fold predictions, so that a link learns to trust them only as far as
 they hold on unseen texts. A feature is the presence of a lower-cased word, or of a stem with any
-ending, anywhere in the text: one insult counts in a long text, and a stem that was seen with several
-endings counts with new ones too.
+ending, anywhere in the text: one insult counts in a long text, and a stem that was seen with
+several endings counts with new ones too.
 """
 
 from collections import defaultdict
