@@ -1,8 +1,9 @@
 """Join hourly use to buildings, tariffs and weather, and derive cost and ratios.
 
-The register and the weather grow with the estate, so their joins force no broadcast. Neither has
-a hot key to fear: hourly rows are bounded per building by the calendar, and a large town's rows
-are spread over its hours.
+Rows that need weather are shuffled to it while they are narrow, knowing only their town, and gain
+their other columns afterwards. For that the register is broadcast while its size allows; the
+weather never has to be. Neither has a hot key to fear: hourly rows are bounded per building by the
+calendar, and a large town's rows are spread over its days.
 """
 
 from collections.abc import Sequence
@@ -24,6 +25,11 @@ from metermill.functions.exact import CONSUMPTION, COST, PER_M2
 from metermill.functions.measures import rating_value
 from metermill.operators.lookups import attach, broadcast_if_small
 
+TOWN_DAY = ("town", "reading_date")
+
+# A broadcast register spares every hourly row a shuffle, so it may be larger than other lookups.
+_REGISTER_ALLOWANCE = 8
+
 # The columns of the enriched table, in order, with their meaning.
 ENRICHED_COLUMNS = {
     "building_id": "Key of the building in the register",
@@ -66,6 +72,17 @@ def join_buildings(
     return rows.join(register, "building_id", how)
 
 
+def add_town(rows: DataFrame, buildings: DataFrame) -> DataFrame:
+    """Add just the town; ``price_readings`` adds the rest. Unknown buildings are left out."""
+    towns = buildings.select("building_id", "town").distinct()
+    return join_buildings(rows, broadcast_if_small(towns, _REGISTER_ALLOWANCE))
+
+
+def by_town_and_day(rows: DataFrame) -> DataFrame:
+    """Shuffle once for ``join_weather`` and for all groupings by town, building and hour or day."""
+    return rows.repartition(*TOWN_DAY)
+
+
 def join_tariffs(rows: DataFrame, tariffs: DataFrame, how: str = "inner") -> DataFrame:
     """Pair each row with every tariff of its energy that covers its date, both ends included."""
     periods = broadcast_if_small(tariffs).withColumnRenamed("energy", "tariff_energy")
@@ -76,8 +93,9 @@ def join_tariffs(rows: DataFrame, tariffs: DataFrame, how: str = "inner") -> Dat
 
 def join_weather(rows: DataFrame, weather: DataFrame) -> DataFrame:
     """Add the weather, season and weekday of each row's town and hour; null where there is none."""
-    conditions = weather.select("town", "ts_hour", *WEATHER_MEASURES, "season", "day_of_week")
-    return rows.join(conditions, ["town", "ts_hour"], "left")
+    keys = [*TOWN_DAY, "ts_hour"]
+    dated = weather.withColumn("reading_date", F.col("ts_hour").cast("date"))
+    return rows.join(dated.select(*keys, *WEATHER_MEASURES, "season", "day_of_week"), keys, "left")
 
 
 def price_readings(hourly: DataFrame, buildings: DataFrame, tariffs: DataFrame) -> DataFrame:
@@ -87,7 +105,7 @@ def price_readings(hourly: DataFrame, buildings: DataFrame, tariffs: DataFrame)
     nothing more than this.
     """
     per_m2 = CONSUMPTION.per(F.col("area_m2"), 3)
-    return join_tariffs(join_buildings(hourly, buildings), tariffs).withColumns(
+    return join_tariffs(_with_register(hourly, buildings), tariffs).withColumns(
         {
             "ts_hour": at_hour(F.col("reading_date"), F.col("hour_of_day")),
             "cost": _cost(),
@@ -147,8 +165,9 @@ def enrich(
 
     Unless the ``type_means`` are given, ``hourly`` is read twice, first for those.
     """
-    priced = price_readings(hourly, buildings, tariffs)
-    means = type_means(priced) if means is None else means
+    if means is None:
+        means = type_means(price_readings(hourly, buildings, tariffs))
+    priced = price_readings(by_town_and_day(add_town(hourly, buildings)), buildings, tariffs)
     return (
         join_weather(attach(priced, means, ["building_type"]), weather)
         .withColumn("type_deviation", _less(F.col("type_mean")))
@@ -201,6 +220,16 @@ def building_hour_features(rows: DataFrame, weather: DataFrame | None = None) ->
     return hours.select("building_id", "ts_hour", *ENERGY_COLUMNS, *conditions, *traits)
 
 
+def _with_register(rows: DataFrame, buildings: DataFrame) -> DataFrame:
+    if "town" not in rows.columns:
+        return join_buildings(rows, buildings)
+    names = {"building_id": "listed_id", "town": "listed_town"}
+    register = broadcast_if_small(buildings, _REGISTER_ALLOWANCE).withColumnsRenamed(names)
+    same_id = F.col("building_id") == F.col("listed_id")
+    same_town = F.col("town").eqNullSafe(F.col("listed_town"))
+    return rows.join(register, same_id & same_town).drop(*names.values())
+
+
 def _cost() -> Column:
     return CONSUMPTION.times(F.col("unit_price"), COST.places)
 

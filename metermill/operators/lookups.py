@@ -14,13 +14,13 @@ from metermill.sources.scratch import staged
 MAX_BROADCAST_BYTES = 4 * 1024 * 1024
 
 
-def broadcast_if_small(lookup: DataFrame) -> DataFrame:
-    """Ask for a broadcast if the table's files are small enough.
+def broadcast_if_small(lookup: DataFrame, allowance: int = 1) -> DataFrame:
+    """Ask for a broadcast if the table's files are within ``allowance`` times the usual limit.
 
     Beyond that size the join shuffles both sides, and adaptive execution splits its hot keys.
     """
     size = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return F.broadcast(lookup) if int(str(size)) <= MAX_BROADCAST_BYTES else lookup
+    return F.broadcast(lookup) if int(str(size)) <= allowance * MAX_BROADCAST_BYTES else lookup
 
 
 def attach(rows: DataFrame, figures: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -40,8 +40,10 @@ class Estate(Inputs):
 
     def staged_hourly_and_weather(self) -> tuple[DataFrame, DataFrame]:
         """Both inputs of enrichment, in a form that is cheap to read several times."""
+        # A meter's consecutive hours differ little, so files and later shuffles compress well.
+        hourly = self.hourly().sortWithinPartitions("reading_date", *readings.METER, "hour_of_day")
         steps = {
-            "hourly": lambda: staged(self.hourly(), "hourly"),
+            "hourly": lambda: staged(hourly, "hourly"),
             "weather": lambda: staged(self.clean_weather(), "weather"),
         }
         return tuple(side_by_side(self.spark, steps).values())

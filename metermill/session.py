@@ -22,7 +22,11 @@ _UNLESS_SET = {
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Equal stages then generate equal code wherever they stand in a plan.
     "spark.sql.codegen.useIdInClassName": "false",
+    # Rows dealt by town and day can then be joined by town, day and hour where they lie.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
 }
+# Once a table is stored, the shuffle files behind it are not needed for recovery.
+WHILE_STORING = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 STREAMING = _UNLESS_SET | {
     # State then lies on disk, and a batch reads and checkpoints only the keys that it touches.
     "spark.sql.streaming.stateStore.providerClass": (

@@ -12,6 +12,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metermill.session import WHILE_STORING, temporary_defaults
 from metermill.sources.storage import Location, TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
@@ -58,7 +59,8 @@ def staged_result(
     path = (scratch_folder(spark, label) / "rows").path
     with scratch_scope():
         rows = compute()
-        rows.write.options(**options or {}).parquet(path)
+        with temporary_defaults(spark, WHILE_STORING):
+            rows.write.options(**options or {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
