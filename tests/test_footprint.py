@@ -1,5 +1,6 @@
 """What the jobs shuffle, hold in a task and leave on disk. All rows are made up for these tests."""
 
+import gzip
 import io
 import re
 from contextlib import redirect_stdout
@@ -8,6 +9,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
+from metermill.jobs import enriched_table, preparation
+from metermill.jobs.outputs import Outputs
 from metermill.operators import enrichment
 from metermill.plans.estate import Estate
 from metermill.sources.scratch import staged
@@ -57,3 +60,29 @@ def test_staging_frees_its_shuffle_files(spark):
     before = shuffle_files(spark)
     staged(spark.range(100).repartition(3))
     assert shuffle_files(spark) <= before
+
+
+@pytest.fixture
+def stored_shuffles(monkeypatch) -> list[set[str]]:
+    """The shuffles of all writes to an enriched table during a test."""
+    seen, write = [], enriched_table.write_partitioned
+
+    def note_and_write(rows, *arguments, **options):
+        seen.extend(shuffles(rows))
+        write(rows, *arguments, **options)
+
+    monkeypatch.setattr(enriched_table, "write_partitioned", note_and_write)
+    return seen
+
+
+def test_enriched_rows_are_stored_unshuffled_and_exported_compressed(
+    tables, folder, awkward_sql, stored_shuffles, spread_out, monkeypatch
+):
+    monkeypatch.setattr(enrichment, "_BLOCK_ROWS", tables[0].count() // 12)
+    outputs = Outputs(folder)
+    assert_same_rows(preparation.enrich_readings(*tables, outputs), awkward_sql["enrich_readings"])
+    carried = [names for names in stored_shuffles if "consumption" in names]
+    assert carried == [{*tables[0].columns, "town", "block"}]
+    parts = Path(outputs.enriched_csv.path).glob("part-*")
+    headers = {gzip.decompress(part.read_bytes()).decode().split("\n")[0] for part in parts}
+    assert headers == {",".join(enrichment.ENRICHED_COLUMNS)}
