@@ -13,6 +13,8 @@ from metermill.jobs import enriched_table, preparation
 from metermill.jobs.outputs import Outputs
 from metermill.operators import enrichment
 from metermill.plans.estate import Estate
+from metermill.sources.csv_files import write_csv
+from metermill.sources.parquet_files import write_parquet
 from metermill.sources.scratch import staged
 from tests.compare import assert_same_rows
 
@@ -86,3 +88,16 @@ def test_enriched_rows_are_stored_unshuffled_and_exported_compressed(
     parts = Path(outputs.enriched_csv.path).glob("part-*")
     headers = {gzip.decompress(part.read_bytes()).decode().split("\n")[0] for part in parts}
     assert headers == {",".join(enrichment.ENRICHED_COLUMNS)}
+
+
+@pytest.mark.parametrize("write", [write_parquet, write_csv])
+def test_an_output_frees_its_shuffle_files(spark, folder, write):
+    before = shuffle_files(spark)
+    write(spark.range(100).repartition(3), folder / "rows")
+    assert shuffle_files(spark) <= before
+
+
+def test_stored_energies_are_shuffled_without_partial_sums(tables, spread_out):
+    enriched = staged(enrichment.enrich(*tables))
+    [carried] = shuffles(enrichment.building_hour_features(enriched))
+    assert carried < set(enriched.columns)
