@@ -9,14 +9,17 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
-from metermill.jobs import enriched_table, preparation
+from metermill.jobs import enriched_table, preparation, restatement
 from metermill.jobs.outputs import Outputs
 from metermill.operators import enrichment
+from metermill.operators.frames import small_table
 from metermill.plans.estate import Estate
+from metermill.sources import schemas
 from metermill.sources.csv_files import write_csv
 from metermill.sources.parquet_files import write_parquet
 from metermill.sources.scratch import staged
 from tests.compare import assert_same_rows
+from tests.helpers import raw_readings
 
 
 def shuffles(rows: DataFrame) -> list[set[str]]:
@@ -101,3 +104,18 @@ def test_stored_energies_are_shuffled_without_partial_sums(tables, spread_out):
     enriched = staged(enrichment.enrich(*tables))
     [carried] = shuffles(enrichment.building_hour_features(enriched))
     assert carried < set(enriched.columns)
+
+
+def test_a_restatement_shuffles_only_narrow_rows(spark, folder, stored_shuffles, spread_out):
+    outputs = Outputs(folder)
+    raw = raw_readings(spark, [("B", "2023-01-10 00:00:00", "gaz", "4", "kWh")])
+    hourly = preparation.build_hourly_store(raw, outputs)
+    write_csv(small_table(spark, [], schemas.CLEAN_WEATHER), outputs.clean_weather)
+    school = ("B", "School", "ecole", "T", 100, 1990, "C", 10)
+    tariffs = spark.sql(
+        "SELECT DATE '2023-01-01' valid_from, DATE '2023-12-31' valid_to, 'gaz' energy, "
+        "0.5d unit_price"
+    )
+    restatement.restate_costs(small_table(spark, [school], schemas.BUILDINGS), tariffs, outputs)
+    carried = [names for names in stored_shuffles if "consumption" in names]
+    assert carried == [{*hourly.columns, "town", "block"}]
