@@ -119,3 +119,9 @@ def test_a_restatement_shuffles_only_narrow_rows(spark, folder, stored_shuffles,
     restatement.restate_costs(small_table(spark, [school], schemas.BUILDINGS), tariffs, outputs)
     carried = [names for names in stored_shuffles if "consumption" in names]
     assert carried == [{*hourly.columns, "town", "block"}]
+
+
+def test_clean_readings_reach_their_weather_and_their_day_in_one_shuffle(estate, spread_out):
+    days = estate.with_weather().groupBy("energy", *enrichment.TOWN_DAY).avg("temperature_c")
+    dropping_repeats, to_the_weather = (names for names in shuffles(days) if "energy" in names)
+    assert "ts" in dropping_repeats and "hour_of_day" in to_the_weather
