@@ -75,9 +75,11 @@ def correlation_matrix(features: DataFrame, outputs: Outputs) -> DataFrame:
 
 
 @scratch_scope()
-def anomaly_log(enriched: DataFrame, outputs: Outputs) -> DataFrame:
+def anomaly_log(
+    enriched: DataFrame, outputs: Outputs, priced: DataFrame | None = None
+) -> DataFrame:
     """Export every anomalous hour as CSV, with all its enriched columns and its scores."""
-    return write_csv(anomalies.anomaly_log(enriched), outputs.anomalies)
+    return write_csv(anomalies.anomaly_log(enriched, priced=priced), outputs.anomalies, gzip=True)
 
 
 @scratch_scope()

@@ -28,13 +28,17 @@ TOLERATED_GAP = 50.0
 ENRICHED_KEY = ("building_id", "energy", "unit", "ts_hour", "valid_from")
 
 
-def add_zscore(enriched: DataFrame, by: Sequence[str] = ("building_id",)) -> DataFrame:
+def add_zscore(
+    enriched: DataFrame, by: Sequence[str] = ("building_id",), *, priced: DataFrame | None = None
+) -> DataFrame:
     """Add each row's ``zscore``, with the ``building_mean`` and ``building_stddev`` behind it.
 
     By default a building's energies are pooled; put ``energy`` in ``by`` to score each meter on
     its own. ``enriched`` is read twice, first for the moments, so that no group is ever buffered.
+    If the same rows are given without their weather, as ``priced``, the moments come from those.
     """
-    moments = enriched.groupBy(*by).agg(Moments.of(CONSUMPTION).alias("moments"))
+    hours = enriched if priced is None else priced
+    moments = hours.groupBy(*by).agg(Moments.of(CONSUMPTION).alias("moments"))
     usual = Moments(F.col("moments"), CONSUMPTION)
     scores = {"building_mean": usual.mean, "building_stddev": usual.stddev, "zscore": usual.zscore}
     return attach(enriched, moments, by).withColumns(scores).drop("moments")
@@ -66,12 +70,18 @@ def closure_periods(enriched: DataFrame, z: float = LOW_Z) -> DataFrame:
 
 
 def anomaly_log(
-    enriched: DataFrame, z: float = LOGGED_Z, gap: float = TOLERATED_GAP, periods_per_year: int = 1
+    enriched: DataFrame,
+    z: float = LOGGED_Z,
+    gap: float = TOLERATED_GAP,
+    periods_per_year: int = 1,
+    *,
+    priced: DataFrame | None = None,
 ) -> DataFrame:
     """Enriched rows with their scores, once for each ``anomaly_type`` that applies.
 
     ``pic_conso`` is a z-score beyond ``z`` in either direction, ``sous_conso`` one below ``-z``,
-    and ``ecart_dpe`` use per square metre more than ``gap`` above the rating.
+    and ``ecart_dpe`` use per square metre more than ``gap`` above the rating. ``priced`` is as in
+    ``add_zscore``.
     """
     tests = {
         "pic_conso": F.abs("zscore") > z,
@@ -80,7 +90,7 @@ def anomaly_log(
     }
     labels = F.array(*(F.when(test, label) for label, test in tests.items()))
     return (
-        add_rating_gap(add_zscore(enriched), periods_per_year)
+        add_rating_gap(add_zscore(enriched, priced=priced), periods_per_year)
         .select(*enriched.columns, "zscore", "rating_gap", F.explode(labels).alias("anomaly_type"))
         .where(F.col("anomaly_type").isNotNull())
     )

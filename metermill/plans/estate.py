@@ -71,8 +71,14 @@ class Estate(Inputs):
 
     def enriched(self) -> DataFrame:
         """The enriched rows with all their columns, for any number of passes."""
+        return self.enriched_and_priced()[0]
+
+    def enriched_and_priced(self) -> tuple[DataFrame, DataFrame]:
+        """``enriched``, and the same rows for those passes that need no weather."""
         hourly, clean = self.staged_hourly_and_weather()
-        return enrichment.enrich(hourly, self.buildings(), clean, self.tariffs())
+        buildings, tariffs = self.buildings(), self.tariffs()
+        enriched = enrichment.enrich(hourly, buildings, clean, tariffs)
+        return enriched, enrichment.price_readings(hourly, buildings, tariffs)
 
     def features(self) -> DataFrame:
         """One row per building and hour."""
@@ -119,6 +125,9 @@ class StoredEstate(Estate):
 
     priced = totals = staged_priced = with_weather = enriched
 
+    def enriched_and_priced(self) -> tuple[DataFrame, DataFrame]:
+        return self._stored.enriched, self._stored.enriched
+
     def recent_totals(self) -> DataFrame:
         return EnrichedTable(self._outputs.enriched).read_latest(RECENT_MONTHS)
 

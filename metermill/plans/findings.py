@@ -13,7 +13,8 @@ def anomaly_log(spark: SparkSession, data: Data) -> DataFrame:
     estate = Estate.of(spark, data)
     outputs = estate.scratch_outputs()
     with scratch_scope():
-        logged = analysis.anomaly_log(estate.enriched(), outputs)
+        enriched, priced = estate.enriched_and_priced()
+        logged = analysis.anomaly_log(enriched, outputs, priced)
     figures = ("consumption", "cost", "per_m2", "zscore", "rating_gap")
     return logged.select(*anomalies.ENRICHED_KEY, "anomaly_type", "building_name", "town", *figures)
 

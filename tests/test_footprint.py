@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from metermill.jobs import enriched_table, preparation, restatement
 from metermill.jobs.outputs import Outputs
-from metermill.operators import enrichment
+from metermill.operators import anomalies, enrichment
 from metermill.operators.frames import small_table
+from metermill.plans.catalog import PLANS
 from metermill.plans.estate import Estate
 from metermill.sources import schemas
 from metermill.sources.csv_files import write_csv
@@ -125,3 +126,15 @@ def test_clean_readings_reach_their_weather_and_their_day_in_one_shuffle(estate,
     days = estate.with_weather().groupBy("energy", *enrichment.TOWN_DAY).avg("temperature_c")
     dropping_repeats, to_the_weather = (names for names in shuffles(days) if "energy" in names)
     assert "ts" in dropping_repeats and "hour_of_day" in to_the_weather
+
+
+def test_the_anomaly_log_takes_its_moments_without_the_weather(spark, estate, monkeypatch):
+    read, attach = [], anomalies.attach
+
+    def note_and_attach(rows, moments, keys):
+        read.extend(moments.inputFiles())
+        return attach(rows, moments, keys)
+
+    monkeypatch.setattr(anomalies, "attach", note_and_attach)
+    PLANS["anomaly_log"](spark, estate)
+    assert read and not any("metermill-weather" in file for file in read)
