@@ -82,7 +82,7 @@ class Estate(Inputs):
 
     def features(self) -> DataFrame:
         """One row per building and hour."""
-        return enrichment.building_hour_features(self.priced(), self.clean_weather())
+        return enrichment.building_hour_features(self._priced_by_town(), self.clean_weather())
 
     def building_days(self) -> DataFrame:
         """One row per building and day."""

@@ -138,3 +138,8 @@ def test_the_anomaly_log_takes_its_moments_without_the_weather(spark, estate, mo
     monkeypatch.setattr(anomalies, "attach", note_and_attach)
     PLANS["anomaly_log"](spark, estate)
     assert read and not any("metermill-weather" in file for file in read)
+
+
+def test_building_hours_meet_their_weather_where_they_lie(estate, spread_out):
+    carried = shuffles(estate.features())
+    assert carried and not any({"electricity", "area_m2"} & names for names in carried)
