@@ -1,5 +1,6 @@
 """Spark settings that make the jobs faster or steadier. No result depends on them."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
@@ -18,6 +19,8 @@ _UNLESS_SET = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Raw rows compress well and are costly to parse, so small files deserve more than one task.
     "spark.sql.files.openCostInBytes": "1m",
+    # Shuffled hours take ten times their compressed size or more in a sort, which should not spill.
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # The hourly store has a folder per day; listing it does not need a task for each.
     "spark.sql.sources.parallelPartitionDiscovery.parallelism": "64",
     # Equal stages then generate equal code wherever they stand in a plan.
@@ -35,6 +38,11 @@ STREAMING = _UNLESS_SET | {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_FIRST_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Repeats the setting above where the library chose it, to tell that from the owner's choice.
+_OWN_FIRST_PARTITIONS = "spark.metermill.initialPartitionNum"
+_INPUT_BYTES_PER_PARTITION = 8 * 2**20
+
 
 def create_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -52,6 +60,22 @@ def with_defaults(spark: SparkSession) -> SparkSession:
     return spark
 
 
+def size_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Give shuffles enough partitions for an input of this size, unless the owner has chosen.
+
+    Adaptive execution merges partitions that turn out small, but does not split large ones.
+    """
+    if spark.conf.get(_FIRST_PARTITIONS, None) != spark.conf.get(_OWN_FIRST_PARTITIONS, None):
+        return
+    wanted = math.ceil(input_bytes / _INPUT_BYTES_PER_PARTITION)
+    too_few = wanted > int(spark.conf.get("spark.sql.shuffle.partitions"))
+    for key in (_FIRST_PARTITIONS, _OWN_FIRST_PARTITIONS):
+        if too_few:
+            spark.conf.set(key, wanted)
+        else:
+            spark.conf.unset(key)
+
+
 @contextmanager
 def temporary_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of the block, those settings that the session's owner has not set."""

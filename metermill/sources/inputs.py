@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from metermill.session import size_shuffles
 from metermill.sources.csv_files import read_csv
 from metermill.sources.parquet_files import read_parquet
 from metermill.sources.schemas import INPUT_TABLES
@@ -38,8 +39,10 @@ class Inputs:
         return read_parquet(source, INPUT_TABLES[name])
 
     def readings(self) -> DataFrame:
-        """The meter export."""
-        return self.table("meter_readings")
+        """The meter export. As by far the largest table, it sizes the session's shuffles."""
+        export = self.table("meter_readings")
+        size_shuffles(self.spark, self.find("meter_readings").size())
+        return export
 
     def observations(self) -> DataFrame:
         """The weather stations' reports."""

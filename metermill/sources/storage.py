@@ -48,6 +48,11 @@ class Location:
         file_system, path = self._resolve()
         return sorted(status.getPath().getName() for status in file_system.listStatus(path))
 
+    def size(self) -> int:
+        """The bytes of all files here."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
     def fingerprint(self) -> str:
         """Text that changes when files here are added, removed or replaced."""
         file_system, path = self._resolve()

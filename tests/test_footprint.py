@@ -9,6 +9,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import DataFrame
 
+from metermill import session
 from metermill.jobs import enriched_table, preparation, restatement
 from metermill.jobs.outputs import Outputs
 from metermill.operators import anomalies, enrichment
@@ -143,3 +144,19 @@ def test_the_anomaly_log_takes_its_moments_without_the_weather(spark, estate, mo
 def test_building_hours_meet_their_weather_where_they_lie(estate, spread_out):
     carried = shuffles(estate.features())
     assert carried and not any({"electricity", "area_m2"} & names for names in carried)
+
+
+def test_shuffles_widen_with_the_export_unless_the_owner_chose(spark, awkward_dir, monkeypatch):
+    own = Estate(spark.newSession(), awkward_dir)
+    setting = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+    size = own.find("meter_readings").size()
+
+    def partitions(input_bytes_each: int) -> str | None:
+        monkeypatch.setattr(session, "_INPUT_BYTES_PER_PARTITION", input_bytes_each)
+        own.readings()
+        return own.spark.conf.get(setting, None)
+
+    assert partitions(1) == str(size)
+    assert partitions(size) is None
+    own.spark.conf.set(setting, "5")
+    assert partitions(1) == "5"
