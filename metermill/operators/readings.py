@@ -129,7 +129,9 @@ def town_energy_monthly(clean: DataFrame, buildings: DataFrame) -> DataFrame:
     """
     value = F.col("consumption")
     head, tail = split_decimals(value)
-    hours = clean.groupBy(*HOURLY_KEY).agg(
+    # Most hours have one reading, which is far smaller than its partial sums.
+    dealt = by_building_and_day(clean)
+    hours = dealt.groupBy(*HOURLY_KEY).agg(
         F.count("*").alias("readings"),
         F.sum(head).alias("heads"),
         F.sum(tail).alias("tails"),

@@ -160,3 +160,9 @@ def test_shuffles_widen_with_the_export_unless_the_owner_chose(spark, awkward_di
     assert partitions(size) is None
     own.spark.conf.set(setting, "5")
     assert partitions(1) == "5"
+
+
+def test_town_months_shuffle_readings_rather_than_their_partial_sums(spark, estate, spread_out):
+    months = PLANS["town_energy_monthly"](spark, estate)
+    carried = [names for names in shuffles(months) if "hour_of_day" in names]
+    assert carried == [set(estate.hourly().columns)]
