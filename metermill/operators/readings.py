@@ -217,7 +217,8 @@ def duplicate_reading_keys(raw: DataFrame) -> DataFrame:
     return duplicate_keys(
         valid_readings(raw),
         ["building_id", "ts", "energy"],
-        F.count_distinct("ts_text").alias("spellings"),
+        # One time has few spellings, and a distinct count would shuffle all readings twice.
+        F.size(F.collect_set("ts_text")).cast("long").alias("spellings"),
         F.min("consumption").alias("min_consumption"),
         F.max("consumption").alias("max_consumption"),
         varies(F.col("consumption")).alias("conflicting"),

@@ -166,3 +166,7 @@ def test_town_months_shuffle_readings_rather_than_their_partial_sums(spark, esta
     months = PLANS["town_energy_monthly"](spark, estate)
     carried = [names for names in shuffles(months) if "hour_of_day" in names]
     assert carried == [set(estate.hourly().columns)]
+
+
+def test_repeated_readings_are_found_in_one_shuffle(spark, estate):
+    assert len(shuffles(PLANS["duplicate_reading_keys"](spark, estate))) == 1
