@@ -19,6 +19,8 @@ _UNLESS_SET = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Raw rows compress well and are costly to parse, so small files deserve more than one task.
     "spark.sql.files.openCostInBytes": "1m",
+    # They also take some 25 times their Parquet size in the sort that drops their repeats.
+    "spark.sql.files.maxPartitionBytes": "16m",
     # Shuffled hours take ten times their compressed size or more in a sort, which should not spill.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # The hourly store has a folder per day; listing it does not need a task for each.

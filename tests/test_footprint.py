@@ -170,3 +170,12 @@ def test_town_months_shuffle_readings_rather_than_their_partial_sums(spark, esta
 
 def test_repeated_readings_are_found_in_one_shuffle(spark, estate):
     assert len(shuffles(PLANS["duplicate_reading_keys"](spark, estate))) == 1
+
+
+def test_a_large_export_is_cut_into_small_splits_however_few_the_cores(spark, folder):
+    line = "B,2023-01-10 00:00:00,gaz,4,kWh\n"
+    Path(folder.path, "meter_readings.csv").write_text(line * (40 * 2**20 // len(line)))
+    one_core = spark.newSession()
+    one_core.conf.set("spark.sql.leafNodeDefaultParallelism", "1")
+    export = Estate(one_core, folder.path, one_line_records=True).readings()
+    assert export.rdd.getNumPartitions() == 3
