@@ -131,7 +131,9 @@ def _repeats(
     found = dealt.sortWithinPartitions(*_OWNER).mapInArrow(sort_shards, _SPAN)
     crowded = samples.where(postponed).drop("crowded")
     if not crowded.isEmpty():
-        found = found.union(_repeats(crowded, min_bytes, longer, max_variants, shard_bytes))
+        # A piece cut again has up to a span per window. Every copy of it gets only their union.
+        overlapping = _repeats(crowded, min_bytes, longer, max_variants, shard_bytes)
+        found = found.union(merge_spans(overlapping, _OWNER))
     return pieces.join(found.toDF(*_VARIANT, "first", "stop"), _VARIANT).select(
         *_OWNER,
         (F.col("start") + F.col("first")).alias("start"),

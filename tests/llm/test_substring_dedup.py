@@ -64,3 +64,19 @@ def test_crowded_anchors_are_split_without_losing_a_repeat(spark, monkeypatch):
     expected = deduplicated([text.encode() for text in texts], 36)
     assert [(row.spans, row.kept) for row in rows] == expected
     assert sum(len(spans) > 1 for spans, _ in expected) > 10
+
+
+def test_splitting_an_anchor_does_not_multiply_the_spans_of_copies(spark):
+    # A made-up text, with many exact copies and many that differ in one byte.
+    text = bytes(random.Random(7).choices(range(97, 123), k=150))
+    texts = [text] * 40 + [text[:at] + b"#" + text[at + 1 :] for at in range(0, 150, 5)]
+    corpus = spark.createDataFrame(
+        [(number, 0, body, 1) for number, body in enumerate(texts)],
+        "owner long, version long, text binary, copies long",
+    )
+
+    def spans_of_copies(anchor_lengths: list[int]) -> int:
+        spans = substring_dedup._repeats(corpus, 36, anchor_lengths, 2, 600)
+        return spans.where("owner < 40").count()
+
+    assert spans_of_copies([12, 36]) == spans_of_copies([12])
