@@ -170,9 +170,9 @@ def enrich(
     Unless the ``type_means`` are given, ``hourly`` is read twice, first for those. With
     ``by_month`` it is also counted, and each task ends up with few months, ready to be stored.
     """
-    if means is None:
-        means = type_means(price_readings(hourly, buildings, tariffs))
     hours = add_town(hourly, buildings)
+    if means is None:
+        means = type_means(price_readings(hours, buildings, tariffs))
     if by_month:
         hours, weather = _in_monthly_blocks(hours, weather)
     else:

@@ -32,7 +32,7 @@ class Estate(Inputs):
 
     def hourly(self) -> DataFrame:
         """The rows of the hourly store."""
-        return readings.hourly_means(readings.by_building_and_day(self.clean_readings()))
+        return readings.clean_hourly_means(self.readings())
 
     def clean_weather(self) -> DataFrame:
         """One filled weather row per town and hour."""
