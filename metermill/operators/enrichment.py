@@ -80,9 +80,9 @@ def add_town(rows: DataFrame, buildings: DataFrame) -> DataFrame:
     return join_buildings(rows, broadcast_if_small(towns, _REGISTER_ALLOWANCE))
 
 
-def by_town_and_day(rows: DataFrame) -> DataFrame:
+def by_town_and_day(rows: DataFrame, tasks: int | None = None) -> DataFrame:
     """Shuffle once for ``join_weather`` and for all groupings by town, building and hour or day."""
-    return rows.repartition(*TOWN_DAY)
+    return rows.repartition(tasks, *TOWN_DAY) if tasks else rows.repartition(*TOWN_DAY)
 
 
 def join_tariffs(rows: DataFrame, tariffs: DataFrame, how: str = "inner") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 
 from metermill.jobs.concurrency import side_by_side
@@ -14,6 +16,10 @@ from metermill.sources.inputs import Inputs
 from metermill.sources.scratch import scratch_folder, staged
 from metermill.sources.storage import Location
 
+# Merging energies takes some 700 bytes of a task's memory per hourly row, fifty times the shuffled
+# size by which adaptive execution would choose the number of tasks.
+_EXPORT_BYTES_PER_MERGE = 3 * 2**20
+
 
 class Estate(Inputs):
     """Stages of the data, derived from the raw tables. A plan pays only for the one it needs."""
@@ -82,7 +88,9 @@ class Estate(Inputs):
 
     def features(self) -> DataFrame:
         """One row per building and hour."""
-        return enrichment.building_hour_features(self._priced_by_town(), self.clean_weather())
+        tasks = math.ceil(self.export_bytes() / _EXPORT_BYTES_PER_MERGE)
+        priced = self._priced_by_town(max(tasks, self.spark.sparkContext.defaultParallelism))
+        return enrichment.building_hour_features(priced, self.clean_weather())
 
     def building_days(self) -> DataFrame:
         """One row per building and day."""
@@ -96,9 +104,10 @@ class Estate(Inputs):
         """An output folder that lasts as long as the application."""
         return Outputs(scratch_folder(self.spark, "outputs"))
 
-    def _priced_by_town(self) -> DataFrame:
+    def _priced_by_town(self, tasks: int | None = None) -> DataFrame:
         """The rows of ``priced``, shuffled to their weather while they are narrow."""
-        hourly = enrichment.by_town_and_day(enrichment.add_town(self.hourly(), self.buildings()))
+        located = enrichment.add_town(self.hourly(), self.buildings())
+        hourly = enrichment.by_town_and_day(located, tasks)
         return enrichment.price_readings(hourly, self.buildings(), self.tariffs())
 
 

@@ -30,9 +30,7 @@ class Inputs:
 
     def table(self, name: str) -> DataFrame:
         """A table under its declared schema."""
-        source = self.find(name)
-        if source is None:
-            raise FileNotFoundError(f"{self.folder.path} has neither {name}.parquet nor {name}.csv")
+        source = self._source(name)
         if source.suffix == "csv":
             splittable = self.one_line_records and name in _EXPORTS
             return read_csv(source, INPUT_TABLES[name], one_line_records=splittable)
@@ -41,9 +39,13 @@ class Inputs:
     def readings(self) -> DataFrame:
         """The meter export. As by far the largest table, it sizes the session's shuffles."""
         export = self.table("meter_readings")
-        size_shuffles(self.spark, self.find("meter_readings").size())
+        size_shuffles(self.spark, self.export_bytes())
         return export
 
+    def export_bytes(self) -> int:
+        """The size of the meter export's files."""
+        return self._source("meter_readings").size()
+
     def observations(self) -> DataFrame:
         """The weather stations' reports."""
         return self.table("weather_observations")
@@ -59,3 +61,9 @@ class Inputs:
     def late_lines(self) -> DataFrame:
         """The lines of the CSV files delivered after the meter export."""
         return self.table("late_csv_lines")
+
+    def _source(self, name: str) -> Location:
+        source = self.find(name)
+        if source is None:
+            raise FileNotFoundError(f"{self.folder.path} has neither {name}.parquet nor {name}.csv")
+        return source
