@@ -13,10 +13,15 @@ from metermill.functions.exact import mean_of_split_sums, split_decimals
 from metermill.operators.frames import named_struct
 
 
+def second_of_day() -> Column:
+    """The seconds from midnight to ``ts``."""
+    ts = F.col("ts")
+    return (ts - ts.cast("date").cast("timestamp_ntz")).cast("int")
+
+
 def as_reading(*leading: str, **details: Column) -> Column:
     """A valid reading as a struct that sorts by time of day, with the preferred copy first."""
-    ts = F.col("ts")
-    second = (ts - ts.cast("date").cast("timestamp_ntz")).cast("int").alias("second")
+    second = second_of_day().alias("second")
     trailing = (detail.alias(name) for name, detail in details.items())
     return F.struct(*leading, second, "consumption", "unit", *trailing).alias("reading")
 
@@ -34,18 +39,33 @@ def hour_of(reading: Column) -> Column:
     return (reading["second"] / 3600).cast("int")
 
 
-def split(rows: DataFrame, name: str, label: Callable[[Column], Column]) -> DataFrame:
-    """A row for each run of ``received`` readings with one ``label``, added as ``name``."""
-    count, end = F.size("received"), F.col("_end")
-    start = F.zeroifnull(F.get("_ends", F.col("_run") - 1))
+def run_ends(labels: Column) -> Column:
+    """Where each run of equal labels ends, counted from 1."""
+    count = F.size(labels)
 
     def ends_run(at: Column) -> Column:
-        return ~F.get("_labels", at).eqNullSafe(F.get("_labels", at - 1)) | (at == count)
+        return ~F.get(labels, at).eqNullSafe(F.get(labels, at - 1)) | (at == count)
+
+    return F.filter(F.sequence(F.lit(1), count), ends_run)
 
+
+def runs(readings: Column, ends: Column) -> Column:
+    """The readings cut at the ``run_ends``, as an array of arrays."""
+
+    def run(end: Column, number: Column) -> Column:
+        start = F.zeroifnull(F.get(ends, number - 1))
+        return F.slice(readings, start + 1, end - start)
+
+    return F.transform(ends, run)
+
+
+def split(rows: DataFrame, name: str, label: Callable[[Column], Column]) -> DataFrame:
+    """A row for each run of ``received`` readings with one ``label``, added as ``name``."""
+    start, end = F.zeroifnull(F.get("_ends", F.col("_run") - 1)), F.col("_end")
     # Outer generators keep the optimizer from computing their array again to test it for emptiness.
     return (
         rows.withColumn("_labels", F.transform("received", label))
-        .withColumn("_ends", F.filter(F.sequence(F.lit(1), count), ends_run))
+        .withColumn("_ends", run_ends(F.col("_labels")))
         .select("*", F.posexplode_outer("_ends").alias("_run", "_end"))
         .withColumn(name, F.get("_labels", start))
         .withColumn("received", F.slice("received", start + 1, end - start))
@@ -63,7 +83,7 @@ def average(hours: DataFrame) -> DataFrame:
         unit, count = clean[0]["unit"], F.size(clean).cast("long")
         return F.array(named_struct({"unit": unit, "consumption": mean, "reading_count": count}))
 
-    averaged = hours.withColumn("received", _per_unit(figures))
+    averaged = hours.withColumn("received", per_unit(F.col("received"), figures))
     return averaged.select("*", F.inline_outer("received")).drop("received")
 
 
@@ -75,12 +95,11 @@ def clean_with_means() -> Column:
         pairs = F.arrays_zip(clean, F.array(mean))
         return pairs.cast(f"array<struct<reading: {reading}, hour_mean: double>>")
 
-    return _per_unit(marked)
+    return per_unit(F.col("received"), marked)
 
 
-def _per_unit(describe: Callable[[Column, Column], Column]) -> Column:
+def per_unit(readings: Column, describe: Callable[[Column, Column], Column]) -> Column:
     """The arrays that ``describe`` makes of each unit's clean readings and their mean, joined."""
-    readings = F.col("received")
 
     def first_of_its_time(reading: Column, at: Column) -> Column:
         return ~reading["second"].eqNullSafe(F.get(readings, at - 1)["second"])

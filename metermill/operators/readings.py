@@ -10,7 +10,7 @@ from metermill.functions.calendar import month_start
 from metermill.functions.exact import CONSUMPTION, mean_half_up, mean_of_split_sums, split_decimals
 from metermill.functions.parsing import DateOrder, parse_number, parse_time
 from metermill.functions.statistics import varies
-from metermill.operators import reading_sets
+from metermill.operators import reading_days, reading_sets
 from metermill.operators.frames import computed_once, duplicate_keys, named_struct
 
 REJECT_REASONS = ("bad_timestamp", "non_numeric", "negative", "outlier")
@@ -90,21 +90,17 @@ def hourly_means(
     return hourly if with_count else hourly.drop("reading_count")
 
 
-def clean_hourly_means(raw: DataFrame, date_order: DateOrder = DateOrder.DAY_FIRST) -> DataFrame:
+def clean_hourly_means(
+    raw: DataFrame, date_order: DateOrder = DateOrder.DAY_FIRST, *, by_day: bool = False
+) -> DataFrame:
     """The ``hourly_means`` of the ``clean_readings``, from one shuffle of a row per meter and day.
 
     A meter's hours come out together and in order, so later shuffles and files compress well
-    however many partitions there are.
+    however many partitions there are. With ``by_day`` they stay in that one row, which is smaller
+    still, until ``reading_days.hours`` lists them.
     """
-    days = (
-        valid_readings(raw, date_order)
-        .select(*METER, F.col("ts").cast("date"), reading_sets.as_reading())
-        .groupBy(*READING_KEY)
-        .agg(reading_sets.received())
-        .withColumnRenamed("ts", "reading_date")
-    )
-    hours = reading_sets.split(days, "hour_of_day", reading_sets.hour_of)
-    return reading_sets.average(hours).select(*HOURLY_KEY, "consumption")
+    days = reading_days.average(reading_days.gather(valid_readings(raw, date_order)))
+    return days if by_day else reading_days.hours(days)
 
 
 def by_building_and_day(clean: DataFrame) -> DataFrame:
