@@ -69,6 +69,7 @@ def test_packing_changes_no_mean_whatever_the_value_or_unit(spark, spread_out):
         "load_profile",
         "seasonal_means",
         "correlation_matrix",
+        "weather_coverage",
     ],
 )
 def test_a_reading_costs_few_shuffled_bytes(spark, town_dir, name):
