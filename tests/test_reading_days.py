@@ -70,6 +70,7 @@ def test_packing_changes_no_mean_whatever_the_value_or_unit(spark, spread_out):
         "seasonal_means",
         "correlation_matrix",
         "weather_coverage",
+        "weather_effects",
     ],
 )
 def test_a_reading_costs_few_shuffled_bytes(spark, town_dir, name):
