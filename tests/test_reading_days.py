@@ -71,6 +71,7 @@ def test_packing_changes_no_mean_whatever_the_value_or_unit(spark, spread_out):
         "correlation_matrix",
         "weather_coverage",
         "weather_effects",
+        "electricity_density",
     ],
 )
 def test_a_reading_costs_few_shuffled_bytes(spark, town_dir, name):
