@@ -24,6 +24,7 @@ from metermill.domain import (
 from metermill.functions.calendar import at_hour, month_start
 from metermill.functions.exact import CONSUMPTION, COST, PER_M2
 from metermill.functions.measures import rating_value
+from metermill.operators import reading_days
 from metermill.operators.lookups import attach, broadcast_if_small
 
 TOWN_DAY = ("town", "reading_date")
@@ -100,14 +101,18 @@ def join_weather(rows: DataFrame, weather: DataFrame, also_on: Sequence[str] = (
     return rows.join(dated.select(*keys, *WEATHER_MEASURES, "season", "day_of_week"), keys, "left")
 
 
-def price_readings(hourly: DataFrame, buildings: DataFrame, tariffs: DataFrame) -> DataFrame:
+def price_readings(
+    hourly: DataFrame, buildings: DataFrame, tariffs: DataFrame, *, by_day: bool = False
+) -> DataFrame:
     """The rows of the enriched table, without the weather and ``type_deviation`` columns.
 
     Hours of unknown buildings and hours that no tariff covers are left out. Most analyses need
-    nothing more than this.
+    nothing more than this. Hourly means that come ``by_day`` look up their building and tariff
+    once per meter day, and only then become a row each.
     """
     per_m2 = CONSUMPTION.per(F.col("area_m2"), 3)
-    return join_tariffs(_with_register(hourly, buildings), tariffs).withColumns(
+    matched = join_tariffs(_with_register(hourly, buildings), tariffs)
+    return (reading_days.hours(matched) if by_day else matched).withColumns(
         {
             "ts_hour": at_hour(F.col("reading_date"), F.col("hour_of_day")),
             "cost": _cost(),

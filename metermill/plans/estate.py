@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from metermill.jobs.concurrency import side_by_side
 from metermill.jobs.enriched_table import EnrichedTable
 from metermill.jobs.outputs import Outputs, StoredTables
-from metermill.operators import enrichment, reading_days, readings, summaries, weather
+from metermill.operators import enrichment, readings, summaries, weather
 from metermill.operators.periods import RECENT_MONTHS
 from metermill.session import with_defaults
 from metermill.sources.inputs import Inputs
@@ -108,8 +108,8 @@ class Estate(Inputs):
         """The rows of ``priced``, shuffled to their weather as one narrow row per meter day."""
         days = readings.clean_hourly_means(self.readings(), by_day=True)
         located = enrichment.add_town(days, self.buildings())
-        hourly = reading_days.hours(enrichment.by_town_and_day(located, tasks))
-        return enrichment.price_readings(hourly, self.buildings(), self.tariffs())
+        dealt = enrichment.by_town_and_day(located, tasks)
+        return enrichment.price_readings(dealt, self.buildings(), self.tariffs(), by_day=True)
 
 
 class StoredEstate(Estate):

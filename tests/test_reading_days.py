@@ -1,6 +1,7 @@
 """Meter days in narrow rows. The estate, its readings and their defects are made up."""
 
 import random
+import re
 from datetime import date, datetime, timedelta
 from itertools import product
 
@@ -10,8 +11,10 @@ from metermill.domain import ENERGY_COLUMNS
 from metermill.operators import readings
 from metermill.operators.frames import small_table
 from metermill.plans.catalog import PLANS
+from metermill.plans.estate import Estate
 from metermill.sources import schemas
 from tests.helpers import raw_readings, rows_of
+from tests.test_scaling import final_plan
 
 BUILDINGS = [f"BLD{number:08}" for number in range(40)]
 HOURS = [str(datetime(2023, 3, 1) + timedelta(hours=hour)) for hour in range(30 * 24)]
@@ -63,6 +66,14 @@ def test_packing_changes_no_mean_whatever_the_value_or_unit(spark, spread_out):
     assert rows_of(actual) == rows_of(expected)
 
 
+def test_buildings_and_tariffs_are_looked_up_per_meter_day(spark, town_dir):
+    plan = final_plan(Estate(spark, town_dir).features())
+    on_hours, on_days = plan.split("Generate posexplode", 1)
+    lookup = r"Join \[(building_id|energy)#"
+    assert not re.search(lookup, on_hours)
+    assert set(re.findall(lookup, on_days)) == {"building_id", "energy"}
+
+
 @pytest.mark.parametrize(
     "name",
     [
@@ -71,6 +82,7 @@ def test_packing_changes_no_mean_whatever_the_value_or_unit(spark, spread_out):
         "correlation_matrix",
         "weather_coverage",
         "weather_effects",
+        "season_pair_densities",
         "electricity_density",
     ],
 )
