@@ -39,3 +39,11 @@ def files_read(rows: DataFrame) -> int:
     leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
     scans = (leaves.apply(place) for place in range(leaves.size()))
     return sum(scan.selectedPartitions().totalNumberOfFiles() for scan in scans)
+
+
+def folders_scanned(rows: DataFrame) -> list[str]:
+    """The path of the table behind each file scan that is planned for ``rows``."""
+    leaves = rows._jdf.queryExecution().sparkPlan().collectLeaves()
+    nodes = (leaves.apply(place) for place in range(leaves.size()))
+    scans = (node for node in nodes if node.nodeName().startswith("Scan parquet"))
+    return [scan.relation().location().rootPaths().mkString(",") for scan in scans]
