Filter before dropping repeats in stream_threshold_alerts

Symptom: stream_threshold_alerts shuffled 550 MB for 94 MB of input.
Evidence: On 15.0 million readings the three batches shuffled 14.5 million rows (262 MB) to drop repeats, though only 50,480 alerts came out.
Fix: Each batch compares readings with their meter's limit first and drops repeats among those above it. Limits are still broadcast only after a size check.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1994 -> 1586 s, shuffle 7.41 -> 4.57 GB, spill 0.00 -> 0.00 GB, read 1.90 -> 1.89 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 369 -> 302 MB; at 6 GB of input CPU 11132 -> 8627 s, shuffle 75.73 -> 51.15 GB, spill 0.00 -> 0.00 GB, read 11.37 -> 11.34 GB, longest task 10 -> 15 s, peak JVM execution memory of a task 470 -> 470 MB; with hot keys, at 1 GB of input CPU 1846 -> 1502 s, shuffle 6.90 -> 4.09 GB, spill 0.00 -> 0.00 GB, read 1.88 -> 1.87 GB, longest task 14 -> 15 s, peak JVM execution memory of a task 369 -> 302 MB.

@@ -55,12 +55,13 @@ class ThresholdAlerts(StreamingJob):
     def absorb(self, valid: DataFrame, batch_id: int) -> None:
         """Store the alerts that one batch of valid readings is the first to show.
 
-        As a batch step this collapses repeats before the shuffle, which a streaming
-        ``dropDuplicates`` does not.
+        Readings are held against their limit first, so only those above it are shuffled to drop
+        their repeats. As a batch step, adaptive execution can split a busy key of that join.
         """
         excessive = write_parquet(
-            salted_join(valid.distinct(), self._limits, METER, spread_by="ts")
+            salted_join(valid, self._limits, METER, spread_by="ts")
             .where(F.col("consumption") > F.col("alert_limit"))
+            .distinct()
             .withColumn("reading_date", F.col("ts").cast("date")),
             self.folder / "last_batch",
         )
